@@ -111,7 +111,8 @@ def ingest_keys(keys: DataFrame, store: DataFrame | None, archive: DataFrame) ->
     rec = replayed_records(pending, archive)
     named = rec.where(_has_name()).select(*STORE_COLUMNS)
     if store is not None:
-        new_store = store.join(named.select("ein"), "ein", "left_anti").unionByName(named.select(*store.columns))
+        kept = store.join(named.select("ein"), "ein", "left_anti").select(*store.columns)
+        new_store = kept.unionByName(named.select(*store.columns))
     else:
         new_store = named
     missing = F.filter(

@@ -217,3 +217,118 @@ def change_log(extract_files: DataFrame, registry: DataFrame) -> DataFrame:
         F.col("p.line_no").alias("prev_line_no"),
         F.filter(changed, lambda x: x.isNotNull()).alias("changed"),
     )
+
+
+# --- Reference SQL (DuckDB dialect, tables registered as views under their names) -------------
+
+_STATE = r"""CASE WHEN upper(regexp_replace(STATE, '^\s+|\s+$', '', 'g')) IN ('', 'NA') THEN NULL
+            ELSE upper(regexp_replace(STATE, '^\s+|\s+$', '', 'g')) END"""
+_NORM_EIN = r"""CASE WHEN length(regexp_replace(EIN, '[^0-9]', '', 'g')) BETWEEN 1 AND 9
+            THEN lpad(regexp_replace(EIN, '[^0-9]', '', 'g'), 9, '0') END"""
+_CATALOG = r"""catalog AS (
+  SELECT file_id, file_name, published_at,
+         CASE WHEN NOT (suffix(file_name, '.csv') AND strpos(file_name, '/') = 0) THEN 'ignored'
+              WHEN header = '' THEN 'unreadable' ELSE 'read' END AS file_status,
+         CASE WHEN regexp_replace(header, '^' || chr(65279), '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(header, '^' || chr(65279), ''), ',') END AS cols
+  FROM extract_files)"""
+_NULL_TOKENS_SQL = "('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None', '<NA>', '#N/A', '#NA')"
+
+STATE_SUMMARY_SQL = f"""
+SELECT {_STATE} AS state, count(*) AS rows, count(DISTINCT EIN) AS eins,
+       coalesce(sum(CASE WHEN regexp_full_match(ASSET_AMT, '[0-9]+') THEN CAST(ASSET_AMT AS DECIMAL(38,0)) END),
+                0)::DECIMAL(38,0) AS total_assets
+FROM registry GROUP BY 1
+"""
+
+LATEST_PER_EIN_SQL = f"""
+WITH r AS (
+  SELECT {_NORM_EIN} AS norm_ein, g.file_id, g.line_no, g.NAME, g.STATE, g.CITY, g.ZIP, g.NTEE_CD, g.ASSET_AMT, f.published_at
+  FROM registry g LEFT JOIN extract_files f ON g.file_id = f.file_id),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY norm_ein ORDER BY published_at DESC, file_id DESC, line_no DESC) AS rn,
+         count(*) OVER (PARTITION BY norm_ein) AS n_rows
+  FROM r WHERE norm_ein IS NOT NULL)
+SELECT norm_ein AS ein, file_id, line_no, NAME, STATE, CITY, ZIP, NTEE_CD, ASSET_AMT, n_rows FROM ranked WHERE rn = 1
+"""
+
+KEY_QUARANTINE_SQL = r"""
+SELECT file_id, line_no, EIN,
+       CASE WHEN EIN IS NULL THEN 'null'
+            WHEN regexp_full_match(regexp_replace(EIN, '^\s+|\s+$', '', 'g'), '[0-9]{9}') THEN 'padded'
+            WHEN regexp_full_match(replace(EIN, '-', ''), '[0-9]{9}') THEN 'dash'
+            WHEN regexp_full_match(EIN, '[0-9]{1,8}') THEN 'short'
+            ELSE 'other' END AS reason
+FROM registry WHERE EIN IS NULL OR NOT regexp_full_match(EIN, '[0-9]{9}')
+"""
+
+CHANGE_LOG_SQL = f"""
+WITH r AS (
+  SELECT {_NORM_EIN} AS norm_ein, g.*, f.published_at FROM registry g LEFT JOIN extract_files f ON g.file_id = f.file_id),
+l AS (
+  SELECT *, lag(struct_pack(file_id, line_no, NAME, STREET, CITY, STATE, ZIP, ASSET_AMT, INCOME_AMT, REVENUE_AMT, TAX_PERIOD, NTEE_CD))
+            OVER (PARTITION BY norm_ein ORDER BY published_at, file_id, line_no) AS p
+  FROM r WHERE norm_ein IS NOT NULL)
+SELECT norm_ein AS ein, file_id, line_no, p.file_id AS prev_file_id, p.line_no AS prev_line_no,
+       list_filter([
+         CASE WHEN NAME <> p.NAME THEN 'NAME' END, CASE WHEN STREET <> p.STREET THEN 'STREET' END,
+         CASE WHEN CITY <> p.CITY THEN 'CITY' END, CASE WHEN STATE <> p.STATE THEN 'STATE' END,
+         CASE WHEN ZIP <> p.ZIP THEN 'ZIP' END, CASE WHEN ASSET_AMT <> p.ASSET_AMT THEN 'ASSET_AMT' END,
+         CASE WHEN INCOME_AMT <> p.INCOME_AMT THEN 'INCOME_AMT' END, CASE WHEN REVENUE_AMT <> p.REVENUE_AMT THEN 'REVENUE_AMT' END,
+         CASE WHEN TAX_PERIOD <> p.TAX_PERIOD THEN 'TAX_PERIOD' END, CASE WHEN NTEE_CD <> p.NTEE_CD THEN 'NTEE_CD' END],
+         lambda x: x IS NOT NULL) AS changed
+FROM l WHERE p IS NOT NULL
+"""
+
+EXTRACT_FILE_REPORT_SQL = f"""
+WITH {_CATALOG},
+counts AS (SELECT file_id, count(*) AS n FROM registry GROUP BY 1)
+SELECT file_name, file_status AS status, CAST(len(cols) AS INTEGER) AS columns, list_contains(cols, 'EIN') AS has_ein,
+       list_contains(cols, 'STATE') AS has_state, coalesce(n, 0)::BIGINT AS rows
+FROM catalog LEFT JOIN counts USING (file_id)
+"""
+
+COLUMN_EXTRACT_SQL = f"""
+WITH {_CATALOG}
+SELECT CASE WHEN EIN IN {_NULL_TOKENS_SQL} THEN NULL ELSE EIN END AS EIN
+FROM registry JOIN catalog USING (file_id)
+WHERE file_status = 'read' AND list_contains(cols, 'EIN')
+"""
+
+COLUMN_EXTRACT_FILTERED_SQL = f"""
+WITH {_CATALOG}
+SELECT CASE WHEN EIN IN {_NULL_TOKENS_SQL} THEN NULL ELSE EIN END AS EIN
+FROM registry JOIN catalog USING (file_id)
+WHERE file_status = 'read' AND list_contains(cols, 'EIN') AND list_contains(cols, 'STATE') AND STATE IN ('MI', 'GA')
+"""
+
+UNION_BY_NAME_SQL = f"""
+WITH {_CATALOG}
+SELECT {", ".join(f'CASE WHEN "{c}" IN {_NULL_TOKENS_SQL} THEN NULL ELSE "{c}" END AS "{c}"' for c in REGISTRY_COLUMNS)}
+FROM registry JOIN catalog USING (file_id) WHERE file_status = 'read'
+"""
+
+CSV_SINK_SQL = f"""
+SELECT CAST(file_id AS VARCHAR) AS file_id, CAST(line_no AS VARCHAR) AS line_no,
+       {", ".join(f'nullif("{c}", \'\') AS "{c}"' for c in REGISTRY_COLUMNS)}
+FROM registry
+"""
+
+TYPED_SCAN_SQL = f"""
+WITH {_CATALOG},
+cells AS (
+  SELECT c.file_name, u.column_name, CASE WHEN u.value IN {_NULL_TOKENS_SQL} THEN NULL ELSE u.value END AS v
+  FROM (UNPIVOT (SELECT * FROM registry) ON COLUMNS(* EXCLUDE (file_id, line_no)) INTO NAME column_name VALUE value) AS u
+  JOIN catalog c ON u.file_id = c.file_id AND c.file_status = 'read' AND list_contains(c.cols, u.column_name)),
+agg AS (
+  SELECT file_name, column_name, count(v) AS n,
+         bool_and(v IS NULL OR (regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL)) AS is_int,
+         bool_and(v IS NULL OR regexp_full_match(v, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')) AS is_dec,
+         bool_and(v IS NULL OR v IN ('True', 'False', 'TRUE', 'FALSE', 'true', 'false')) AS is_bool
+  FROM cells GROUP BY 1, 2),
+allcols AS (SELECT file_name, unnest(cols) AS column_name FROM catalog WHERE file_status = 'read')
+SELECT a.file_name, a.column_name,
+       CASE WHEN a.column_name IN ('EIN', 'STATE') THEN 'string' WHEN coalesce(n, 0) = 0 THEN 'string'
+            WHEN is_int THEN 'bigint' WHEN is_dec THEN 'double' WHEN is_bool THEN 'boolean' ELSE 'string' END AS data_type
+FROM allcols a LEFT JOIN agg g ON a.file_name = g.file_name AND a.column_name = g.column_name
+"""

@@ -70,8 +70,8 @@ def fetch_outcomes_by_run(archive: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("requests"),
         *[F.count_if(F.col("outcome") == o).alias(o) for o in OUTCOMES],
         F.count_distinct("ein").alias("distinct_eins"),
-        F.min("requested_at").alias("first_at"),
-        F.max("requested_at").alias("last_at"),
+        F.min("requested_at").cast("timestamp").alias("first_at"),
+        F.max("requested_at").cast("timestamp").alias("last_at"),
     )
 
 
@@ -85,7 +85,7 @@ def retry_queue(archive: DataFrame, store: DataFrame) -> DataFrame:
     )
     failed = per.where(~F.col("l.ok")).join(stored_keys(store), "ein", "left_anti")
     return failed.select(
-        "ein", "attempts", "failures", F.col("l.requested_at").alias("last_at"), F.col("l.status").alias("last_status"), F.col("l.error").alias("last_error")
+        "ein", "attempts", "failures", F.col("l.requested_at").cast("timestamp").alias("last_at"), F.col("l.status").alias("last_status"), F.col("l.error").alias("last_error")
     )
 
 
@@ -214,7 +214,8 @@ def first_success_runs(archive: DataFrame, store: DataFrame) -> DataFrame:
 def store_after_run(store: DataFrame, firsts: DataFrame, run_id) -> DataFrame:
     """The store as it stands after ``run_id``: original rows plus keys first stored by then."""
     added = firsts.where(F.col("run_id") <= F.lit(run_id)).select(*STORE_COLUMNS)
-    return store.join(added.select("ein"), "ein", "left_anti").unionByName(added.select(*store.columns))
+    kept = store.join(added.select("ein"), "ein", "left_anti").select(*store.columns)
+    return kept.unionByName(added.select(*store.columns))
 
 
 def profile_changes_over_time(archive: DataFrame) -> DataFrame:
@@ -231,3 +232,100 @@ def profile_changes_over_time(archive: DataFrame) -> DataFrame:
 def json_rows(df: DataFrame, table: str) -> DataFrame:
     """``table_name, row_json``: each row as one JSON object, nulls written as null."""
     return df.select(F.lit(table).alias("table_name"), F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"}).alias("row_json"))
+
+
+# --- Reference SQL (DuckDB dialect, tables registered as views under their names) -------------
+
+_STATE = r"""CASE WHEN upper(regexp_replace(STATE, '^\s+|\s+$', '', 'g')) IN ('', 'NA') THEN NULL
+            ELSE upper(regexp_replace(STATE, '^\s+|\s+$', '', 'g')) END"""
+_OUTCOME = """CASE WHEN status IS NULL THEN 'no_response' WHEN status <> 200 THEN 'http_error'
+                   WHEN octet_length(content) > 0 THEN 'ok' ELSE 'empty_body' END"""
+_REQUESTS = f"""requests AS (
+  SELECT DISTINCT ON (fetch_id) fetch_id, run_id, ein, requested_at, status, error, {_OUTCOME} AS outcome
+  FROM fetched_pages)"""
+_STORED = "stored AS (SELECT DISTINCT ein FROM profiles WHERE ein IS NOT NULL AND ein <> '')"
+_PAIRS = f"""pairs AS (
+  SELECT DISTINCT r.state, r.ein, p.name, p.rating
+  FROM (SELECT DISTINCT {_STATE} AS state, EIN AS ein FROM registry WHERE EIN IS NOT NULL) r
+  JOIN profiles p ON p.ein = r.ein WHERE p.rating IS NOT NULL)"""
+
+TABLE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
+    for t in ("extract_files", "registry", "key_lists", "fetched_pages", "profiles", "profile_writes", "ein_removals")
+)
+
+FIELD_COVERAGE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, "
+    + (
+        f"count_if({c} IS NOT NULL AND {c} <> '') AS filled, count_if({c} = '') AS empty, count_if({c} IS NULL) AS missing"
+        if c != "rating"
+        else f"count_if({c} IS NOT NULL) AS filled, 0::BIGINT AS empty, count_if({c} IS NULL) AS missing"
+    )
+    + " FROM profiles"
+    for c in STORE_COLUMNS
+)
+
+FETCH_OUTCOMES_BY_RUN_SQL = f"""
+WITH {_REQUESTS}
+SELECT run_id, count(*) AS requests, count_if(outcome = 'ok') AS ok, count_if(outcome = 'empty_body') AS empty_body,
+       count_if(outcome = 'http_error') AS http_error, count_if(outcome = 'no_response') AS no_response,
+       count(DISTINCT ein) AS distinct_eins, min(requested_at) AS first_at, max(requested_at) AS last_at
+FROM requests GROUP BY run_id
+"""
+
+RETRY_QUEUE_SQL = f"""
+WITH {_REQUESTS}, {_STORED},
+per AS (
+  SELECT ein, count(*) AS attempts, count_if(outcome <> 'ok') AS failures,
+         arg_max(struct_pack(requested_at, status, error, outcome), struct_pack(requested_at, fetch_id)) AS l
+  FROM requests GROUP BY ein)
+SELECT ein, attempts, failures, l.requested_at AS last_at, l.status AS last_status, l.error AS last_error
+FROM per WHERE l.outcome <> 'ok' AND ein NOT IN (SELECT ein FROM stored)
+"""
+
+CAUSE_COUNTS_SQL = """
+WITH c AS (
+  SELECT DISTINCT rid, cause, rating FROM (
+    SELECT row_number() OVER () AS rid, unnest(string_split(categories, ', ')) AS cause, rating
+    FROM profiles WHERE categories IS NOT NULL) WHERE cause <> '')
+SELECT cause, count(*) AS orgs, avg(rating) AS mean_rating FROM c GROUP BY cause
+"""
+
+RATED_IN_STATES_SQL = """
+SELECT DISTINCT r.EIN AS ein, r.STATE AS state, p.name, p.rating
+FROM registry r JOIN profiles p ON p.ein = r.EIN
+WHERE r.STATE IN ('MI', 'GA') AND r.EIN IS NOT NULL AND p.rating > 80
+"""
+
+REGISTRY_PROFILE_COVERAGE_SQL = f"""
+WITH {_STORED},
+r AS (SELECT DISTINCT {_STATE} AS state, EIN FROM registry WHERE EIN IS NOT NULL)
+SELECT state, count(*) AS registry_eins, count(s.ein) AS stored_eins, count(*) - count(s.ein) AS pending_eins,
+       CAST(count(s.ein) AS DOUBLE) / count(*) AS coverage
+FROM r LEFT JOIN stored s ON s.ein = r.EIN GROUP BY state
+"""
+
+TOP_RATED_PER_STATE_SQL = f"""
+WITH {_PAIRS},
+ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY state ORDER BY rating DESC) AS INTEGER) AS rank FROM pairs)
+SELECT state, ein, name, rating, rank FROM ranked WHERE rank <= 3
+"""
+
+ORPHAN_PROFILES_SQL = r"""
+WITH keys AS (
+  SELECT DISTINCT lpad(regexp_replace(EIN, '[^0-9]', '', 'g'), 9, '0') AS k FROM registry
+  WHERE length(regexp_replace(EIN, '[^0-9]', '', 'g')) BETWEEN 1 AND 9)
+SELECT ein, name, rating, CASE WHEN ein IS NULL OR ein = '' THEN 'no_key' ELSE 'not_in_registry' END AS reason
+FROM profiles WHERE ein IS NULL OR ein = '' OR ein NOT IN (SELECT k FROM keys)
+"""
+
+PROFILE_REGISTRY_ENRICH_SQL = r"""
+WITH r AS (
+  SELECT lpad(regexp_replace(g.EIN, '[^0-9]', '', 'g'), 9, '0') AS k, g.NAME, g.STATE, g.NTEE_CD, g.ASSET_AMT,
+         row_number() OVER (PARTITION BY lpad(regexp_replace(g.EIN, '[^0-9]', '', 'g'), 9, '0')
+                            ORDER BY f.published_at DESC, g.file_id DESC, g.line_no DESC) AS rn
+  FROM registry g LEFT JOIN extract_files f ON g.file_id = f.file_id
+  WHERE length(regexp_replace(g.EIN, '[^0-9]', '', 'g')) BETWEEN 1 AND 9)
+SELECT p.ein, p.name, p.rating, r.NAME AS registry_name, r.STATE AS registry_state, r.NTEE_CD AS ntee_cd, r.ASSET_AMT AS asset_amt
+FROM profiles p LEFT JOIN r ON r.k = p.ein AND r.rn = 1
+"""

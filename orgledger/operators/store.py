@@ -210,7 +210,7 @@ def upsert_replace(store_df: DataFrame, writes: DataFrame, key: str = "ein", ord
     last = keyed.groupBy(key).agg(F.max(F.struct(*order, *[F.col(c).alias(f"_{i}") for i, c in enumerate(payload)])).alias("w"))
     new_rows = last.select(*[F.col(f"w._{i}").alias(c) for i, c in enumerate(payload)])
     null_rows = _conform(writes.where(F.col(key).isNull()), cols, store_df.schema)
-    kept = store_df.join(new_rows.select(key), key, "left_anti")
+    kept = store_df.join(new_rows.select(key), key, "left_anti").select(*cols)
     return kept.unionByName(_conform(new_rows, cols, store_df.schema)).unionByName(null_rows)
 
 
@@ -313,7 +313,7 @@ def insert_abort(
 def delete_by_key(store_df: DataFrame, keys: DataFrame, key: str = "ein") -> DataFrame:
     """Remove rows whose key equals one of ``keys``; null keys delete nothing and stay."""
     ks = keys.where(F.col(key).isNotNull()).select(key).distinct()
-    return store_df.join(ks, key, "left_anti")
+    return store_df.join(ks, key, "left_anti").select(*store_df.columns)
 
 
 def add_missing_columns(df: DataFrame, columns=STANDARD_COLUMNS) -> DataFrame:
@@ -358,3 +358,39 @@ def query_table(spark: SparkSession, df: DataFrame, table: str, condition: str =
     df.createOrReplaceTempView(table)
     sel = ", ".join(selection) if selection else "*"
     return spark.sql(f"SELECT {sel} FROM {table} {condition}")
+
+
+# --- Reference SQL (DuckDB dialect, tables registered as views under their names) -------------
+
+_STORE_COLS = ", ".join(STORE_COLUMNS)
+
+CREATE_TABLE_SQL = "SELECT * FROM profiles"
+
+UPSERT_REPLACE_SQL = f"""
+WITH last AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ein ORDER BY batch_id DESC, seq DESC) AS rn
+                 FROM profile_writes WHERE ein IS NOT NULL) WHERE rn = 1)
+SELECT {_STORE_COLS} FROM profiles p WHERE ein IS NULL OR ein NOT IN (SELECT ein FROM last)
+UNION ALL SELECT {_STORE_COLS} FROM last
+UNION ALL SELECT {_STORE_COLS} FROM profile_writes WHERE ein IS NULL
+"""
+
+INSERT_IGNORE_SQL = f"""
+WITH first AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ein ORDER BY batch_id, seq) AS rn
+                 FROM profile_writes WHERE ein IS NOT NULL) WHERE rn = 1)
+SELECT {_STORE_COLS} FROM profiles
+UNION ALL SELECT {_STORE_COLS} FROM first WHERE ein NOT IN (SELECT ein FROM profiles WHERE ein IS NOT NULL)
+UNION ALL SELECT {_STORE_COLS} FROM profile_writes WHERE ein IS NULL
+"""
+
+DELETE_BY_KEY_SQL = f"""
+SELECT {_STORE_COLS} FROM profiles
+WHERE ein IS NULL OR ein NOT IN (SELECT ein FROM ein_removals WHERE ein IS NOT NULL)
+"""
+
+BACKFILL_SQL = f"SELECT {_STORE_COLS}, ein AS id, categories AS cause FROM profiles"
+
+TABLE_SELECT_SQL = "SELECT ein FROM profiles"
+
+TABLE_QUERY_SQL = f"SELECT {_STORE_COLS} FROM profiles WHERE rating > 80"

@@ -70,3 +70,45 @@ def key_list_validation(key_lists: DataFrame) -> DataFrame:
     is_first = (F.col("first.list_id") == F.col("list_id")) & (F.col("first.line_no") == F.col("line_no"))
     status = F.coalesce(F.col("base"), F.when(is_first, "valid").otherwise("repeated"))
     return joined.select("list_id", "line_no", "key", status.alias("status"))
+
+
+# --- Reference SQL (DuckDB dialect, tables registered as views under their names) -------------
+
+_SCAN = """scanned AS (
+  SELECT list_id, line_no,
+         array_to_string(list_transform(regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+           lambda f: CASE WHEN length(f) >= 2 AND f[1] = '"' AND f[length(f)] = '"'
+                     THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END), ', ') AS key
+  FROM key_lists)"""
+
+KEY_LIST_SCAN_SQL = f"WITH {_SCAN} SELECT list_id, line_no, key FROM scanned"
+
+HEADER_KEY_FILTER_SQL = f"""
+WITH {_SCAN}, k AS (SELECT list_id, line_no, regexp_replace(key, '^' || chr(65279), '') AS key FROM scanned)
+SELECT list_id, line_no, key FROM k WHERE key <> 'EIN' AND NOT regexp_full_match(key, '\\s*')
+"""
+
+KEY_LIST_VALIDATION_SQL = f"""
+WITH {_SCAN}, k AS (SELECT list_id, line_no, regexp_replace(key, '^' || chr(65279), '') AS key FROM scanned),
+b AS (SELECT *, CASE WHEN key = 'EIN' THEN 'header' WHEN regexp_full_match(key, '\\s*') THEN 'blank'
+                     WHEN NOT regexp_full_match(key, '[0-9]{{9}}') THEN 'malformed' END AS base FROM k)
+SELECT list_id, line_no, key,
+       coalesce(base, CASE WHEN row_number() OVER (PARTITION BY key, base IS NULL ORDER BY list_id, line_no) = 1
+                           THEN 'valid' ELSE 'repeated' END) AS status
+FROM b
+"""
+
+PENDING_KEYS_SQL = f"""
+WITH {_SCAN}, k AS (SELECT list_id, line_no, regexp_replace(key, '^' || chr(65279), '') AS key FROM scanned),
+f AS (SELECT * FROM k WHERE key <> 'EIN' AND NOT regexp_full_match(key, '\\s*'))
+SELECT key AS ein, min(list_id) AS first_list_id, arg_min(line_no, struct_pack(list_id, line_no)) AS first_line_no
+FROM f WHERE key NOT IN (SELECT ein FROM profiles WHERE ein IS NOT NULL AND ein <> '')
+GROUP BY key
+"""
+
+PAGE_URL_SQL = f"""
+WITH {_SCAN}, k AS (SELECT list_id, line_no, regexp_replace(key, '^' || chr(65279), '') AS key FROM scanned),
+f AS (SELECT DISTINCT key FROM k WHERE key <> 'EIN' AND NOT regexp_full_match(key, '\\s*'))
+SELECT key AS ein, 'https://profiles.example.org/ein/' || key AS url
+FROM f WHERE key NOT IN (SELECT ein FROM profiles WHERE ein IS NOT NULL AND ein <> '')
+"""

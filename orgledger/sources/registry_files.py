@@ -131,7 +131,10 @@ def skipped_files(extract_files: DataFrame, require: tuple[str, ...] = ()) -> Da
 
 
 def union_columns(extract_files: DataFrame) -> list[str]:
-    """Every column name found in a readable qualifying header, in first-seen file order.
+    """Every column name found in a readable qualifying header.
+
+    Names of the registry layout come in layout order; any other name follows in first-seen
+    file order.
 
     Headers are per-file metadata (one short line per file), so only the distinct names reach
     the driver.
@@ -144,7 +147,9 @@ def union_columns(extract_files: DataFrame) -> list[str]:
         .orderBy("first")
         .collect()
     )
-    return [r["name"] for r in names]
+    seen = [r["name"] for r in names]
+    known = [c for c in REGISTRY_COLUMNS if c in seen]
+    return known + [c for c in seen if c not in REGISTRY_COLUMNS]
 
 
 # ---------------------------------------------------------------------------------------------
