@@ -422,3 +422,40 @@ def approx_rating_quantiles(spark, data_dir):
 
 def profile_changes_over_time(spark, data_dir):
     return RP.profile_changes_over_time(_t(spark, data_dir, "fetched_pages"))
+
+
+# --- Streaming -----------------------------------------------------------------------------------
+
+
+def _stream_dirs(spark, name: str) -> tuple[str, str]:
+    root = scratch_path(spark, name)
+    return f"{root}/sink", f"{root}/checkpoint"
+
+
+def fetch_outcome_stream(spark, data_dir):
+    """Day/outcome counts, reading the archive's files in the data-set folder as a stream."""
+    from orgledger.streaming import jobs as SJ
+
+    sink, ckpt = _stream_dirs(spark, "fetch_outcomes")
+    schema = _t(spark, data_dir, "fetched_pages").schema
+    return SJ.fetch_outcome_stream(spark, data_dir, "fetched_pages.parquet", schema, sink, ckpt)
+
+
+def registry_stream_filter(spark, data_dir):
+    from orgledger.streaming import jobs as SJ
+
+    sink, ckpt = _stream_dirs(spark, "registry_filter")
+    schema = _t(spark, data_dir, "registry").schema
+    rows = SJ.file_stream(spark, data_dir, "registry.parquet", schema)
+    return SJ.registry_filter_stream(spark, rows, _t(spark, data_dir, "extract_files"), sink, ckpt)
+
+
+def page_stream_ingest(spark, data_dir):
+    from orgledger.streaming import jobs as SJ
+
+    sink, ckpt = _stream_dirs(spark, "page_stream")
+    store = _store(spark, data_dir)
+    schema = _t(spark, data_dir, "fetched_pages").schema
+    rows = SJ.file_stream(spark, data_dir, "fetched_pages.parquet", schema)
+    v = store.write(PROFILES, SJ.page_stream_ingest(spark, rows, store.read(PROFILES), sink, ckpt))
+    return store.read(PROFILES, v)
