@@ -6,6 +6,14 @@ a keyed profile store up to date. Everything is expressed as DataFrame operation
 code runs on a laptop and on a large cluster.
 """
 
-from orgledger.session import build_session, work_dir
+import sys
+
+from pyspark import cloudpickle
+
+# Python code that runs inside tasks (pandas UDFs, the fetch loop) is shipped by value, so
+# executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+from orgledger.session import build_session, work_dir  # noqa: E402
 
 __all__ = ["build_session", "work_dir"]

@@ -459,3 +459,31 @@ def page_stream_ingest(spark, data_dir):
     rows = SJ.file_stream(spark, data_dir, "fetched_pages.parquet", schema)
     v = store.write(PROFILES, SJ.page_stream_ingest(spark, rows, store.read(PROFILES), sink, ckpt))
     return store.read(PROFILES, v)
+
+
+# --- Fetching and the archive --------------------------------------------------------------------
+
+
+def page_archive(spark, data_dir):
+    """Append each run's fetch results to a fresh archive, then append run 0 again (a restart)."""
+    from orgledger.sources.page_archive import PageArchive
+
+    archive = PageArchive(spark, scratch_path(spark, "archive"))
+    results = _t(spark, data_dir, "fetched_pages")
+    runs = [r[0] for r in results.select("run_id").distinct().orderBy("run_id").collect()]
+    for run in runs:
+        archive.append(results.where(F.col("run_id") == run), name=f"run-{run}")
+    if runs:
+        archive.append(results.where(F.col("run_id") == runs[0]), name="run-restart")
+    return archive.read()
+
+
+def page_fetch(spark, data_dir, run_id: int = 0):
+    """Fetch the pending keys' pages over HTTP and append the responses to a new archive."""
+    from orgledger.sources.page_archive import PageArchive, fetch_pages, with_fetch_ids
+
+    keys = IG.pending_keys(_t(spark, data_dir, "key_lists"), _t(spark, data_dir, "profiles"))
+    fetched = with_fetch_ids(fetch_pages(IG.page_url(keys)), run_id)
+    archive = PageArchive(spark, scratch_path(spark, "archive"))
+    archive.append(fetched, name=f"run-{run_id}")
+    return archive.read()
