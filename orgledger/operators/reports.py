@@ -100,7 +100,9 @@ def state_pairs(registry: DataFrame, store: DataFrame) -> DataFrame:
     """Distinct (state, ein) of registry rows joined exactly to rated stored profiles."""
     reg = registry.where(F.col("EIN").isNotNull()).select(state_group(F.col("STATE")).alias("state"), F.col("EIN").alias("ein")).distinct()
     rated = store.where(F.col("rating").isNotNull()).select("ein", "name", "rating")
-    return reg.join(rated, "ein")
+    # A key stored twice still gives one pair: its highest rating (then name) is kept.
+    pairs = reg.join(rated, "ein").groupBy("state", "ein").agg(F.max(F.struct("rating", "name")).alias("r"))
+    return pairs.select("state", "ein", F.col("r.name").alias("name"), F.col("r.rating").alias("rating"))
 
 
 def top_k_threshold(df: DataFrame, group: str, value: str, k: int) -> DataFrame:
@@ -164,7 +166,9 @@ def rated_in_states(registry: DataFrame, store: DataFrame, states=("MI", "GA"),
     """Organisations filed in the given states (exact STATE text) and rated above ``above``."""
     reg = registry.where(F.col("STATE").isin(*states) & F.col("EIN").isNotNull()).select(F.col("EIN").alias("ein"), F.col("STATE").alias("state")).distinct()
     rated = store.where(F.col("rating") > above).select("ein", "name", "rating")
-    return reg.join(rated, "ein").select("ein", "state", "name", "rating")
+    # One row per (ein, state) even when a key is stored twice: the highest rating is kept.
+    pairs = reg.join(rated, "ein").groupBy("ein", "state").agg(F.max(F.struct("rating", "name")).alias("r"))
+    return pairs.select("ein", "state", F.col("r.name").alias("name"), F.col("r.rating").alias("rating"))
 
 
 def orphan_profiles(store: DataFrame, registry: DataFrame) -> DataFrame:
@@ -245,9 +249,10 @@ _REQUESTS = f"""requests AS (
   FROM fetched_pages)"""
 _STORED = "stored AS (SELECT DISTINCT ein FROM profiles WHERE ein IS NOT NULL AND ein <> '')"
 _PAIRS = f"""pairs AS (
-  SELECT DISTINCT r.state, r.ein, p.name, p.rating
-  FROM (SELECT DISTINCT {_STATE} AS state, EIN AS ein FROM registry WHERE EIN IS NOT NULL) r
-  JOIN profiles p ON p.ein = r.ein WHERE p.rating IS NOT NULL)"""
+  SELECT state, ein, m.name AS name, m.rating AS rating FROM (
+    SELECT r.state, r.ein, max(struct_pack(rating := p.rating, name := p.name)) AS m
+    FROM (SELECT DISTINCT {_STATE} AS state, EIN AS ein FROM registry WHERE EIN IS NOT NULL) r
+    JOIN profiles p ON p.ein = r.ein WHERE p.rating IS NOT NULL GROUP BY r.state, r.ein))"""
 
 TABLE_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
@@ -292,9 +297,11 @@ SELECT cause, count(*) AS orgs, avg(rating) AS mean_rating FROM c GROUP BY cause
 """
 
 RATED_IN_STATES_SQL = """
-SELECT DISTINCT r.EIN AS ein, r.STATE AS state, p.name, p.rating
-FROM registry r JOIN profiles p ON p.ein = r.EIN
-WHERE r.STATE IN ('MI', 'GA') AND r.EIN IS NOT NULL AND p.rating > 80
+SELECT ein, state, m.name AS name, m.rating AS rating FROM (
+  SELECT r.EIN AS ein, r.STATE AS state, max(struct_pack(rating := p.rating, name := p.name)) AS m
+  FROM registry r JOIN profiles p ON p.ein = r.EIN
+  WHERE r.STATE IN ('MI', 'GA') AND r.EIN IS NOT NULL AND p.rating > 80
+  GROUP BY r.EIN, r.STATE)
 """
 
 REGISTRY_PROFILE_COVERAGE_SQL = f"""
