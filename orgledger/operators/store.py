@@ -330,10 +330,14 @@ def backfill_columns(df: DataFrame, pairs=(("id", "ein"), ("cause", "categories"
     """Set each target from its source where the source exists and is non-null (source wins)."""
     out = df
     for target, source in pairs:
-        if target not in out.columns:
+        names = {c.lower(): c for c in out.columns}
+        if target.lower() not in names:
             out = out.withColumn(target, F.lit(None).cast("string"))
-        if source in out.columns:
-            out = out.withColumn(target, F.coalesce(F.col(source).cast("string"), F.col(target)))
+            names[target.lower()] = target
+        t = names[target.lower()]
+        if source.lower() in names:
+            src = F.col(f"`{names[source.lower()]}`").cast("string")
+            out = out.withColumn(t, F.coalesce(src, F.col(f"`{t}`")))
     return out
 
 
