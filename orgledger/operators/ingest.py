@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from orgledger.operators import pages as PG
 from orgledger.operators.pages import RECORD_FIELDS, STORE_COLUMNS
+from orgledger.session import work_dir
 from orgledger.sources.key_lists import header_key_filter, key_list_scan
 
 DEFAULT_BASE_URL = "https://profiles.example.org"
@@ -67,13 +68,22 @@ def page_replay(keys: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
-def replayed_records(keys: DataFrame, archive: DataFrame) -> DataFrame:
+def _materialize(df: DataFrame, materialize: bool) -> DataFrame:
+    """Compute ``df`` once into the shared working folder, so later uses read it back."""
+    if not materialize:
+        return df
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def replayed_records(keys: DataFrame, archive: DataFrame, materialize: bool = True) -> DataFrame:
     """``ein, fetched, <record fields>`` for each key: the record of its latest successful page.
 
     Only the chosen requests are extracted: the archive is semi-joined with their ids (a
     broadcast when the measured id set is small) and extraction runs in the scan's tasks.
+    The per-key choice is materialised once, since both the extraction and the result use it.
     """
-    latest = keys.select("ein").join(latest_requests(archive), "ein", "left")
+    latest = _materialize(keys.select("ein").join(latest_requests(archive), "ein", "left"), materialize)
     chosen = latest.where(F.col("ok")).select("fetch_id")
     pages = archive.join(chosen, "fetch_id", "left_semi")
     records = PG.extract_records(pages).dropDuplicates(["fetch_id"]).drop("ein")
@@ -93,22 +103,27 @@ def _has_name() -> Column:
     return F.coalesce(F.col("name") != "", F.lit(False))
 
 
-def incremental_ingest(key_lists: DataFrame, store: DataFrame | None, archive: DataFrame) -> IngestResult:
+def incremental_ingest(key_lists: DataFrame, store: DataFrame | None, archive: DataFrame, materialize: bool = True) -> IngestResult:
     """Turn key lists into stored profiles, replaying archived pages.
 
     Returns the store afterwards (unchanged rows plus one row per named record, which replaces
     the stored row whole), the per-key outcomes and the named records.  With no store, nothing
     is skipped and the returned store holds only the records (a dry run).
     """
-    return ingest_keys(distinct_keys(key_lists), store, archive)
+    return ingest_keys(distinct_keys(key_lists), store, archive, materialize)
 
 
-def ingest_keys(keys: DataFrame, store: DataFrame | None, archive: DataFrame) -> IngestResult:
-    """The ingest for a DataFrame of distinct keys (column ``ein``) from any source."""
+def ingest_keys(keys: DataFrame, store: DataFrame | None, archive: DataFrame, materialize: bool = True) -> IngestResult:
+    """The ingest for a DataFrame of distinct keys (column ``ein``) from any source.
+
+    With ``materialize`` (the default) the per-key records are computed once into the shared
+    working folder (``spark.checkpoint.dir``), so the store, the outcomes and the records are
+    all read from that one result.
+    """
     keys = keys.select("ein")
     known = stored_keys(store) if store is not None else None
     pending = keys.join(known, "ein", "left_anti") if known is not None else keys
-    rec = replayed_records(pending, archive)
+    rec = _materialize(replayed_records(pending, archive, materialize), materialize)
     named = rec.where(_has_name()).select(*STORE_COLUMNS)
     if store is not None:
         kept = store.join(named.select("ein"), "ein", "left_anti").select(*store.columns)
