@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orgledger.operators.sequence import with_previous
 from orgledger.sources.registry_files import (
     REGISTRY_COLUMNS,
     file_catalog,
@@ -195,9 +196,10 @@ def key_quarantine(registry: DataFrame) -> DataFrame:
 
 
 def change_log(extract_files: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per registry row with a predecessor of the same EIN: which tracked fields changed."""
-    from pyspark.sql.window import Window
+    """Per registry row with a predecessor of the same EIN: which tracked fields changed.
 
+    Predecessors are found without a window over each EIN (see ``sequence.with_previous``).
+    """
     tracked = ("NAME", "STREET", "CITY", "STATE", "ZIP", "ASSET_AMT", "INCOME_AMT", "REVENUE_AMT", "TAX_PERIOD", "NTEE_CD")
     pub = extract_files.select("file_id", "published_at")
     rows = (
@@ -205,9 +207,8 @@ def change_log(extract_files: DataFrame, registry: DataFrame) -> DataFrame:
         .where(F.col("norm_ein").isNotNull())
         .join(pub, "file_id", "left")
     )
-    w = Window.partitionBy("norm_ein").orderBy("published_at", "file_id", "line_no")
-    prev = F.lag(F.struct("file_id", "line_no", *tracked)).over(w)
-    staged = rows.select(F.col("norm_ein").alias("ein"), "file_id", "line_no", *tracked, prev.alias("p")).where(F.col("p").isNotNull())
+    seq = with_previous(rows, "norm_ein", ["published_at", "file_id", "line_no"], ["file_id", "line_no", *tracked])
+    staged = seq.select(F.col("norm_ein").alias("ein"), "file_id", "line_no", *tracked, F.col("prev").alias("p")).where(F.col("p").isNotNull())
     changed = F.array(*[F.when(F.col(c).isNotNull() & F.col(f"p.{c}").isNotNull() & (F.col(c) != F.col(f"p.{c}")), F.lit(c)) for c in tracked])
     return staged.select(
         "ein",

@@ -15,6 +15,7 @@ from orgledger.operators import pages as PG
 from orgledger.operators.pages import STORE_COLUMNS
 from orgledger.operators.registry import latest_per_ein, normalised_ein, state_group
 from orgledger.operators.ingest import stored_keys
+from orgledger.operators.sequence import with_previous
 
 OUTCOMES = ("ok", "empty_body", "http_error", "no_response")
 
@@ -226,9 +227,8 @@ def profile_changes_over_time(archive: DataFrame) -> DataFrame:
     """Per page with an earlier page of the same ein: which record fields changed."""
     rec = PG.extract_records(archive, "requested_at").dropDuplicates(["fetch_id"])
     fields = [c for c in STORE_COLUMNS if c != "ein"]
-    w = Window.partitionBy("ein").orderBy("requested_at", "fetch_id")
-    prev = F.lag(F.struct("fetch_id", *fields)).over(w)
-    staged = rec.select("ein", "fetch_id", *fields, prev.alias("p")).where(F.col("p").isNotNull())
+    seq = with_previous(rec.select("ein", "requested_at", "fetch_id", *fields), "ein", ["requested_at", "fetch_id"], ["fetch_id", *fields])
+    staged = seq.select("ein", "fetch_id", *fields, F.col("prev").alias("p")).where(F.col("p").isNotNull())
     diffs = F.filter(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"p.{c}")), F.lit(c)) for c in fields]), lambda x: x.isNotNull())
     return staged.select("ein", "fetch_id", F.col("p.fetch_id").alias("prev_fetch_id"), diffs.alias("changed_fields"))
 
