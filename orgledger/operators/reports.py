@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from orgledger.operators import pages as PG
 from orgledger.operators.pages import STORE_COLUMNS
 from orgledger.operators.registry import latest_per_ein, normalised_ein, state_group
 from orgledger.operators.ingest import stored_keys
 from orgledger.operators.sequence import with_previous
+from orgledger.session import work_dir
 
 OUTCOMES = ("ok", "empty_body", "http_error", "no_response")
 
@@ -106,39 +106,36 @@ def state_pairs(registry: DataFrame, store: DataFrame) -> DataFrame:
     return pairs.select("state", "ein", F.col("r.name").alias("name"), F.col("r.rating").alias("rating"))
 
 
-def top_k_threshold(df: DataFrame, group: str, value: str, k: int) -> DataFrame:
-    """Per group, the k-th largest ``value`` counting repeats (or the smallest, if fewer rows).
+def top_k_values(df: DataFrame, group: str, value: str, k: int) -> DataFrame:
+    """Per group, the distinct values ranked within the top ``k``: ``group, value, rank``.
 
-    Found with k rounds of grouped max/count, each combined map-side, so no group is gathered
-    into one task.  A row ranks within the top k (rank = 1 + rows strictly greater) exactly when
-    its value is at least this threshold.
+    ``rank`` is 1 plus the number of rows with a strictly greater value, so ties share a rank.
+    Found with k rounds of grouped max/count over the rows below the previous round's value;
+    each round is combined map-side, so no group is gathered into one task, and the result
+    holds at most k rows per group.
     """
-    taken = df.groupBy(group).agg(F.lit(0).cast("bigint").alias("taken"), F.lit(None).cast("double").alias("cut"), F.lit(None).cast("double").alias("below"))
+    above = df.groupBy(group).agg(F.lit(0).cast("bigint").alias("taken"), F.lit(None).cast(df.schema[value].dataType).alias("below"))
+    rounds = []
     for _ in range(k):
-        open_groups = taken.where(F.col("taken") < k)
-        cand = df.join(open_groups, group).where(F.col("below").isNull() | (F.col(value) < F.col("below")))
+        cand = df.join(above.where(F.col("taken") < k), group).where(F.col("below").isNull() | (F.col(value) < F.col("below")))
         top = cand.groupBy(group).agg(F.max(value).alias("mx"))
         cnt = cand.join(top, group).where(F.col(value) == F.col("mx")).groupBy(group, "mx").agg(F.count(F.lit(1)).alias("c"))
-        taken = (
-            taken.join(cnt, group, "left")
-            .select(
-                group,
-                F.when((F.col("taken") < k) & F.col("c").isNotNull(), F.col("taken") + F.col("c")).otherwise(F.col("taken")).alias("taken"),
-                F.when((F.col("taken") < k) & F.col("c").isNotNull(), F.col("mx")).otherwise(F.col("cut")).alias("cut"),
-                F.when((F.col("taken") < k) & F.col("c").isNotNull(), F.col("mx")).otherwise(F.col("below")).alias("below"),
-            )
-        )
-    return taken.select(group, "cut")
+        found = above.join(cnt, group)
+        rounds.append(found.select(group, F.col("mx").alias(value), (F.col("taken") + 1).alias("rank")))
+        above = found.select(group, (F.col("taken") + F.col("c")).alias("taken"), F.col("mx").alias("below"))
+        above = above.checkpoint() if len(rounds) < k else above
+    out = rounds[0]
+    for r in rounds[1:]:
+        out = out.unionByName(r)
+    return out.where(F.col("rank") <= k)
 
 
 def top_rated_per_state(registry: DataFrame, store: DataFrame, k: int = 3) -> DataFrame:
     """The k best-rated stored organisations per registry state, ties at the cut kept."""
+    work_dir(registry.sparkSession)
     pairs = state_pairs(registry, store).select(F.coalesce("state", F.lit("\u0000")).alias("g"), "state", "ein", "name", "rating")
-    cut = top_k_threshold(pairs.select("g", "rating"), "g", "rating", k)
-    top = pairs.join(cut, "g").where(F.col("rating") >= F.col("cut"))
-    # Ranks are computed among the few surviving rows per state.
-    w = Window.partitionBy("g").orderBy(F.col("rating").desc())
-    return top.select("state", "ein", "name", "rating", F.rank().over(w).cast("int").alias("rank"))
+    ranks = top_k_values(pairs.select("g", "rating"), "g", "rating", k)
+    return pairs.join(ranks, ["g", "rating"]).select("state", "ein", "name", "rating", F.col("rank").cast("int").alias("rank"))
 
 
 def approx_rating_quantiles(registry: DataFrame, store: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -45,3 +45,20 @@ def test_profile_changes_over_time_matches_model(spark, data_root):
             exp[fid] = (ein, pfid, [f for f in fields if rec[f] != prec[f]])
     got = {r["fetch_id"]: (r["ein"], r["prev_fetch_id"], list(r["changed_fields"])) for r in jobs.profile_changes_over_time(spark, d).collect()}
     assert got == exp
+
+
+def test_top_k_values_with_ties_and_a_hot_group(spark):
+    from orgledger.operators.reports import top_k_values
+
+    rnd = random.Random(3)
+    rows = [("hot" if i % 4 else f"g{i % 5}", float(rnd.randint(0, 20))) for i in range(2000)] + [("tiny", 1.0)]
+    df = spark.createDataFrame(rows, "g string, r double")
+    got = {(x["g"], x["r"]): x["rank"] for x in top_k_values(df, "g", "r", 3).collect()}
+    exp = {}
+    for g in {r[0] for r in rows}:
+        vals = [r[1] for r in rows if r[0] == g]
+        for v in set(vals):
+            rank = 1 + sum(1 for x in vals if x > v)
+            if rank <= 3:
+                exp[(g, v)] = rank
+    assert got == exp
