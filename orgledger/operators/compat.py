@@ -119,8 +119,8 @@ def compat_records(fetched: DataFrame) -> DataFrame:
     review_t = variant_type(v, "$.review")
     rr_t = variant_type(v, "$.review.reviewRating")
     rv_t = variant_type(v, "$.review.reviewRating.ratingValue")
-    review_obj = review_t.startswith("OBJECT") & (review_t != "OBJECT<>")
-    rr_obj = rr_t.startswith("OBJECT") & (rr_t != "OBJECT<>")
+    review_obj = F.coalesce(review_t.startswith("OBJECT") & (review_t != "OBJECT<>"), F.lit(False))
+    rr_obj = F.coalesce(rr_t.startswith("OBJECT") & (rr_t != "OBJECT<>"), F.lit(False))
     review = F.when(review_obj & rr_obj, _stored_text(F.get_json_object("ld_body", "$.review.reviewRating.ratingValue")))
     bindable = (
         status_t.isNotNull()
@@ -145,7 +145,7 @@ def compat_records(fetched: DataFrame) -> DataFrame:
         _scalar(F.col("mission"), "mission").alias("mission"),
         review.alias("review"),
         F.when(status_t == "STRING", F.variant_get(v, "$.nonprofitStatus", "string")).otherwise(_stored_text(F.get_json_object("ld_body", "$.nonprofitStatus"))).alias("nonprofitStatus"),
-        (valid & causes_ok & bindable & ld_ok).alias("_ok"),
+        F.coalesce(valid & causes_ok & bindable & ld_ok, F.lit(False)).alias("_ok"),
     )
     out = rec.where(F.col("_ok") & F.coalesce(F.col("name") != "", F.lit(False)))
     return out.drop("_ok", "_has_score").dropDuplicates(["fetch_id"])

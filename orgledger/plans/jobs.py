@@ -254,7 +254,8 @@ def apply_abort(store: ST.TableStore, writes: DataFrame, table: str = PROFILES)
     report_path = f"{store.root}/_conflicts/v{v}"
     res.conflicts.write.mode("overwrite").parquet(report_path)
     report = store.spark.read.parquet(report_path)
-    rejected = [r[0] for r in report.select("batch_id").distinct().orderBy("batch_id").collect()]
+    # Only the first ids reach the driver, for the error message; the report holds them all.
+    rejected = [r[0] for r in report.select("batch_id").distinct().orderBy("batch_id").limit(1000).collect()]
     if rejected:
         err = ST.ConflictError(rejected)
         err.report = report
