@@ -60,7 +60,7 @@ def request_outcome():
 def distinct_requests(archive: DataFrame) -> DataFrame:
     """Requests without bodies, one per fetch_id, with ``outcome`` and ``ok``."""
     slim = archive.select(
-        "fetch_id", "run_id", "ein", "requested_at", "status", "error", request_outcome().alias("outcome")
+        "fetch_id", "run_id", "ein", "url", "requested_at", "status", "error", request_outcome().alias("outcome")
     )
     return slim.dropDuplicates(["fetch_id"]).withColumn("ok", F.col("outcome") == "ok")
 
@@ -333,3 +333,91 @@ WITH r AS (
 SELECT p.ein, p.name, p.rating, r.NAME AS registry_name, r.STATE AS registry_state, r.NTEE_CD AS ntee_cd, r.ASSET_AMT AS asset_amt
 FROM profiles p LEFT JOIN r ON r.k = p.ein AND r.rn = 1
 """
+
+
+# --- Operational reports -------------------------------------------------------------------------
+
+
+def registry_duplicate_lines(extract_files: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per catalog file: its data lines and how many repeat an earlier line exactly.
+
+    Lines are grouped on all registry columns within the file (a shuffle spread by the hash of
+    the whole line), so a large file is not gathered into one task.
+    """
+    from orgledger.sources.registry_files import REGISTRY_COLUMNS
+
+    per_line = registry.groupBy("file_id", *REGISTRY_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    per_file = per_line.groupBy("file_id").agg(F.sum("n").alias("lines"), F.sum(F.col("n") - 1).alias("repeated_lines"))
+    return extract_files.select("file_id", "file_name").join(per_file, "file_id").select(
+        "file_id", "file_name", F.col("lines").cast("bigint").alias("lines"), F.col("repeated_lines").cast("bigint").alias("repeated_lines")
+    )
+
+
+def profile_staleness(store: DataFrame, archive: DataFrame) -> DataFrame:
+    """Per stored key: successful archived fetches, the newest one, and its age in days.
+
+    Age is measured from the newest request in the archive, so the report is reproducible.
+    """
+    req = distinct_requests(archive)
+    # One scalar reaches the driver: the newest request time, the report's reference point.
+    now = archive.agg(F.max("requested_at")).collect()[0][0]
+    per = req.where(F.col("ok")).groupBy("ein").agg(F.count(F.lit(1)).alias("successes"), F.max("requested_at").alias("last_success_at"))
+    out = stored_keys(store).join(per, "ein", "left")
+    return out.select(
+        "ein",
+        F.coalesce("successes", F.lit(0)).cast("bigint").alias("successes"),
+        F.col("last_success_at").cast("timestamp").alias("last_success_at"),
+        F.datediff(F.to_date(F.lit(now)), F.to_date("last_success_at")).alias("days_stale"),
+    )
+
+
+def host_fetch_load(archive: DataFrame) -> DataFrame:
+    """Per host and run: requests, failures, first and last request, mean spacing in seconds.
+
+    The mean gap between consecutive requests equals (last - first) / (n - 1), so no ordering
+    of a host's requests is needed.
+    """
+    req = distinct_requests(archive).withColumn("host", F.regexp_extract("url", r"^[A-Za-z]+://([^/]+)", 1))
+    agg = req.groupBy("host", "run_id").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(~F.col("ok")).alias("failures"),
+        F.min("requested_at").alias("first_at"),
+        F.max("requested_at").alias("last_at"),
+    )
+    span = F.unix_micros(F.col("last_at").cast("timestamp")) - F.unix_micros(F.col("first_at").cast("timestamp"))
+    return agg.select(
+        "host",
+        "run_id",
+        "requests",
+        "failures",
+        F.col("first_at").cast("timestamp").alias("first_at"),
+        F.col("last_at").cast("timestamp").alias("last_at"),
+        F.when(F.col("requests") > 1, span / 1e6 / (F.col("requests") - 1)).alias("mean_gap_sec"),
+    )
+
+
+REGISTRY_DUPLICATE_LINES_SQL = """
+WITH per_line AS (
+  SELECT file_id, count(*) AS n FROM registry
+  GROUP BY file_id, "EIN", "NAME", "ICO", "STREET", "CITY", "STATE", "ZIP", "GROUP", "SUBSECTION", "AFFILIATION", "CLASSIFICATION", "RULING", "DEDUCTIBILITY", "FOUNDATION", "ACTIVITY", "ORGANIZATION", "STATUS", "TAX_PERIOD", "ASSET_CD", "INCOME_CD", "FILING_REQ_CD", "PF_FILING_REQ_CD", "ACCT_PD", "ASSET_AMT", "INCOME_AMT", "REVENUE_AMT", "NTEE_CD", "SORT_NAME"),
+per_file AS (SELECT file_id, sum(n) AS lines, sum(n - 1) AS repeated_lines FROM per_line GROUP BY file_id)
+SELECT f.file_id, f.file_name, CAST(lines AS BIGINT) AS lines, CAST(repeated_lines AS BIGINT) AS repeated_lines
+FROM extract_files f JOIN per_file p ON f.file_id = p.file_id
+"""
+
+PROFILE_STALENESS_SQL = f"""
+WITH {_REQUESTS}, {_STORED},
+per AS (SELECT ein, count(*) AS successes, max(requested_at) AS last_success_at FROM requests WHERE outcome = 'ok' GROUP BY ein)
+SELECT s.ein, coalesce(successes, 0) AS successes, last_success_at,
+       datediff('day', CAST(last_success_at AS DATE), (SELECT CAST(max(requested_at) AS DATE) FROM requests)) AS days_stale
+FROM stored s LEFT JOIN per p ON p.ein = s.ein
+"""
+
+HOST_FETCH_LOAD_SQL = f"""
+WITH {_REQUESTS}
+SELECT regexp_extract(url, '^[A-Za-z]+://([^/]+)', 1) AS host, run_id, count(*) AS requests,
+       count_if(outcome <> 'ok') AS failures, min(requested_at) AS first_at, max(requested_at) AS last_at,
+       CASE WHEN count(*) > 1 THEN (epoch_us(max(requested_at)) - epoch_us(min(requested_at))) / 1e6 / (count(*) - 1) END AS mean_gap_sec
+FROM (SELECT r.*, p.url FROM requests r JOIN (SELECT DISTINCT ON (fetch_id) fetch_id, url FROM fetched_pages) p USING (fetch_id))
+GROUP BY 1, 2
+"""

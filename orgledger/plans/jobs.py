@@ -495,3 +495,18 @@ def compat_profile_extract(spark, data_dir):
     from orgledger.operators.compat import compat_records
 
     return compat_records(_t(spark, data_dir, "fetched_pages"))
+
+
+# --- Operational reports -------------------------------------------------------------------------
+
+
+def registry_duplicate_lines(spark, data_dir):
+    return RP.registry_duplicate_lines(*_reg(spark, data_dir))
+
+
+def profile_staleness(spark, data_dir):
+    return RP.profile_staleness(_t(spark, data_dir, "profiles"), _t(spark, data_dir, "fetched_pages"))
+
+
+def host_fetch_load(spark, data_dir):
+    return RP.host_fetch_load(_t(spark, data_dir, "fetched_pages"))
