@@ -1,7 +1,7 @@
-"""Compatibility extraction: records exactly as the original single-machine scraper stored them.
+"""Compatibility extraction: records exactly as the legacy single-machine scraper stored them.
 
 The default extractor implements the evident intent of the page rules.  This module reproduces
-the original behaviour instead, for comparing stores built by either tool:
+the legacy behaviour instead, for comparing stores built by either tool:
 
 * every backslash is deleted from a payload script (not one escaping level);
 * fields are found with non-greedy patterns that need a trailing comma, and each fragment is
@@ -24,7 +24,7 @@ from orgledger.functions import payload as P
 from orgledger.functions.json_text import is_single_json_object, variant_type
 from orgledger.operators import pages as PG
 
-# The original field patterns (Python syntax; ``(?d)`` makes ``.`` stop only at ``\n`` as there).
+# The legacy field patterns (Python syntax; ``(?d)`` makes ``.`` stop only at ``\n`` as there).
 NAME_RE = r'(?d)"name":".*?",'
 URL_RE = r'(?d)"url":"http.*?",'
 ADDRESS_RE = r'(?d)"addressPhysical":\{.*?\},'
@@ -35,7 +35,7 @@ SCORE_RE = r'"score":\s*(\d+)'
 
 
 def _fragment_object(frag: Column) -> Column:
-    """The original fragment-to-object step: literal replacements, one trailing comma, braces."""
+    """The legacy fragment-to-object step: literal replacements, one trailing comma, braces."""
     t = F.replace(F.replace(F.replace(frag, F.lit('"$undefined"'), F.lit("null")), F.lit('"true"'), F.lit("true")), F.lit('"false"'), F.lit("false"))
     t = F.regexp_replace(t, ",$", "")
     return F.concat(F.lit("{"), t, F.lit("}"))
@@ -51,7 +51,7 @@ def _scalar(obj: Column, key: str) -> Column:
 
 
 def compat_records(fetched: DataFrame) -> DataFrame:
-    """Records the original scraper would store, one per stored page (lost pages are absent)."""
+    """Records the legacy scraper would store, one per stored page (lost pages are absent)."""
     pages = PG.with_scripts(PG.successful_pages(fetched, "ein"))
     marked = F.filter(F.col("scripts"), lambda s: s.body.contains("orgDetails") & s.body.contains("causes"))
     texts = F.transform(

@@ -220,7 +220,7 @@ def change_log(extract_files: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-# --- Reference SQL (DuckDB dialect, tables registered as views under their names) -------------
+# --- Expected-result SQL (DuckDB dialect, tables registered as views under their names) -------------
 
 _STATE = r"""CASE WHEN upper(regexp_replace(STATE, '^\s+|\s+$', '', 'g')) IN ('', 'NA') THEN NULL
             ELSE upper(regexp_replace(STATE, '^\s+|\s+$', '', 'g')) END"""

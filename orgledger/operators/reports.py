@@ -235,7 +235,7 @@ def json_rows(df: DataFrame, table: str) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"}).alias("row_json"))
 
 
-# --- Reference SQL (DuckDB dialect, tables registered as views under their names) -------------
+# --- Expected-result SQL (DuckDB dialect, tables registered as views under their names) -------------
 
 _STATE = r"""CASE WHEN upper(regexp_replace(STATE, '^\s+|\s+$', '', 'g')) IN ('', 'NA') THEN NULL
             ELSE upper(regexp_replace(STATE, '^\s+|\s+$', '', 'g')) END"""

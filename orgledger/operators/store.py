@@ -364,7 +364,7 @@ def query_table(spark: SparkSession, df: DataFrame, table: str, condition: str =
     return spark.sql(f"SELECT {sel} FROM {table} {condition}")
 
 
-# --- Reference SQL (DuckDB dialect, tables registered as views under their names) -------------
+# --- Expected-result SQL (DuckDB dialect, tables registered as views under their names) -------------
 
 _STORE_COLS = ", ".join(STORE_COLUMNS)
 

@@ -491,7 +491,7 @@ def page_fetch(spark, data_dir, run_id: int = 0):
 
 
 def compat_profile_extract(spark, data_dir):
-    """Records as the original scraper stored them, quirks and lost pages included."""
+    """Records as the legacy scraper stored them, quirks and lost pages included."""
     from orgledger.operators.compat import compat_records
 
     return compat_records(_t(spark, data_dir, "fetched_pages"))

@@ -72,7 +72,7 @@ def key_list_validation(key_lists: DataFrame) -> DataFrame:
     return joined.select("list_id", "line_no", "key", status.alias("status"))
 
 
-# --- Reference SQL (DuckDB dialect, tables registered as views under their names) -------------
+# --- Expected-result SQL (DuckDB dialect, tables registered as views under their names) -------------
 
 _SCAN = """scanned AS (
   SELECT list_id, line_no,

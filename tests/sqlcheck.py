@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over a data-set folder and compare with a DataFrame."""
+"""Run expected-result SQL in DuckDB over a data-set folder and compare with a DataFrame."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The compatibility extractor against the plain-Python restatement of the original logic."""
+"""The compatibility extractor against the plain-Python restatement of the legacy logic."""
 
 import os
 
