@@ -147,5 +147,6 @@ def compat_records(fetched: DataFrame) -> DataFrame:
         F.when(status_t == "STRING", F.variant_get(v, "$.nonprofitStatus", "string")).otherwise(_stored_text(F.get_json_object("ld_body", "$.nonprofitStatus"))).alias("nonprofitStatus"),
         F.coalesce(valid & causes_ok & bindable & ld_ok, F.lit(False)).alias("_ok"),
     )
-    out = rec.where(F.col("_ok") & F.coalesce(F.col("name") != "", F.lit(False)))
-    return out.drop("_ok", "_has_score").dropDuplicates(["fetch_id"])
+    # Filter after de-duplication, so the checks are not pushed below the extraction.
+    out = rec.drop("_has_score").dropDuplicates(["fetch_id"])
+    return out.where(F.col("_ok") & F.coalesce(F.col("name") != "", F.lit(False))).drop("_ok")

@@ -36,10 +36,26 @@ def fetch_succeeded(status=None, content=None):
     return F.coalesce((status == 200) & (F.octet_length(content) > 0), F.lit(False))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the input has fewer partitions than that.
+
+    Extraction is CPU-bound regular-expression work; a small archive stored as one row group
+    would otherwise run in one task.  Large inputs already scan as many splits and are left as
+    they are, so no shuffle is added at scale.  Streaming inputs are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def successful_pages(fetched: DataFrame, *keep: str) -> DataFrame:
     """Successful requests as text: ``fetch_id``, the ``keep`` columns, and ``html``."""
     cols = ["fetch_id", *keep]
-    return fetched.where(fetch_succeeded()).select(*cols, H.decode_utf8(F.col("content")).alias("html"))
+    ok = spread(fetched.where(fetch_succeeded()).select(*cols, "content"))
+    return ok.select(*cols, H.decode_utf8(F.col("content")).alias("html"))
 
 
 def with_scripts(pages: DataFrame) -> DataFrame:
@@ -176,13 +192,22 @@ def profile_extract(fetched: DataFrame) -> DataFrame:
     return _distinct_pages(extract_records(fetched))
 
 
+def has_name():
+    """The name gate: name non-null and not ''."""
+    return F.coalesce(F.col("name") != "", F.lit(False))
+
+
 def named(records: DataFrame) -> DataFrame:
-    """Records that pass the name gate: name non-null and not ''."""
-    return records.where(F.coalesce(F.col("name") != "", F.lit(False)))
+    """Records that pass the name gate.
+
+    Apply it to de-duplicated records (``profile_extract``) or other aggregated output: on raw
+    ``extract_records`` output the optimizer would push the gate below the extraction.
+    """
+    return records.where(has_name())
 
 
 def unnamed(records: DataFrame) -> DataFrame:
-    return records.where(~F.coalesce(F.col("name") != "", F.lit(False)))
+    return records.where(~has_name())
 
 
 def required_field_gate(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -195,14 +220,10 @@ def rejected_pages(fetched: DataFrame) -> DataFrame:
     pages = with_scripts(successful_pages(fetched, "ein"))
     body = P.first_jsonld(F.col("scripts"))
     ld = P.jsonld_struct(body)
-    staged = pages.select("fetch_id", "ein", body.alias("body"), ld.alias("ld"))
-    reason = (
-        F.when(F.col("body").isNull(), "no_jsonld")
-        .when(~F.col("ld.valid"), "invalid_jsonld")
-        .otherwise("missing_name")
-    )
-    out = staged.where(~F.coalesce(F.col("ld.name") != "", F.lit(False))).select("fetch_id", "ein", reason.alias("reason"))
-    return _distinct_pages(out)
+    staged = pages.select("fetch_id", "ein", body.isNull().alias("no_block"), ld["valid"].alias("valid"), ld["name"].alias("name"))
+    reason = F.when(F.col("no_block"), "no_jsonld").when(~F.col("valid"), "invalid_jsonld").otherwise("missing_name")
+    # Filter after de-duplication, so the gate is not pushed below the extraction.
+    return unnamed(_distinct_pages(staged)).select("fetch_id", "ein", reason.alias("reason"))
 
 
 def heading_name_mismatch(fetched: DataFrame) -> DataFrame:
@@ -213,5 +234,4 @@ def heading_name_mismatch(fetched: DataFrame) -> DataFrame:
     staged = pages.select("fetch_id", "ein", "heading", P.jsonld_struct(P.first_jsonld(F.col("scripts")))["name"].alias("ld_name"))
     a = F.coalesce(H.strip_ws(F.col("ld_name")), F.lit(""))
     b = F.coalesce(H.strip_ws(F.col("heading")), F.lit(""))
-    out = staged.where((a != b)).select("fetch_id", "ein", "ld_name", "heading")
-    return _distinct_pages(out)
+    return _distinct_pages(staged.select("fetch_id", "ein", "ld_name", "heading")).where(a != b)

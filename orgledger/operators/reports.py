@@ -191,9 +191,12 @@ def profile_registry_enrich(store: DataFrame, extract_files: DataFrame, registry
 
 def rebuild_from_archive(archive: DataFrame) -> DataFrame:
     """The store implied by the archive alone: per ein, the record of its latest named page."""
-    rec = PG.named(PG.extract_records(archive, "requested_at"))
+    rec = PG.extract_records(archive, "requested_at")
     fields = [c for c in STORE_COLUMNS if c != "ein"]
-    latest = rec.groupBy("ein").agg(F.max(F.struct("requested_at", "fetch_id", *fields)).alias("r"))
+    # The name gate sits inside the aggregate: a filter on extracted values would be pushed
+    # below the extraction and evaluate it twice.
+    named = F.when(PG.has_name(), F.struct("requested_at", "fetch_id", *fields))
+    latest = rec.groupBy("ein").agg(F.max(named).alias("r")).where(F.col("r").isNotNull())
     return latest.select(*[F.col("ein") if c == "ein" else F.col(f"r.{c}").alias(c) for c in STORE_COLUMNS])
 
 
@@ -206,7 +209,7 @@ def first_success_runs(archive: DataFrame, store: DataFrame) -> DataFrame:
     chosen = latest_in_run.where(F.col("l.ok")).select("run_id", "ein", F.col("l.fetch_id").alias("fetch_id"))
     chosen = chosen.join(stored_keys(store), "ein", "left_anti")
     pages = archive.join(chosen.select("fetch_id").distinct(), "fetch_id", "left_semi")
-    rec = PG.named(PG.extract_records(pages)).dropDuplicates(["fetch_id"]).drop("ein")
+    rec = PG.named(PG.extract_records(pages).dropDuplicates(["fetch_id"])).drop("ein")
     cand = chosen.join(rec, "fetch_id")
     fields = [c for c in STORE_COLUMNS if c != "ein"]
     first = cand.groupBy("ein").agg(F.min(F.struct("run_id", *fields)).alias("r"))
