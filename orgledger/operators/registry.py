@@ -81,49 +81,32 @@ def csv_folder_scan(extract_files: DataFrame, registry: DataFrame) -> DataFrame:
 def csv_typed_scan(extract_files: DataFrame, registry: DataFrame) -> DataFrame:
     """Inferred type per readable file and column; EIN and STATE always stay text.
 
-    One aggregation per file computes, for every column at once, whether all non-null values are
-    integers, decimals or booleans; only the per-file summary is unpivoted.
+    Rows are unpivoted into (file, column, value) inside the scan stage and reduced with four
+    small aggregates per (file, column); the partial aggregation combines them map-side, so the
+    shuffle carries one summary per task, file and column.
     """
     rows = readable_rows(extract_files, registry)
-    aggs = []
-    for c in REGISTRY_COLUMNS:
-        v = null_if_token(F.col(c))
-        aggs += [
-            F.count(v).alias(f"{c}__n"),
-            F.bool_and(F.coalesce(v.rlike(INT_RE) & v.try_cast("bigint").isNotNull(), F.lit(True)) | v.isNull()).alias(f"{c}__int"),
-            F.bool_and(F.coalesce(v.rlike(DECIMAL_RE), F.lit(True)) | v.isNull()).alias(f"{c}__dec"),
-            F.bool_and(v.isin(*BOOL_VALUES) | v.isNull()).alias(f"{c}__bool"),
-        ]
-    per_file = rows.groupBy("file_name", "columns").agg(*aggs)
-    stacked = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"{c}__n").alias("n"),
-                F.col(f"{c}__int").alias("is_int"),
-                F.col(f"{c}__dec").alias("is_dec"),
-                F.col(f"{c}__bool").alias("is_bool"),
-            )
-            for c in REGISTRY_COLUMNS
-        ]
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw")) for c in REGISTRY_COLUMNS])
+    long = rows.select("file_id", F.inline(cells)).select("file_id", "column_name", null_if_token(F.col("raw")).alias("v"))
+    v = F.col("v")
+    summary = long.groupBy("file_id", "column_name").agg(
+        F.count(v).alias("n"),
+        F.bool_and(v.isNull() | (v.rlike(INT_RE) & v.try_cast("bigint").isNotNull())).alias("is_int"),
+        F.bool_and(v.isNull() | v.rlike(DECIMAL_RE)).alias("is_dec"),
+        F.bool_and(v.isNull() | v.isin(*BOOL_VALUES)).alias("is_bool"),
     )
-    long = per_file.select("file_name", "columns", F.inline(stacked)).where(F.array_contains("columns", F.col("column_name")))
     dtype = (
         F.when(F.col("column_name").isin(*TEXT_COLUMNS), "string")
-        .when(F.col("n") == 0, "string")
+        .when(F.coalesce(F.col("n"), F.lit(0)) == 0, "string")
         .when(F.col("is_int"), "bigint")
         .when(F.col("is_dec"), "double")
         .when(F.col("is_bool"), "boolean")
         .otherwise("string")
     )
-    typed = long.select("file_name", "column_name", dtype.alias("data_type"))
-    # A readable file with no data rows still reports every column as text.
+    # Every column named in a readable file's header, even for a file with no data rows.
     cat = file_catalog(extract_files).where(F.col("status") == "read")
-    all_cols = cat.select("file_name", F.explode("columns").alias("column_name"))
-    return (
-        all_cols.join(typed, ["file_name", "column_name"], "left")
-        .select("file_name", "column_name", F.coalesce("data_type", F.lit("string")).alias("data_type"))
-    )
+    header_cols = cat.select("file_id", "file_name", F.explode("columns").alias("column_name"))
+    return header_cols.join(summary, ["file_id", "column_name"], "left").select("file_name", "column_name", dtype.alias("data_type"))
 
 
 def extract_file_report(extract_files: DataFrame, registry: DataFrame) -> DataFrame:

@@ -123,7 +123,6 @@ def top_k_values(df: DataFrame, group: str, value: str, k: int) -> DataFrame:
         found = above.join(cnt, group)
         rounds.append(found.select(group, F.col("mx").alias(value), (F.col("taken") + 1).alias("rank")))
         above = found.select(group, (F.col("taken") + F.col("c")).alias("taken"), F.col("mx").alias("below"))
-        above = above.checkpoint() if len(rounds) < k else above
     out = rounds[0]
     for r in rounds[1:]:
         out = out.unionByName(r)
@@ -134,6 +133,8 @@ def top_rated_per_state(registry: DataFrame, store: DataFrame, k: int = 3) -> Da
     """The k best-rated stored organisations per registry state, ties at the cut kept."""
     work_dir(registry.sparkSession)
     pairs = state_pairs(registry, store).select(F.coalesce("state", F.lit("\u0000")).alias("g"), "state", "ein", "name", "rating")
+    # The pairs feed every round of the top-k search; compute them once.
+    pairs = pairs.checkpoint(eager=True)
     ranks = top_k_values(pairs.select("g", "rating"), "g", "rating", k)
     return pairs.join(ranks, ["g", "rating"]).select("state", "ein", "name", "rating", F.col("rank").cast("int").alias("rank"))
 
