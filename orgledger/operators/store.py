@@ -398,3 +398,10 @@ BACKFILL_SQL = f"SELECT {_STORE_COLS}, ein AS id, categories AS cause FROM profi
 TABLE_SELECT_SQL = "SELECT ein FROM profiles"
 
 TABLE_QUERY_SQL = f"SELECT {_STORE_COLS} FROM profiles WHERE rating > 80"
+
+STANDARDIZE_SQL = f"""
+SELECT {_STORE_COLS}, ein AS id, NULL::VARCHAR AS budget, categories AS cause, NULL::VARCHAR AS geography,
+       NULL::VARCHAR AS vision, NULL::VARCHAR AS programs_summary, NULL::VARCHAR AS outcomes, NULL::VARCHAR AS impact,
+       NULL::VARCHAR AS funding_needs, NULL::VARCHAR AS match_rating, NULL::VARCHAR AS "fundable projects"
+FROM profiles
+"""

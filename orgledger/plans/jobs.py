@@ -15,7 +15,7 @@ from orgledger.operators import store as ST
 from orgledger.session import scratch_path, work_dir
 from orgledger.sources import key_lists as KL
 from orgledger.sources import registry_files as RF
-from orgledger.sources.sinks import read_csv_text, write_csv, write_json_lines
+from orgledger.sources.sinks import read_csv_text, write_csv, write_json_document, write_json_lines
 from orgledger.sources.tables import DATASET_TABLES, read_table, table_path
 
 log = logging.getLogger("orgledger")
@@ -295,11 +295,21 @@ def table_counts(spark, data_dir):
     return RP.table_counts({n: _t(spark, data_dir, n) for n in DATASET_TABLES})
 
 
-def json_export(spark, data_dir):
-    """Each stored row as a JSON object; the store is also written as JSON Lines."""
-    rows = RP.json_rows(_t(spark, data_dir, "profiles"), PROFILES)
-    write_json_lines(_t(spark, data_dir, "profiles"), scratch_path(spark, "export") + "/profiles")
-    return rows
+def json_export(spark, data_dir, document: bool = False):
+    """Each stored row as a JSON object; the store is written as JSON Lines per table, or, with
+    ``document``, as one indented ``{"profiles": [...]}`` document."""
+    profiles = _t(spark, data_dir, "profiles")
+    out = scratch_path(spark, "export")
+    if document:
+        write_json_document(spark, {PROFILES: profiles}, f"{out}/document")
+    else:
+        write_json_lines(profiles, f"{out}/{PROFILES}")
+    return RP.json_rows(profiles, PROFILES)
+
+
+def standardize_store(spark, data_dir):
+    """The store with every standard column present and id and cause filled from ein and categories."""
+    return ST.standardize(_t(spark, data_dir, "profiles"))
 
 
 def field_coverage(spark, data_dir):

@@ -6,10 +6,12 @@ set the options that keep leading zeros, spaces, quotes, commas, newlines and no
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from orgledger.session import work_dir
+
 _WRITE = {
     "header": "true",
     "escape": '"',
@@ -54,3 +56,51 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
 def write_json_lines(df: DataFrame, path: str) -> None:
     """One JSON object per row (JSON Lines), nulls kept, non-ASCII text unescaped."""
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+
+
+def _pretty_row(df: DataFrame, indent: int) -> Column:
+    """One row as a JSON object spread over lines, keys indented by ``indent`` + 2 spaces."""
+    pad, inner = " " * indent, " " * (indent + 2)
+    members = []
+    for c in df.columns:
+        pair = F.to_json(F.struct(F.col(f"`{c}`")), {"ignoreNullFields": "false"})
+        # '{"key":value}' -> '"key": value'
+        members.append(F.concat(F.lit(inner), F.regexp_replace(F.regexp_replace(pair, r'^\{("(?:[^"\\]|\\.)*"):', "$1: "), r"\}$", "")))
+    if not members:
+        return F.lit(pad + "{}")
+    return F.concat(F.lit(pad + "{\n"), F.concat_ws(",\n", *members), F.lit("\n" + pad + "}"))
+
+
+def write_json_document(spark: SparkSession, tables: dict[str, DataFrame], path: str) -> None:
+    """Write ``{"table": [row, ...], ...}`` as one JSON document indented by 2 spaces.
+
+    Nulls are written as null and non-ASCII text is kept.  A single document has a single
+    writer, so the rows pass through one task: use it for exports of bounded size, and JSON
+    Lines (``write_json_lines``) for anything large.
+    """
+    parts = [spark.createDataFrame([(0, 0, 0, "{")], "t int, s int, r bigint, line string")]
+    names = list(tables)
+    for ti, name in enumerate(names):
+        df = tables[name]
+        # Row numbers are only stable when computed once, so the numbered rows are checkpointed.
+        work_dir(spark)
+        rows = df.select(F.monotonically_increasing_id().alias("r"), _pretty_row(df, 4).alias("line")).checkpoint(eager=True)
+        last = rows.agg(F.max("r")).collect()[0][0]
+        close = "  ]" + ("," if ti < len(names) - 1 else "")
+        json_key = '  "' + name.replace("\\", "\\\\").replace('"', '\\"') + '": ['
+        if last is None:
+            parts.append(spark.createDataFrame([(ti + 1, 0, 0, json_key + close.strip())], "t int, s int, r bigint, line string"))
+            continue
+        parts.append(spark.createDataFrame([(ti + 1, 0, 0, json_key), (ti + 1, 2, 0, close)], "t int, s int, r bigint, line string"))
+        body = rows.select(
+            F.lit(ti + 1).alias("t"),
+            F.lit(1).alias("s"),
+            "r",
+            F.when(F.col("r") == F.lit(last), F.col("line")).otherwise(F.concat("line", F.lit(","))).alias("line"),
+        )
+        parts.append(body)
+    parts.append(spark.createDataFrame([(len(names) + 1, 0, 0, "}")], "t int, s int, r bigint, line string"))
+    doc = parts[0]
+    for p in parts[1:]:
+        doc = doc.unionByName(p)
+    doc.coalesce(1).sortWithinPartitions("t", "s", "r").select("line").write.mode("overwrite").text(path)

@@ -142,3 +142,27 @@ def test_insert_abort_job_writes_then_reports(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     report = jobs.insert_abort(spark, d)
     assert set(report.columns) == {"batch_id", "ein", "conflict"}
+
+
+def test_json_document_and_lines(spark, data_root, tmp_path):
+    import glob
+    import json
+
+    from orgledger.sources.sinks import write_json_document, write_json_lines
+
+    d = os.path.join(data_root, "odd")
+    profiles = read_table(spark, d, "profiles")
+    empty = profiles.limit(0)
+    write_json_document(spark, {"profiles": profiles, "empty": empty}, str(tmp_path / "doc"))
+    text = "".join(open(f, encoding="utf-8").read() for f in sorted(glob.glob(str(tmp_path / "doc" / "part-*"))))
+    doc = json.loads(text)
+    assert doc["empty"] == [] and text.startswith('{\n  "profiles": [\n    {\n      "')
+    rows = [r.asDict() for r in profiles.collect()]
+
+    def key(r):
+        return json.dumps(r, sort_keys=True)
+
+    assert sorted(map(key, doc["profiles"])) == sorted(map(key, rows))
+    write_json_lines(profiles, str(tmp_path / "lines"))
+    lines = [json.loads(x) for f in glob.glob(str(tmp_path / "lines" / "part-*")) for x in open(f, encoding="utf-8")]
+    assert sorted(map(key, lines)) == sorted(map(key, rows))
