@@ -263,9 +263,9 @@ TABLE_COUNTS_SQL = " UNION ALL ".join(
 FIELD_COVERAGE_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, "
     + (
-        f"count_if({c} IS NOT NULL AND {c} <> '') AS filled, count_if({c} = '') AS empty, count_if({c} IS NULL) AS missing"
+        f"CAST(count_if({c} IS NOT NULL AND {c} <> '') AS BIGINT) AS filled, CAST(count_if({c} = '') AS BIGINT) AS empty, CAST(count_if({c} IS NULL) AS BIGINT) AS missing"
         if c != "rating"
-        else f"count_if({c} IS NOT NULL) AS filled, 0::BIGINT AS empty, count_if({c} IS NULL) AS missing"
+        else f"CAST(count_if({c} IS NOT NULL) AS BIGINT) AS filled, 0::BIGINT AS empty, CAST(count_if({c} IS NULL) AS BIGINT) AS missing"
     )
     + " FROM profiles"
     for c in STORE_COLUMNS
@@ -273,19 +273,19 @@ FIELD_COVERAGE_SQL = " UNION ALL ".join(
 
 FETCH_OUTCOMES_BY_RUN_SQL = f"""
 WITH {_REQUESTS}
-SELECT run_id, count(*) AS requests, count_if(outcome = 'ok') AS ok, count_if(outcome = 'empty_body') AS empty_body,
-       count_if(outcome = 'http_error') AS http_error, count_if(outcome = 'no_response') AS no_response,
-       count(DISTINCT ein) AS distinct_eins, min(requested_at) AS first_at, max(requested_at) AS last_at
+SELECT run_id, count(*) AS requests, CAST(count_if(outcome = 'ok') AS BIGINT) AS ok, CAST(count_if(outcome = 'empty_body') AS BIGINT) AS empty_body,
+       CAST(count_if(outcome = 'http_error') AS BIGINT) AS http_error, CAST(count_if(outcome = 'no_response') AS BIGINT) AS no_response,
+       count(DISTINCT ein) AS distinct_eins, timezone('UTC', min(requested_at)) AS first_at, timezone('UTC', max(requested_at)) AS last_at
 FROM requests GROUP BY run_id
 """
 
 RETRY_QUEUE_SQL = f"""
 WITH {_REQUESTS}, {_STORED},
 per AS (
-  SELECT ein, count(*) AS attempts, count_if(outcome <> 'ok') AS failures,
+  SELECT ein, count(*) AS attempts, CAST(count_if(outcome <> 'ok') AS BIGINT) AS failures,
          arg_max(struct_pack(requested_at, status, error, outcome), struct_pack(requested_at, fetch_id)) AS l
   FROM requests GROUP BY ein)
-SELECT ein, attempts, failures, l.requested_at AS last_at, l.status AS last_status, l.error AS last_error
+SELECT ein, attempts, failures, timezone('UTC', l.requested_at) AS last_at, l.status AS last_status, l.error AS last_error
 FROM per WHERE l.outcome <> 'ok' AND ein NOT IN (SELECT ein FROM stored)
 """
 
@@ -412,15 +412,15 @@ FROM extract_files f JOIN per_file p ON f.file_id = p.file_id
 PROFILE_STALENESS_SQL = f"""
 WITH {_REQUESTS}, {_STORED},
 per AS (SELECT ein, count(*) AS successes, max(requested_at) AS last_success_at FROM requests WHERE outcome = 'ok' GROUP BY ein)
-SELECT s.ein, coalesce(successes, 0) AS successes, last_success_at,
-       datediff('day', CAST(last_success_at AS DATE), (SELECT CAST(max(requested_at) AS DATE) FROM requests)) AS days_stale
+SELECT s.ein, coalesce(successes, 0) AS successes, timezone('UTC', last_success_at) AS last_success_at,
+       CAST(datediff('day', CAST(last_success_at AS DATE), (SELECT CAST(max(requested_at) AS DATE) FROM requests)) AS INTEGER) AS days_stale
 FROM stored s LEFT JOIN per p ON p.ein = s.ein
 """
 
 HOST_FETCH_LOAD_SQL = f"""
 WITH {_REQUESTS}
 SELECT regexp_extract(url, '^[A-Za-z]+://([^/]+)', 1) AS host, run_id, count(*) AS requests,
-       count_if(outcome <> 'ok') AS failures, min(requested_at) AS first_at, max(requested_at) AS last_at,
+       CAST(count_if(outcome <> 'ok') AS BIGINT) AS failures, timezone('UTC', min(requested_at)) AS first_at, timezone('UTC', max(requested_at)) AS last_at,
        CASE WHEN count(*) > 1 THEN (epoch_us(max(requested_at)) - epoch_us(min(requested_at))) / 1e6 / (count(*) - 1) END AS mean_gap_sec
 FROM (SELECT r.*, p.url FROM requests r JOIN (SELECT DISTINCT ON (fetch_id) fetch_id, url FROM fetched_pages) p USING (fetch_id))
 GROUP BY 1, 2
