@@ -203,6 +203,33 @@ def change_log(extract_files: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+TRACKED_FIELDS = ("NAME", "STREET", "CITY", "STATE", "ZIP", "ASSET_AMT", "INCOME_AMT", "REVENUE_AMT", "TAX_PERIOD", "NTEE_CD")
+
+
+def field_drift(extract_files: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per tracked field: how often consecutive filings of one organisation change it.
+
+    ``compared`` counts consecutive pairs where both filings carry the field, ``changed`` those
+    where it differs; consecutive pairs come from ``sequence.with_previous`` (no per-key window).
+    """
+    pub = extract_files.select("file_id", "published_at")
+    rows = (
+        registry.select(normalised_ein(F.col("EIN")).alias("norm_ein"), "file_id", "line_no", *TRACKED_FIELDS)
+        .where(F.col("norm_ein").isNotNull())
+        .join(pub, "file_id", "left")
+    )
+    seq = with_previous(rows, "norm_ein", ["published_at", "file_id", "line_no"], list(TRACKED_FIELDS)).where(F.col("prev").isNotNull())
+    aggs = []
+    for c in TRACKED_FIELDS:
+        both = F.col(c).isNotNull() & F.col(f"prev.{c}").isNotNull()
+        aggs += [F.count_if(both).alias(f"{c}__n"), F.count_if(both & (F.col(c) != F.col(f"prev.{c}"))).alias(f"{c}__c")]
+    one = seq.agg(*aggs)
+    arr = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__n").alias("compared"), F.col(f"{c}__c").alias("changed")) for c in TRACKED_FIELDS])
+    return one.select(F.inline(arr)).select(
+        "column_name", "compared", "changed", F.when(F.col("compared") > 0, F.col("changed") / F.col("compared")).alias("change_rate")
+    )
+
+
 # --- Expected-result SQL (DuckDB dialect, tables registered as views under their names) -------------
 
 _STATE = r"""CASE WHEN upper(regexp_replace(STATE, '^\s+|\s+$', '', 'g')) IN ('', 'NA') THEN NULL
@@ -316,3 +343,19 @@ SELECT a.file_name, a.column_name,
             WHEN is_int THEN 'bigint' WHEN is_dec THEN 'double' WHEN is_bool THEN 'boolean' ELSE 'string' END AS data_type
 FROM allcols a LEFT JOIN agg g ON a.file_name = g.file_name AND a.column_name = g.column_name
 """
+
+FIELD_DRIFT_SQL = f"""
+WITH r AS (
+  SELECT {_NORM_EIN} AS norm_ein, g.*, f.published_at FROM registry g LEFT JOIN extract_files f ON g.file_id = f.file_id),
+l AS (
+  SELECT *, lag(struct_pack(NAME, STREET, CITY, STATE, ZIP, ASSET_AMT, INCOME_AMT, REVENUE_AMT, TAX_PERIOD, NTEE_CD))
+            OVER (PARTITION BY norm_ein ORDER BY published_at, file_id, line_no) AS p
+  FROM r WHERE norm_ein IS NOT NULL)
+""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count_if({c} IS NOT NULL AND p.{c} IS NOT NULL) AS BIGINT) AS compared, "
+    f"CAST(count_if({c} IS NOT NULL AND p.{c} IS NOT NULL AND {c} <> p.{c}) AS BIGINT) AS changed, "
+    f"CASE WHEN count_if({c} IS NOT NULL AND p.{c} IS NOT NULL) > 0 THEN "
+    f"count_if({c} IS NOT NULL AND p.{c} IS NOT NULL AND {c} <> p.{c}) / count_if({c} IS NOT NULL AND p.{c} IS NOT NULL) END AS change_rate "
+    f"FROM l WHERE p IS NOT NULL"
+    for c in TRACKED_FIELDS
+)

@@ -239,6 +239,32 @@ def json_rows(df: DataFrame, table: str) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"}).alias("row_json"))
 
 
+def _name_key(c):
+    """Names compared loosely: upper case, runs of white space as one space, ends trimmed."""
+    return F.upper(F.regexp_replace(F.regexp_replace(c, r"\s+", " "), r"^ | $", ""))
+
+
+def profile_registry_conflicts(store: DataFrame, extract_files: DataFrame, registry: DataFrame) -> DataFrame:
+    """Stored profiles whose name or state disagrees with the current registry filing.
+
+    The profile's state is the second-to-last word of its address (``... city state zip``).
+    Names are compared upper-cased with white space collapsed.  Only keyed profiles with a
+    registry match are checked.
+    """
+    latest = latest_per_ein(extract_files, registry).select(
+        F.col("ein").alias("reg_ein"), F.col("NAME").alias("registry_name"), state_group(F.col("STATE")).alias("registry_state")
+    )
+    keyed = store.where(F.col("ein") != "").select(
+        "ein", "name", F.upper(F.nullif(F.regexp_extract("address", r"(\S+) (\S*)$", 1), F.lit(""))).alias("profile_state")
+    )
+    j = keyed.join(latest, keyed["ein"] == latest["reg_ein"])
+    name_differs = ~_name_key(F.col("name")).eqNullSafe(_name_key(F.col("registry_name")))
+    state_differs = F.col("profile_state").isNotNull() & F.col("registry_state").isNotNull() & (F.col("profile_state") != F.col("registry_state"))
+    return j.select(
+        "ein", "name", "registry_name", "profile_state", "registry_state", name_differs.alias("name_differs"), state_differs.alias("state_differs")
+    ).where(F.col("name_differs") | F.col("state_differs"))
+
+
 # --- Expected-result SQL (DuckDB dialect, tables registered as views under their names) -------------
 
 _STATE = r"""CASE WHEN upper(regexp_replace(STATE, '^\s+|\s+$', '', 'g')) IN ('', 'NA') THEN NULL
@@ -425,3 +451,23 @@ SELECT regexp_extract(url, '^[A-Za-z]+://([^/]+)', 1) AS host, run_id, count(*)
 FROM (SELECT r.*, p.url FROM requests r JOIN (SELECT DISTINCT ON (fetch_id) fetch_id, url FROM fetched_pages) p USING (fetch_id))
 GROUP BY 1, 2
 """
+
+PROFILE_REGISTRY_CONFLICTS_SQL = r"""
+WITH r AS (
+  SELECT lpad(regexp_replace(g.EIN, '[^0-9]', '', 'g'), 9, '0') AS k, g.NAME,
+         CASE WHEN upper(regexp_replace(g.STATE, '^\s+|\s+$', '', 'g')) IN ('', 'NA') THEN NULL
+              ELSE upper(regexp_replace(g.STATE, '^\s+|\s+$', '', 'g')) END AS registry_state,
+         row_number() OVER (PARTITION BY lpad(regexp_replace(g.EIN, '[^0-9]', '', 'g'), 9, '0')
+                            ORDER BY f.published_at DESC, g.file_id DESC, g.line_no DESC) AS rn
+  FROM registry g LEFT JOIN extract_files f ON g.file_id = f.file_id
+  WHERE length(regexp_replace(g.EIN, '[^0-9]', '', 'g')) BETWEEN 1 AND 9),
+p AS (
+  SELECT ein, name, upper(nullif(regexp_extract(address, '(\S+) (\S*)$', 1), '')) AS profile_state FROM profiles WHERE ein <> ''),
+j AS (
+  SELECT p.ein, p.name, r.NAME AS registry_name, p.profile_state, r.registry_state,
+         upper(regexp_replace(regexp_replace(p.name, '\s+', ' ', 'g'), '^ | $', '', 'g'))
+           IS DISTINCT FROM upper(regexp_replace(regexp_replace(r.NAME, '\s+', ' ', 'g'), '^ | $', '', 'g')) AS name_differs,
+         coalesce(p.profile_state IS NOT NULL AND r.registry_state IS NOT NULL AND p.profile_state <> r.registry_state, false) AS state_differs
+  FROM p JOIN r ON r.k = p.ein AND r.rn = 1)
+SELECT * FROM j WHERE name_differs OR state_differs
+"""

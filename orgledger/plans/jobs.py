@@ -520,3 +520,12 @@ def profile_staleness(spark, data_dir):
 
 def host_fetch_load(spark, data_dir):
     return RP.host_fetch_load(_t(spark, data_dir, "fetched_pages"))
+
+
+def registry_field_drift(spark, data_dir):
+    return RG.field_drift(*_reg(spark, data_dir))
+
+
+def profile_registry_conflicts(spark, data_dir):
+    files, reg = _reg(spark, data_dir)
+    return RP.profile_registry_conflicts(_t(spark, data_dir, "profiles"), files, reg)
