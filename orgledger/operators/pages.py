@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orgledger.functions import html as H
 from orgledger.functions import payload as P
+from orgledger.functions.json_text import decode_field_value
 
 STORE_COLUMNS = (
     "name",
@@ -69,15 +70,19 @@ def with_payloads(pages: DataFrame) -> DataFrame:
 
 
 def script_blocks(fetched: DataFrame) -> DataFrame:
-    """One row per page and script: ``fetch_id, pos, type, body``."""
-    pages = with_scripts(successful_pages(fetched.dropDuplicates(["fetch_id"])))
-    return pages.select("fetch_id", F.inline("scripts")).select("fetch_id", "pos", "type", "body")
+    """One row per page and script: ``fetch_id, pos, type, body``.
+
+    Requests written twice are removed on the output rows (scripts only), not on whole pages.
+    """
+    pages = with_scripts(successful_pages(fetched))
+    rows = pages.select("fetch_id", F.inline("scripts")).select("fetch_id", "pos", "type", "body")
+    return rows.dropDuplicates(["fetch_id", "pos"])
 
 
 def payload_scripts(fetched: DataFrame) -> DataFrame:
     """One row per page and payload script: ``fetch_id, pos, text``."""
-    pages = with_payloads(with_scripts(successful_pages(fetched.dropDuplicates(["fetch_id"]))))
-    return pages.select("fetch_id", F.inline("payloads"))
+    pages = with_payloads(with_scripts(successful_pages(fetched)))
+    return pages.select("fetch_id", F.inline("payloads")).dropDuplicates(["fetch_id", "pos"])
 
 
 def _distinct_pages(df: DataFrame) -> DataFrame:
@@ -101,8 +106,6 @@ def json_fragment_decode(fetched: DataFrame) -> DataFrame:
         ]
     )
     rows = texts.select("fetch_id", "pos", F.inline(fields)).where(F.col("m") != "")
-    from orgledger.functions.json_text import decode_field_value
-
     return rows.select("fetch_id", "pos", "field", decode_field_value(F.col("m")).alias("value"))
 
 
