@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from orgledger.operators.pages import STORE_COLUMNS
+from orgledger.sources.folders import WriteOnceFolders
 
 # The columns a standardised profile table carries, in the order they are added.
 STANDARD_COLUMNS = (
@@ -87,88 +88,66 @@ class TableStore:
 
     ``<root>/<table>/v<N>`` holds version N; ``_key`` records the table's unique key and
     ``_base`` may name an existing Parquet path adopted as version 0 without copying it.  Only
-    folders with Spark's ``_SUCCESS`` marker count, so a failed write is never read.  One writer
-    per table is assumed.
+    folders with Spark's ``_SUCCESS`` marker count, so a failed write is never read, and no
+    version is ever rewritten (see ``WriteOnceFolders``).  One writer per table is assumed.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _p(self, *parts: str):
-        return self._Path("/".join([self.root, *parts]))
-
-    def _write_text(self, rel: str, text: str) -> None:
-        out = self._fs.create(self._p(rel), True)
-        out.write(bytearray(text.encode("utf-8")))
-        out.close()
-
-    def _read_text(self, rel: str) -> str | None:
-        p = self._p(rel)
-        if not self._fs.exists(p):
-            return None
-        stream = self._fs.open(p)
-        jvm = self.spark.sparkContext._jvm
-        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        stream.close()
-        return text
+        self._folders = WriteOnceFolders(spark, self.root)
+
+    def _table(self, table: str) -> WriteOnceFolders:
+        return WriteOnceFolders(self.spark, f"{self.root}/{table}")
+
+    def _versions(self, table: str) -> dict[int, str]:
+        out = {int(n[1:]): p for n, p in self._table(table).complete(r"v\d+").items()}
+        base = self._folders.read_text(f"{table}/_base")
+        if base is not None:
+            out[0] = base.strip()
+        return out
 
     def versions(self, table: str) -> list[int]:
-        d = self._p(table)
-        out = []
-        if self._fs.exists(d):
-            for st in self._fs.listStatus(d):
-                m = re.fullmatch(r"v(\d+)", st.getPath().getName())
-                if m and st.isDirectory() and self._fs.exists(self._Path(st.getPath(), "_SUCCESS")):
-                    out.append(int(m.group(1)))
-        if self._read_text(f"{table}/_base") is not None:
-            out.append(0)
-        return sorted(out)
+        return sorted(self._versions(table))
 
     def exists(self, table: str) -> bool:
-        return bool(self.versions(table))
+        return bool(self._versions(table))
 
     def path(self, table: str, version: int | None = None) -> str:
-        vs = self.versions(table)
+        vs = self._versions(table)
         if not vs:
             raise KeyError(f"no table {table!r} in {self.root}")
-        v = vs[-1] if version is None else version
-        if v == 0:
-            return self._read_text(f"{table}/_base").strip()
-        return f"{self.root}/{table}/v{v}"
+        return vs[max(vs) if version is None else version]
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
         return self.spark.read.parquet(self.path(table, version))
 
     def key(self, table: str) -> str | None:
-        meta = self._read_text(f"{table}/_key")
+        meta = self._folders.read_text(f"{table}/_key")
         return json.loads(meta)["key"] if meta else None
 
     def set_key(self, table: str, key: str | None) -> None:
-        self._write_text(f"{table}/_key", json.dumps({"key": key}))
+        self._folders.write_text(f"{table}/_key", json.dumps({"key": key}))
 
     def adopt(self, table: str, path: str, key: str | None = None) -> None:
         """Use an existing Parquet table as version 0, without copying it."""
-        self._write_text(f"{table}/_base", path)
+        self._folders.write_text(f"{table}/_base", path)
         if key is not None:
             self.set_key(table, key)
 
     def write(self, table: str, df: DataFrame, version: int | None = None) -> int:
-        """Write ``df`` as the next version (or as ``version``, for idempotent restarts)."""
+        """Write ``df`` as the next version, or as ``version`` unless that one is complete."""
         vs = self.versions(table)
         v = (vs[-1] + 1 if vs else 1) if version is None else version
-        if version is not None and v in vs:
-            return v
-        df.write.mode("overwrite").parquet(f"{self.root}/{table}/v{v}")
+        self._table(table).write(df, f"v{v}")
         return v
 
     def tables(self) -> list[str]:
-        if not self._fs.exists(self._p()):
+        if not self._folders.exists(""):
             return []
-        return sorted(st.getPath().getName() for st in self._fs.listStatus(self._p()) if st.isDirectory() and self.exists(st.getPath().getName()))
+        fs_root = self._folders
+        names = [st.getPath().getName() for st in fs_root._fs.listStatus(fs_root.path("")) if st.isDirectory()]
+        return sorted(n for n in names if self.exists(n))
 
 
 def create_table(store: TableStore, table: str, specs=PROFILE_SPECS) -> DataFrame:

@@ -99,7 +99,7 @@ def required_field_gate(spark, data_dir):
     """Passing records; the rejects (fetch_id, ein) are written beside them."""
     records = PG.profile_extract(_t(spark, data_dir, "fetched_pages"))
     passing, rejects = PG.required_field_gate(records)
-    rejects.write.mode("overwrite").parquet(scratch_path(spark, "gate_rejects"))
+    rejects.write.mode("errorifexists").parquet(scratch_path(spark, "gate_rejects"))
     return passing
 
 
@@ -126,7 +126,7 @@ def key_list_validation(spark, data_dir):
     """Line statuses; lines that are not valid are also written to a quarantine table."""
     work_dir(spark)
     out = KL.key_list_validation(_t(spark, data_dir, "key_lists")).checkpoint()
-    out.where(F.col("status") != "valid").write.mode("overwrite").parquet(scratch_path(spark, "key_quarantine"))
+    out.where(F.col("status") != "valid").write.mode("errorifexists").parquet(scratch_path(spark, "key_quarantine"))
     return out
 
 
@@ -155,7 +155,7 @@ def _run_ingest(spark, data_dir):
     before = store.read(PROFILES)
     res = IG.incremental_ingest(_t(spark, data_dir, "key_lists"), before, _t(spark, data_dir, "fetched_pages"))
     v = store.write(PROFILES, res.store)
-    res.outcomes.write.mode("overwrite").parquet(f"{store.root}/_outcomes/v{v}")
+    res.outcomes.write.mode("errorifexists").parquet(f"{store.root}/_outcomes/v{v}")
     return store, before, res, v
 
 
@@ -255,7 +255,7 @@ def apply_abort(store: ST.TableStore, writes: DataFrame, table: str = PROFILES)
     res = ST.insert_abort(store.read(table), writes)
     v = store.write(table, res.store)
     report_path = f"{store.root}/_conflicts/v{v}"
-    res.conflicts.write.mode("overwrite").parquet(report_path)
+    res.conflicts.write.mode("errorifexists").parquet(report_path)
     report = store.spark.read.parquet(report_path)
     # Only the first ids reach the driver, for the error message; the report holds them all.
     rejected = [r[0] for r in report.select("batch_id").distinct().orderBy("batch_id").limit(1000).collect()]
@@ -342,8 +342,9 @@ def csv_typed_scan(spark, data_dir):
 
 
 def _write_and_read_back(spark, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a headed CSV in this run's own output folder and read it back as text."""
     path = f"{scratch_path(spark, 'csv')}/{name}"
-    write_csv(df, path)
+    write_csv(df, path, overwrite=True)
     return read_csv_text(spark, path, df.columns)
 
 
@@ -400,8 +401,8 @@ def registry_key_quarantine(spark, data_dir):
     reg = _t(spark, data_dir, "registry")
     root = scratch_path(spark, "registry_keys")
     bad = RG.key_quarantine(reg)
-    bad.write.mode("overwrite").parquet(f"{root}/quarantine")
-    reg.where(RG.is_clean_ein(F.col("EIN"))).write.mode("overwrite").parquet(f"{root}/clean")
+    bad.write.mode("errorifexists").parquet(f"{root}/quarantine")
+    reg.where(RG.is_clean_ein(F.col("EIN"))).write.mode("errorifexists").parquet(f"{root}/clean")
     return spark.read.parquet(f"{root}/quarantine")
 
 

@@ -32,8 +32,8 @@ _READ = {
 }
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write a headed CSV (no index column), overwriting ``path``.
+def write_csv(df: DataFrame, path: str, single_file: bool = False, overwrite: bool = False) -> None:
+    """Write a headed CSV (no index column) to ``path``; ``overwrite`` replaces an existing output.
 
     ``path`` becomes a folder of part files, which keeps the write parallel; ``single_file``
     funnels the rows through one task and is meant for small outputs only.  A one-column table
@@ -44,7 +44,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     if len(df.columns) == 1:
         opts["nullValue"] = '""'
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**opts).csv(path)
+    out.write.mode("overwrite" if overwrite else "errorifexists").options(**opts).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -55,7 +55,7 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
 
 def write_json_lines(df: DataFrame, path: str) -> None:
     """One JSON object per row (JSON Lines), nulls kept, non-ASCII text unescaped."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
 
 
 def _pretty_row(df: DataFrame, indent: int) -> Column:
@@ -103,4 +103,4 @@ def write_json_document(spark: SparkSession, tables: dict[str, DataFrame], path:
     doc = parts[0]
     for p in parts[1:]:
         doc = doc.unionByName(p)
-    doc.coalesce(1).sortWithinPartitions("t", "s", "r").select("line").write.mode("overwrite").text(path)
+    doc.coalesce(1).sortWithinPartitions("t", "s", "r").select("line").write.mode("errorifexists").text(path)

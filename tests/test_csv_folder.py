@@ -59,7 +59,7 @@ def test_sink_round_trip(spark, tmp_path):
     df = spark.createDataFrame(data, "EIN string, NAME string, NOTE string")
     path = str(tmp_path / "out.csv")
     write_csv(df, path)
-    write_csv(df, path)  # overwrites
+    write_csv(df, path, overwrite=True)
     back = read_csv_text(spark, path, df.columns)
     got = sorted(tuple(r) for r in back.collect())
     exp = sorted((a, b if b != "" else None, c) for a, b, c in data)

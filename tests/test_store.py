@@ -166,3 +166,16 @@ def test_json_document_and_lines(spark, data_root, tmp_path):
     write_json_lines(profiles, str(tmp_path / "lines"))
     lines = [json.loads(x) for f in glob.glob(str(tmp_path / "lines" / "part-*")) for x in open(f, encoding="utf-8")]
     assert sorted(map(key, lines)) == sorted(map(key, rows))
+
+
+def test_incomplete_folder_is_kept_and_written_beside(spark, tmp_path):
+    from orgledger.sources.folders import WriteOnceFolders
+
+    root = tmp_path / "t"
+    (root / "v1").mkdir(parents=True)
+    (root / "v1" / "part-leftover").write_text("partial")  # an interrupted earlier attempt
+    folders = WriteOnceFolders(spark, str(root))
+    p = folders.write(spark.createDataFrame([(1,)], "x int"), "v1")
+    assert ".attempt-" in p and (root / "v1" / "part-leftover").exists()
+    assert folders.complete(r"v\d+") == {"v1": p}
+    assert folders.write(spark.createDataFrame([(2,)], "x int"), "v1") == p
