@@ -6,8 +6,9 @@ quotes) and its fields are joined with ', ', as the ingest entry point receives
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from orgledger.sources.registry_files import BOM
 
@@ -72,6 +73,47 @@ def key_list_validation(key_lists: DataFrame) -> DataFrame:
     return joined.select("list_id", "line_no", "key", status.alias("status"))
 
 
+def read_key_list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Key-list CSV files as ``list_id, line_no, text`` lines, the form the jobs above take.
+
+    ``list_id`` is the position of the file in ``paths``; a missing file gives no rows; the line
+    reader drops a byte-order mark at the start of a file (the key filter would anyway).  Line
+    numbers are exact even when a large file is read as several splits: lines are numbered
+    within each split in reading order, and each split is offset by the line counts of the
+    splits before it in the same file (one small row per split).
+    """
+    from orgledger.session import work_dir
+
+    work_dir(spark)
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    present = []
+    for i, p in enumerate(paths):
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        if path.getFileSystem(conf).exists(path):
+            present.append((i, path.getFileSystem(conf).makeQualified(path).toString()))
+    if not present:
+        return spark.createDataFrame([], "list_id bigint, line_no bigint, text string")
+    files = spark.createDataFrame(present, "list_id bigint, path string")
+    raw = (
+        spark.read.text([p for _, p in present])
+        .select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("start"),
+            F.monotonically_increasing_id().alias("id"),
+            F.regexp_replace("value", "\r$", "").alias("text"),
+        )
+        .checkpoint(eager=True)
+    )
+    splits = raw.groupBy("path", "start").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first_id"))
+    before = F.sum("n").over(Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = splits.select("path", "start", "first_id", F.coalesce(before, F.lit(0)).alias("offset"))
+    numbered = raw.join(F.broadcast(offsets), ["path", "start"]).select(
+        "path", (F.col("offset") + F.col("id") - F.col("first_id") + 1).alias("line_no"), "text"
+    )
+    return numbered.join(F.broadcast(files), "path").select("list_id", "line_no", "text")
+
+
 # --- Expected-result SQL (DuckDB dialect, tables registered as views under their names) -------------
 
 _SCAN = """scanned AS (

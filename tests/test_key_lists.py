@@ -54,3 +54,20 @@ def test_pending_and_urls(spark):
     assert "012345678" not in got and got["000000001"] == (1, 7)
     urls = {r["ein"]: r["url"] for r in IG.page_url(pending, "https://base.example").collect()}
     assert urls["000000001"] == "https://base.example/ein/000000001"
+
+
+def test_read_key_list_files(spark, tmp_path):
+    a = tmp_path / "a.csv"
+    a.write_text("﻿EIN\r\n012345678\r\n\r\nEIN\r\n000000001,MI\r\n", encoding="utf-8")
+    b = tmp_path / "b.csv"
+    b.write_text("EIN\n" + "".join(f"{i:09d}\n" for i in range(5000)), encoding="utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = KL.read_key_list_files(spark, [str(a), str(tmp_path / "missing.csv"), str(b)])
+        got = {(r["list_id"], r["line_no"]): r["text"] for r in lines.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got[(0, 1)].lstrip("﻿") == "EIN" and got[(0, 2)] == "012345678" and got[(0, 3)] == "" and got[(0, 5)] == "000000001,MI"
+    assert len([k for k in got if k[0] == 0]) == 5
+    assert all(got[(2, i + 2)] == f"{i:09d}" for i in range(5000)) and got[(2, 1)] == "EIN"
+    assert not any(k[0] == 1 for k in got)
