@@ -59,9 +59,20 @@ def latest_requests(archive: DataFrame) -> DataFrame:
     return latest.select("ein", F.col("l.fetch_id").alias("fetch_id"), F.col("l.status").alias("status"), F.col("l.ok").alias("ok"))
 
 
+def latest_for_keys(keys: DataFrame, archive: DataFrame) -> DataFrame:
+    """``ein, fetch_id, status, ok`` of each key's latest request (nulls when it has none).
+
+    The archive is first narrowed to the keys' requests (a semi join, broadcast when the key set
+    is measured small), so only those requests are shuffled for the per-key aggregation.
+    """
+    ks = keys.select("ein")
+    requests = archive.select("ein", "requested_at", "fetch_id", "status", "content").join(ks, "ein", "left_semi")
+    return ks.join(latest_requests(requests), "ein", "left")
+
+
 def page_replay(keys: DataFrame, archive: DataFrame) -> DataFrame:
     """One row per key: its latest archived request (``fetch_id, status, content``) and ``fetched``."""
-    latest = keys.select("ein").join(latest_requests(archive), "ein", "left")
+    latest = latest_for_keys(keys, archive)
     bodies = archive.select("fetch_id", "content").join(latest.select("fetch_id"), "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
     return latest.join(bodies, "fetch_id", "left").select(
         "ein", "fetch_id", "status", "content", F.coalesce(F.col("ok"), F.lit(False)).alias("fetched")
@@ -83,7 +94,7 @@ def replayed_records(keys: DataFrame, archive: DataFrame, materialize: bool = Tr
     broadcast when the measured id set is small) and extraction runs in the scan's tasks.
     The per-key choice is materialised once, since both the extraction and the result use it.
     """
-    latest = _materialize(keys.select("ein").join(latest_requests(archive), "ein", "left"), materialize)
+    latest = _materialize(latest_for_keys(keys, archive), materialize)
     chosen = latest.where(F.col("ok")).select("fetch_id")
     pages = archive.join(chosen, "fetch_id", "left_semi")
     records = PG.extract_records(pages).dropDuplicates(["fetch_id"]).drop("ein")
