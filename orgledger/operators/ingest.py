@@ -49,12 +49,17 @@ def page_url(keys: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     return keys.select("ein", url.alias("url"))
 
 
+def slim_requests(archive: DataFrame) -> DataFrame:
+    """Requests without bodies: ``ein, requested_at, fetch_id, status, ok``."""
+    return archive.select("ein", "requested_at", "fetch_id", "status", PG.fetch_succeeded().alias("ok"))
+
+
 def latest_requests(archive: DataFrame) -> DataFrame:
     """Per ein: the latest request (greatest requested_at, then fetch_id) and whether it succeeded.
 
     Content is reduced to a success flag before the aggregation, so no page body is shuffled.
     """
-    slim = archive.select("ein", "requested_at", "fetch_id", "status", PG.fetch_succeeded().alias("ok"))
+    slim = archive if "content" not in archive.columns else slim_requests(archive)
     latest = slim.groupBy("ein").agg(F.max(F.struct("requested_at", "fetch_id", "status", "ok")).alias("l"))
     return latest.select("ein", F.col("l.fetch_id").alias("fetch_id"), F.col("l.status").alias("status"), F.col("l.ok").alias("ok"))
 
@@ -66,7 +71,7 @@ def latest_for_keys(keys: DataFrame, archive: DataFrame) -> DataFrame:
     is measured small), so only those requests are shuffled for the per-key aggregation.
     """
     ks = keys.select("ein")
-    requests = archive.select("ein", "requested_at", "fetch_id", "status", "content").join(ks, "ein", "left_semi")
+    requests = slim_requests(archive).join(ks, "ein", "left_semi")
     return ks.join(latest_requests(requests), "ein", "left")
 
 
