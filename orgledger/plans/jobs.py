@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgledger.operators import ingest as IG
-from orgledger.operators.compat import compat_records
 from orgledger.operators import pages as PG
 from orgledger.operators import registry as RG
 from orgledger.operators import reports as RP
 from orgledger.operators import store as ST
+from orgledger.operators.compat import compat_records
 from orgledger.session import scratch_path, work_dir
 from orgledger.sources import key_lists as KL
 from orgledger.sources import registry_files as RF
@@ -39,9 +39,13 @@ def _store(spark: SparkSession, data_dir: str) -> ST.TableStore:
 
 
 def _report_skipped(skipped: DataFrame, job: str) -> DataFrame:
-    for r in skipped.collect():
+    """Write the skipped-file report beside the job's output and log the first entries."""
+    path = scratch_path(skipped.sparkSession, f"{job}_skipped")
+    skipped.write.mode("errorifexists").parquet(path)
+    report = skipped.sparkSession.read.parquet(path)
+    for r in report.limit(100).collect():
         log.warning("%s: skipped %s (%s)", job, r["file_name"], r["reason"])
-    return skipped
+    return report
 
 
 # --- Pages -------------------------------------------------------------------------------------
