@@ -201,6 +201,15 @@ def read_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
     return first.select("path", F.regexp_replace(F.col("f.value"), "\r$", "").alias("header"))
 
 
+def folder_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name, columns``: the header names of each readable top-level ``.csv`` file."""
+    headers = read_headers(spark, list_csv_files(spark, folder))
+    clean = F.regexp_replace("header", "^" + BOM, "")
+    return headers.where(clean != "").select(
+        F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"), F.split(clean, ",", -1).alias("columns")
+    )
+
+
 def read_csv_folder(spark: SparkSession, folder: str, multi_line: bool = True) -> tuple[DataFrame, DataFrame]:
     """Read every top-level ``.csv`` file under its own header into one all-text table.
 
