@@ -1,4 +1,7 @@
-"""Key-list parsing, filtering and validation on hand-made lines."""
+"""Key-list parsing, filtering and validation on hand-made lines.
+
+The lines and keys below are made up for the tests.
+"""
 
 from orgledger.operators import ingest as IG
 from orgledger.sources import key_lists as KL

@@ -1,4 +1,7 @@
-"""Store writes checked against a plain-Python model and hand-made edge cases."""
+"""Store writes checked against a plain-Python model and hand-made edge cases.
+
+The hand-made rows below are made up for the tests.
+"""
 
 import os
 from collections import Counter, defaultdict
