@@ -110,3 +110,19 @@ def test_registry_to_store(spark, data_root):
     exp, _, _ = ingest_model([], profiles, archive, keys=keys)
     got = [tuple(r[c] for c in STORE_COLUMNS) for r in jobs.registry_to_store(spark, d).collect()]
     assert norm_rows(got) == norm_rows(exp)
+
+
+def test_json_export_rows_parse_to_rows(spark, data_root):
+    import json
+    import math
+
+    d = os.path.join(data_root, "odd")
+    rows = [r.asDict() for r in read_table(spark, d, "profiles").collect()]
+    got = [(r["table_name"], json.loads(r["row_json"])) for r in jobs.json_export(spark, d).collect()]
+    assert all(t == "profiles" for t, _ in got)
+
+    def key(o):
+        return json.dumps({k: (None if isinstance(v, float) and math.isnan(v) else v) for k, v in o.items()}, sort_keys=True)
+
+    assert sorted(key(o) for _, o in got) == sorted(key(r) for r in rows)
+    assert all(set(o) == set(STORE_COLUMNS) for _, o in got)
