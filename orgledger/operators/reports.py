@@ -111,17 +111,19 @@ def top_k_values(df: DataFrame, group: str, value: str, k: int) -> DataFrame:
     """Per group, the distinct values ranked within the top ``k``: ``group, value, rank``.
 
     ``rank`` is 1 plus the number of rows with a strictly greater value, so ties share a rank.
-    Found with k rounds of grouped max/count over the rows below the previous round's value;
-    each round is combined map-side, so no group is gathered into one task, and the result
-    holds at most k rows per group.
+    Rows are first reduced to (group, value, count), combined map-side; then k rounds each take
+    the largest value below the previous one per group, so no group is gathered into one task
+    and the result holds at most k rows per group.
     """
-    above = df.groupBy(group).agg(F.lit(0).cast("bigint").alias("taken"), F.lit(None).cast(df.schema[value].dataType).alias("below"))
+    work_dir(df.sparkSession)
+    # Each round reads the counts and the previous round; checkpoints keep every round's plan short.
+    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
+    above = counts.select(group).distinct().select(group, F.lit(0).cast("bigint").alias("taken"), F.lit(None).cast(df.schema[value].dataType).alias("below"))
     rounds = []
     for _ in range(k):
-        cand = df.join(above.where(F.col("taken") < k), group).where(F.col("below").isNull() | (F.col(value) < F.col("below")))
-        top = cand.groupBy(group).agg(F.max(value).alias("mx"))
-        cnt = cand.join(top, group).where(F.col(value) == F.col("mx")).groupBy(group, "mx").agg(F.count(F.lit(1)).alias("c"))
-        found = above.join(cnt, group)
+        cand = counts.join(above.where(F.col("taken") < k), group).where(F.col("below").isNull() | (F.col(value) < F.col("below")))
+        top = cand.groupBy(group).agg(F.max(F.struct(value, "_n", "taken")).alias("t"))
+        found = top.select(group, F.col(f"t.{value}").alias("mx"), F.col("t._n").alias("c"), F.col("t.taken").alias("taken")).checkpoint(eager=True)
         rounds.append(found.select(group, F.col("mx").alias(value), (F.col("taken") + 1).alias("rank")))
         above = found.select(group, (F.col("taken") + F.col("c")).alias("taken"), F.col("mx").alias("below"))
     out = rounds[0]
@@ -134,7 +136,7 @@ def top_rated_per_state(registry: DataFrame, store: DataFrame, k: int = 3) -> Da
     """The k best-rated stored organisations per registry state, ties at the cut kept."""
     work_dir(registry.sparkSession)
     pairs = state_pairs(registry, store).select(F.coalesce("state", F.lit("\u0000")).alias("g"), "state", "ein", "name", "rating")
-    # The pairs feed every round of the top-k search; compute them once.
+    # The pairs feed the top-k search and the final join; compute them once.
     pairs = pairs.checkpoint(eager=True)
     ranks = top_k_values(pairs.select("g", "rating"), "g", "rating", k)
     return pairs.join(ranks, ["g", "rating"]).select("state", "ein", "name", "rating", F.col("rank").cast("int").alias("rank"))
