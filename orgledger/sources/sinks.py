@@ -71,12 +71,13 @@ def _pretty_row(df: DataFrame, indent: int) -> Column:
     return F.concat(F.lit(pad + "{\n"), F.concat_ws(",\n", *members), F.lit("\n" + pad + "}"))
 
 
-def write_json_document(spark: SparkSession, tables: dict[str, DataFrame], path: str) -> None:
+def write_json_document(spark: SparkSession, tables: dict[str, DataFrame], path: str, single_file: bool = False) -> None:
     """Write ``{"table": [row, ...], ...}`` as one JSON document indented by 2 spaces.
 
-    Nulls are written as null and non-ASCII text is kept.  A single document has a single
-    writer, so the rows pass through one task: use it for exports of bounded size, and JSON
-    Lines (``write_json_lines``) for anything large.
+    Nulls are written as null and non-ASCII text is kept.  The lines are range-partitioned on
+    their position, so the part files are written in parallel and the document is their
+    concatenation in file-name order; ``single_file`` funnels everything through one task and
+    is meant for small exports.
     """
     parts = [spark.createDataFrame([(0, 0, 0, "{")], "t int, s int, r bigint, line string")]
     names = list(tables)
@@ -103,4 +104,5 @@ def write_json_document(spark: SparkSession, tables: dict[str, DataFrame], path:
     doc = parts[0]
     for p in parts[1:]:
         doc = doc.unionByName(p)
-    doc.coalesce(1).sortWithinPartitions("t", "s", "r").select("line").write.mode("errorifexists").text(path)
+    ordered = doc.coalesce(1) if single_file else doc.repartitionByRange(spark.sparkContext.defaultParallelism, "t", "s", "r")
+    ordered.sortWithinPartitions("t", "s", "r").select("line").write.mode("errorifexists").text(path)
