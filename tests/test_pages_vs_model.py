@@ -1,6 +1,5 @@
 """Page extraction on the archived pages, checked against the plain-Python model."""
 
-import math
 import os
 
 import pytest
