@@ -33,12 +33,17 @@ RECORD_FIELDS = tuple(c for c in STORE_COLUMNS if c != "ein")
 
 
 def fetch_succeeded(status=None, content=None):
-    """A request succeeded when it got status 200 and a non-empty body."""
+    """A request succeeded when it got status 200 and a non-empty body (never null)."""
     status = F.col("status") if status is None else status
     content = F.col("content") if content is None else content
     return F.coalesce((status == 200) & (F.octet_length(content) > 0), F.lit(False))
 
 
+def succeeded_filter():
+    """The same test as a filter: plain conjuncts, so ``status = 200`` reaches the Parquet scan."""
+    return (F.col("status") == 200) & F.col("content").isNotNull() & (F.octet_length("content") > 0)
+
+
 _UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
 
 
@@ -76,7 +81,7 @@ def spread(df: DataFrame) -> DataFrame:
 def successful_pages(fetched: DataFrame, *keep: str) -> DataFrame:
     """Successful requests as text: ``fetch_id``, the ``keep`` columns, and ``html``."""
     cols = ["fetch_id", *keep]
-    ok = spread(fetched.where(fetch_succeeded()).select(*cols, "content"))
+    ok = spread(fetched.where(succeeded_filter()).select(*cols, "content"))
     return ok.select(*cols, H.decode_utf8(F.col("content")).alias("html"))
 
 
