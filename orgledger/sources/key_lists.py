@@ -10,26 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from orgledger.functions.csv_text import csv_fields
 from orgledger.session import work_dir
 from orgledger.sources.registry_files import BOM
 
 HEADER_TOKEN = "EIN"
-# One CSV field after the start of the line or a comma: quoted (with "" escapes) or bare.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
-
-
-def csv_fields(line: Column) -> Column:
-    """Fields of one CSV line; quoted fields lose their quotes and undouble inner quotes."""
-    raw = F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
-    return F.transform(
-        raw,
-        lambda f: F.when(
-            f.rlike(r'(?s)^".*"$') & (F.length(f) >= 2),
-            F.regexp_replace(F.substring(f, 2, 1 << 30).substr(F.lit(1), F.length(f) - 2), '""', '"'),
-        ).otherwise(f),
-    )
-
-
 def key_list_scan(key_lists: DataFrame) -> DataFrame:
     """``list_id, line_no, key``: each line's CSV fields joined with ', ', kept as they are."""
     return key_lists.select("list_id", "line_no", F.array_join(csv_fields(F.col("text")), ", ").alias("key"))

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from orgledger.functions.csv_text import csv_fields
+
 # Text that the CSV jobs read as a missing value (the pandas reader's default set, as the
 # registry jobs rely on it).
 NULL_TOKENS = (
@@ -68,6 +70,8 @@ REGISTRY_COLUMNS = (
 )
 
 BOM = "﻿"
+# Column that receives the raw text of a row whose field count differs from its header.
+CORRUPT = "_corrupt_record"
 
 
 def null_if_token(c: Column) -> Column:
@@ -227,18 +231,29 @@ def read_csv_folder(spark: SparkSession, folder: str, multi_line: bool = True) -
         (r["path"].rsplit("/", 1)[-1], "unreadable: empty header")
         for r in headers.where(F.regexp_replace("header", "^" + BOM, "") == "").collect()
     ]
-    frames = []
+    frames, bad = [], []
     for g in groups:
         names = g["header"].lstrip(BOM).split(",")
-        schema = StructType([StructField(n, StringType()) for n in names])
+        schema = StructType([StructField(n, StringType()) for n in [*names, CORRUPT]])
         df = (
             spark.read.schema(schema)
             .options(header=True, escape='"', multiLine=multi_line, enforceSchema=True, mode="PERMISSIVE")
+            .option("columnNameOfCorruptRecord", CORRUPT)
             .csv(g["paths"])
             .withColumn("file_name", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1))
         )
-        frames.append(df)
+        # A row with more fields than its header makes the whole file unreadable; a short row
+        # is kept with nulls for the missing fields.
+        too_long = F.coalesce(F.size(csv_fields(F.col(CORRUPT))) > len(names), F.lit(False))
+        # The reader refuses scans that need only the corrupt-record column, so the test also
+        # reads the first data column (a nullable expression the optimizer keeps).
+        parsed = F.coalesce(F.col(f"`{names[0]}`"), F.col(CORRUPT)).isNotNull()
+        bad.append(df.where(too_long & parsed).select("file_name").distinct())
+        frames.append(df.drop(CORRUPT))
     skipped = spark.createDataFrame(skipped_rows, "file_name string, reason string")
     if not frames:
         return spark.createDataFrame([], "file_name string"), skipped
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames), skipped
+    bad_files = reduce(lambda a, b: a.unionByName(b), bad)
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames).join(bad_files, "file_name", "left_anti")
+    reason = F.lit("unreadable: a row has more fields than the header")
+    return rows, skipped.unionByName(bad_files.select("file_name", reason.alias("reason")))

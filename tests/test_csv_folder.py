@@ -77,3 +77,13 @@ def test_one_column_null_row_survives(spark, tmp_path):
     back = read_csv_text(spark, path, ["EIN"]).collect()
     assert len(back) == 3
     assert sorted((r[0] or "") for r in back) == ["", "007", "1"]
+
+
+def test_file_with_an_overlong_row_is_skipped(spark, tmp_path):
+    d = str(tmp_path / "extract")
+    _write(d, "good.csv", "EIN,STATE\n000000001,MI\n000000002\n")
+    _write(d, "bad.csv", 'EIN,STATE\n000000003,GA\n000000004,MI,EXTRA\n"000000005",GA\n')
+    rows, skipped = read_csv_folder(spark, d)
+    got = sorted((r["file_name"], r["EIN"], r["STATE"]) for r in rows.collect())
+    assert got == [("good.csv", "000000001", "MI"), ("good.csv", "000000002", None)]
+    assert {r["file_name"]: r["reason"] for r in skipped.collect()} == {"bad.csv": "unreadable: a row has more fields than the header"}
