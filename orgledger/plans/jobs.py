@@ -134,6 +134,10 @@ def key_list_validation(spark, data_dir):
     return out
 
 
+def key_list_summary(spark, data_dir):
+    return KL.key_list_summary(_t(spark, data_dir, "key_lists"), _t(spark, data_dir, "profiles"))
+
+
 def pending_keys(spark, data_dir):
     return IG.pending_keys(_t(spark, data_dir, "key_lists"), _t(spark, data_dir, "profiles"))
 

@@ -59,6 +59,23 @@ def key_list_validation(key_lists: DataFrame) -> DataFrame:
     return joined.select("list_id", "line_no", "key", status.alias("status"))
 
 
+def key_list_summary(key_lists: DataFrame, store: DataFrame) -> DataFrame:
+    """Per key list: lines by status, and how many of its valid keys are not stored yet.
+
+    One pass of ``key_list_validation`` and one grouped aggregation per list; the stored keys
+    join on the valid lines only.
+    """
+    lines = key_list_validation(key_lists)
+    stored = store.where(F.col("ein").isNotNull() & (F.col("ein") != "")).select(F.col("ein").alias("key")).distinct()
+    marked = lines.join(stored.withColumn("_stored", F.lit(True)), "key", "left")
+    statuses = ("header", "blank", "malformed", "repeated", "valid")
+    return marked.groupBy("list_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        *[F.count_if(F.col("status") == s).alias(s) for s in statuses],
+        F.count_if((F.col("status") == "valid") & F.col("_stored").isNull()).alias("pending"),
+    )
+
+
 def read_key_list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Key-list CSV files as ``list_id, line_no, text`` lines, the form the jobs above take.
 
@@ -138,3 +155,18 @@ f AS (SELECT DISTINCT key FROM k WHERE key <> 'EIN' AND NOT regexp_full_match(ke
 SELECT key AS ein, 'https://profiles.example.org/ein/' || key AS url
 FROM f WHERE key NOT IN (SELECT ein FROM profiles WHERE ein IS NOT NULL AND ein <> '')
 """
+
+KEY_LIST_SUMMARY_SQL = f"""
+WITH {_SCAN}, k AS (SELECT list_id, line_no, regexp_replace(key, '^' || chr(65279), '') AS key FROM scanned),
+b AS (SELECT *, CASE WHEN key = 'EIN' THEN 'header' WHEN regexp_full_match(key, '\\s*') THEN 'blank'
+                     WHEN NOT regexp_full_match(key, '[0-9]{{9}}') THEN 'malformed' END AS base FROM k),
+v AS (SELECT list_id, key,
+             coalesce(base, CASE WHEN row_number() OVER (PARTITION BY key, base IS NULL ORDER BY list_id, line_no) = 1
+                                 THEN 'valid' ELSE 'repeated' END) AS status FROM b)
+SELECT list_id, count(*) AS lines,
+       CAST(count_if(status = 'header') AS BIGINT) AS header, CAST(count_if(status = 'blank') AS BIGINT) AS blank,
+       CAST(count_if(status = 'malformed') AS BIGINT) AS malformed, CAST(count_if(status = 'repeated') AS BIGINT) AS repeated,
+       CAST(count_if(status = 'valid') AS BIGINT) AS valid,
+       CAST(count_if(status = 'valid' AND key NOT IN (SELECT ein FROM profiles WHERE ein IS NOT NULL AND ein <> '')) AS BIGINT) AS pending
+FROM v GROUP BY list_id
+"""
