@@ -38,7 +38,7 @@ def is_single_json_object(text: Column) -> Column:
     return (
         F.coalesce(F.size(arr) == 2, F.lit(False))
         & (F.get(arr, 1) == F.lit(_SENTINEL))
-        & F.ltrim(text).startswith("{")
+        & F.coalesce(F.get(arr, 0).startswith("{"), F.lit(False))
     )
 
 

@@ -54,6 +54,7 @@ PAGES = {
     10: page(ld({"name": "Ten"}), payload_script({"orgDetails": {"mission": "m" * 1_000_000, "causes": []}})),
     11: page(ld({"name": "Eleven", "url": ""}), payload_script('{"orgDetails":{"url":"ftp://no","name":"$undefined"},"causes":[],"x":{"url":"http://yes.example"}}'), heading="A &amp; B"),
     12: page(ld('{"name": "Twelve"} trailing'), payload_script(BASE)),
+    13: page(ld('\n\t {"name": "Thirteen"}\r\n'), payload_script(BASE)),
 }
 
 
@@ -87,6 +88,7 @@ def test_specific_edge_values(archive):
     assert len(got[10]["mission"]) == 1_000_000
     assert got[11]["website"] == "http://yes.example"
     assert got[12]["name"] is None
+    assert got[13]["name"] == "Thirteen"
 
 
 def test_heading_decodes_references(archive):
