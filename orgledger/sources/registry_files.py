@@ -220,7 +220,9 @@ def read_csv_folder(spark: SparkSession, folder: str, multi_line: bool = True) -
     Returns ``(rows, skipped)``: rows carry ``file_name`` plus one column per name found in any
     header (null where a file lacks it); ``skipped`` lists unreadable files with the reason.
     Files are grouped by header and each group is one CSV scan, so a thousand files with a
-    handful of layouts cost a handful of scans.
+    handful of layouts cost a handful of scans.  ``multi_line`` keeps quoted line breaks inside
+    values, at the price of reading each file in one task; folders of a few very large files
+    without such values read faster with ``multi_line=False``, which splits files.
     """
     paths = list_csv_files(spark, folder)
     headers = read_headers(spark, paths)
