@@ -61,6 +61,57 @@ def _unescape_and_strip(text: pd.Series) -> pd.Series:
     return text.map(lambda s: None if s is None else _html.unescape(s).strip())
 
 
+# Character references decoded in the JVM: the basic named ones and numeric references with a
+# semicolon.  Anything else (other names, references without ';', code points HTML maps
+# specially) goes to the Python decoder.
+_NAMED = (("amp", "&"), ("lt", "<"), ("gt", ">"), ("quot", '"'), ("apos", "'"), ("nbsp", "\u00a0"))
+_REF = r"&(amp|lt|gt|quot|apos|nbsp|#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6});"
+
+
+def _code_point(ref: Column) -> Column:
+    return F.when(ref.rlike("^#[xX]"), F.conv(F.substring(ref, 3, 10), 16, 10)).otherwise(F.substring(ref, 2, 10)).cast("bigint")
+
+
+def _ordinary(cp: Column) -> Column:
+    """Code points that decode to themselves (no replacement or removal by HTML rules)."""
+    return (
+        cp.isin(9, 10, 12)
+        | cp.between(0x20, 0x7E)
+        | (cp.between(0xA0, 0xD7FF) & ~cp.between(0xFDD0, 0xFDEF))
+        | cp.between(0xE000, 0xFFFD)
+        | (cp.between(0x10000, 0x10FFFF) & ((cp % 0x10000) < 0xFFFE))
+    )
+
+
+def _char(cp: Column) -> Column:
+    """The character of a code point, through its UTF-16 (big-endian) code units."""
+    off = cp - 0x10000
+    pair = F.concat(
+        F.lpad(F.hex(F.shiftright(off, 10) + 0xD800), 4, "0"), F.lpad(F.hex(off.bitwiseAND(0x3FF) + 0xDC00), 4, "0")
+    )
+    units = F.when(cp < 0x10000, F.lpad(F.hex(cp), 4, "0")).otherwise(pair)
+    return F.decode(F.unhex(units), "UTF-16BE")
+
+
+def _decode_refs(text: Column) -> tuple[Column, Column]:
+    """(decoded text, whether the JVM decoding covers every reference in ``text``)."""
+    refs = F.regexp_extract_all(text, F.lit(_REF), 1)
+    pieces = F.split(text, _REF, -1)
+
+    def one(r: Column) -> Column:
+        out = F.when(F.lit(False), F.lit(None).cast("string"))
+        for name, ch in _NAMED:
+            out = out.when(r == name, F.lit(ch))
+        return out.otherwise(_char(_code_point(r)))
+
+    decoded = F.transform(refs, one)
+    joined = F.array_join(F.zip_with(pieces, F.concat(decoded, F.array(F.lit(""))), lambda p, d: F.concat(p, d)), "")
+    covered = ~F.regexp_replace(text, _REF, "").contains("&") & F.forall(
+        refs, lambda r: F.when(r.startswith("#"), _ordinary(_code_point(r))).otherwise(F.lit(True))
+    )
+    return joined, covered
+
+
 def strip_ws(text: Column) -> Column:
     """Remove white space (Unicode-aware) at both ends."""
     return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
@@ -70,7 +121,8 @@ def heading_text(html: Column, tag: str = "h1", css_class: str = "charity_header
     """Visible text of the first ``<tag>`` whose class list holds ``css_class``; null if none.
 
     Tags are removed, character references decoded and white space trimmed at both ends.
-    Only text holding an ``&`` goes through the Python decoder; the rest stays in the JVM.
+    Common references are decoded in the JVM; only text holding another kind of reference goes
+    through the Python decoder.
     """
     visible = F.regexp_replace(html, COMMENT_OR_SCRIPT, " ")
     elements = F.regexp_extract_all(visible, F.lit(rf"(?is)<{tag}\b[^>]*>.*?</{tag}\s*>"), 0)
@@ -83,5 +135,8 @@ def heading_text(html: Column, tag: str = "h1", css_class: str = "charity_header
     first = F.get(F.filter(elements, has_class), 0)
     inner = F.regexp_extract(first, rf"(?is)^<{tag}\b[^>]*>(.*)</{tag}\s*>$", 1)
     text = F.regexp_replace(inner, r"(?s)<[^>]*>", "")
-    decoded = _unescape_and_strip(F.when(F.instr(text, "&") > 0, text))
-    return F.when(first.isNotNull(), F.coalesce(decoded, strip_ws(text)))
+    has_ref = F.instr(text, "&") > 0
+    jvm_text, covered = _decode_refs(text)
+    python_text = _unescape_and_strip(F.when(has_ref & ~covered, text))
+    heading = F.when(~has_ref, strip_ws(text)).when(covered, strip_ws(jvm_text)).otherwise(python_text)
+    return F.when(first.isNotNull(), heading)

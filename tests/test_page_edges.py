@@ -99,3 +99,21 @@ def test_heading_decodes_references(archive):
 def test_rejected_reasons(archive):
     got = {r["fetch_id"]: r["reason"] for r in PG.rejected_pages(archive).collect()}
     assert got == {2: "invalid_jsonld", 6: "missing_name", 12: "invalid_jsonld"}
+
+
+def test_heading_references_match_the_python_decoder(spark):
+    import html as stdlib_html
+
+    from pyspark.sql import functions as F
+
+    from orgledger.functions.html import heading_text
+
+    # Made-up headings covering JVM-decoded and fallback references.
+    samples = [
+        "A &amp; B", "&lt;b&gt; &quot;q&quot; &apos;s&apos;", "x&nbsp;", "&#65;&#x42;&#X43;", "&#128512; smile",
+        "&amp;lt; stays", "&copy; 2026", "&amp no semicolon", "&#128; euro", "&#0; nul", "&#xD800; lone", "plain",
+        "&#1114111; top", "&#65534; nonchar", "a & b", "&#9;tab&#10;",
+    ]
+    pages = [(f'<h1 class="charity_header__name">{t}</h1>',) for t in samples]
+    got = [r[0] for r in spark.createDataFrame(pages, "html string").select(heading_text(F.col("html"))).collect()]
+    assert got == [stdlib_html.unescape(t).strip() for t in samples]
