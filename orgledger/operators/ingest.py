@@ -92,6 +92,25 @@ def _materialize(df: DataFrame, materialize: bool) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Largest id set broadcast to the archive scan (8-byte ids; a few hundred MB once hashed).
+BROADCAST_IDS_CAP = 10_000_000
+
+
+def records_for(archive: DataFrame, ids: DataFrame, *keep: str, cap: int = BROADCAST_IDS_CAP) -> DataFrame:
+    """Records of the archived requests whose ``fetch_id`` is in ``ids``, one per request.
+
+    Page bodies are never shuffled.  The id set is counted first: up to ``cap`` ids it is
+    broadcast to the archive scan, so only the chosen pages are extracted; beyond that, every
+    archived page is extracted where it is read and only the small records are joined (an inner
+    join, which the optimizer does not push below the extraction).
+    """
+    ids = ids.select("fetch_id").distinct()
+    if ids.count() <= cap:
+        pages = archive.join(F.broadcast(ids), "fetch_id", "left_semi")
+        return PG.extract_records(pages, *keep).dropDuplicates(["fetch_id"])
+    return PG.extract_records(archive, *keep).dropDuplicates(["fetch_id"]).join(ids, "fetch_id")
+
+
 def replayed_records(keys: DataFrame, archive: DataFrame, materialize: bool = True) -> DataFrame:
     """``ein, fetched, <record fields>`` for each key: the record of its latest successful page.
 
@@ -101,8 +120,7 @@ def replayed_records(keys: DataFrame, archive: DataFrame, materialize: bool = Tr
     """
     latest = _materialize(latest_for_keys(keys, archive), materialize)
     chosen = latest.where(F.col("ok")).select("fetch_id")
-    pages = archive.join(chosen, "fetch_id", "left_semi")
-    records = PG.extract_records(pages).dropDuplicates(["fetch_id"]).drop("ein")
+    records = records_for(archive, chosen).drop("ein")
     return latest.join(records, "fetch_id", "left").select(
         "ein", F.coalesce(F.col("ok"), F.lit(False)).alias("fetched"), *RECORD_FIELDS
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orgledger.operators import pages as PG
 from orgledger.operators.pages import STORE_COLUMNS
 from orgledger.operators.registry import latest_per_ein, normalised_ein, state_group
-from orgledger.operators.ingest import stored_keys
+from orgledger.operators.ingest import records_for, stored_keys
 from orgledger.operators.sequence import with_previous
 from orgledger.session import work_dir
 from orgledger.sources.registry_files import REGISTRY_COLUMNS
@@ -211,9 +211,9 @@ def first_success_runs(archive: DataFrame, store: DataFrame) -> DataFrame:
     slim = archive.select("run_id", "ein", "requested_at", "fetch_id", PG.fetch_succeeded().alias("ok"))
     latest_in_run = slim.groupBy("run_id", "ein").agg(F.max(F.struct("requested_at", "fetch_id", "ok")).alias("l"))
     chosen = latest_in_run.where(F.col("l.ok")).select("run_id", "ein", F.col("l.fetch_id").alias("fetch_id"))
-    chosen = chosen.join(stored_keys(store), "ein", "left_anti")
-    pages = archive.join(chosen.select("fetch_id").distinct(), "fetch_id", "left_semi")
-    rec = PG.named(PG.extract_records(pages).dropDuplicates(["fetch_id"])).drop("ein")
+    work_dir(archive.sparkSession)
+    chosen = chosen.join(stored_keys(store), "ein", "left_anti").checkpoint(eager=True)
+    rec = PG.named(records_for(archive, chosen)).drop("ein")
     cand = chosen.join(rec, "fetch_id")
     fields = [c for c in STORE_COLUMNS if c != "ein"]
     first = cand.groupBy("ein").agg(F.min(F.struct("run_id", *fields)).alias("r"))

@@ -196,3 +196,14 @@ def test_rerun_adds_nothing(spark, data_root, tmp_path):
     retried = {r["ein"] for r in second.outcomes.where("outcome <> 'already_stored'").collect()}
     failed_first = {r["ein"] for r in IG.incremental_ingest(lists, read_table(spark, d, "profiles"), archive).outcomes.where("outcome IN ('fetch_failed', 'missing_name')").collect()}
     assert retried == failed_first
+
+
+def test_records_for_both_strategies_agree(spark, data_root):
+    from orgledger.operators import ingest as IG
+
+    d = os.path.join(data_root, "odd")
+    archive = read_table(spark, d, "fetched_pages")
+    ids = archive.where("status = 200").select("fetch_id")
+    small = IG.records_for(archive, ids)
+    large = IG.records_for(archive, ids, cap=0)
+    assert sorted(map(repr, small.collect())) == sorted(map(repr, large.select(*small.columns).collect()))
