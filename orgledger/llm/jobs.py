@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orgledger.llm import simhash
+from orgledger.llm import exact_copies, mixing, simhash
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +15,16 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its fingerprint over three-word shingles and its near-duplicate group."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"), words=3, bits=2)
+
+
+def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the copy that stays, and the digest of its text without white space."""
+    docs = _table(spark, data_dir, "documents")
+    digests = docs.select("doc_id", F.sha2(exact_copies.normalised(F.col("text")), 256).alias("text_sha256"))
+    return exact_copies.exact_copies(docs).join(digests, "doc_id")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of one and a half times the corpus takes from every document."""
+    docs = _table(spark, data_dir, "documents")
+    return mixing.mix_sources(docs, weights=[3, 1, 2], share=1.5, passes=2)
