@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgledger.llm import exact_copies, mixing, simhash
+from orgledger.llm import exact_copies, licences, mixing, simhash, url_filter
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,3 +28,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes from every document."""
     docs = _table(spark, data_dir, "documents")
     return mixing.mix_sources(docs, weights=[3, 1, 2], share=1.5, passes=2)
+
+
+#: Hosts and path beginnings whose verdict is settled.
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each page by its address."""
+    return url_filter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences named or quoted in every document."""
+    return licences.scan_licences(_table(spark, data_dir, "documents"))
