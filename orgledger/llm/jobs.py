@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgledger.llm import exact_copies, licences, mixing, simhash, url_filter
+from orgledger.llm import decontamination, exact_copies, licences, lines, mixing, simhash, toxicity, url_filter
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,3 +47,27 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences named or quoted in every document."""
     return licences.scan_licences(_table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the documents never serve as examples."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 5
+    labels = _table(spark, data_dir, "labels").where(fold != 0).select("doc_id", F.col("toxic").alias("label"))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return toxicity.with_toxicity(docs, labels).select(
+        "doc_id",
+        (fold == 0).alias("held_out"),
+        "toxicity.score",
+        F.when(F.col("toxicity.score") >= 0.5, 1).otherwise(0).alias("predicted"),
+        "toxicity.evidence",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and how much of it."""
+    return decontamination.contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the documents that repeats an earlier line but for one word at most."""
+    return lines.repeated_lines(_table(spark, data_dir, "documents"))

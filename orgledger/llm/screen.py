@@ -7,9 +7,11 @@ set may match one, so callers still compare in full.  More keys than bits only l
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: A power of two.
 BITS = 1 << 23
 
 
@@ -24,11 +26,25 @@ def build(keys: DataFrame, column: str, bits: int = BITS) -> DataFrame:
     return keys.select(slot.alias("_slot")).groupBy(F.expr("_slot div 64").alias("_word")).agg(F.bit_or(mask).alias("_mask"))
 
 
-def apply(rows: DataFrame, column: str, screen: DataFrame, bits: int = BITS) -> DataFrame:
-    """The rows whose ``column`` may be among the screen's keys."""
+def flag(rows: DataFrame, column: str, screen: DataFrame, bits: int = BITS) -> DataFrame:
+    """``rows`` plus ``_hit``: whether ``column`` may be among the screen's keys."""
     slotted = rows.withColumn("_slot", _slot(F.col(column), bits)).withColumn("_word", F.expr("_slot div 64"))
-    return (
-        slotted.join(F.broadcast(screen), "_word")
-        .where("shiftright(_mask, cast(_slot % 64 as int)) & 1 = 1")
-        .drop("_slot", "_word", "_mask")
-    )
+    hit = F.expr("shiftright(_mask, cast(_slot % 64 as int)) & 1 = 1")
+    joined = slotted.join(F.broadcast(screen), "_word", "left")
+    return joined.withColumn("_hit", F.coalesce(hit, F.lit(False))).select(*rows.columns, "_hit")
+
+
+def bit_table(keys: DataFrame, column: str, bits: int = BITS) -> np.ndarray:
+    """The same idea for tasks in Python, over a column of hashes: ``bits`` bits as bytes."""
+    slot = F.pmod(F.col(column), F.lit(bits))
+    spread = keys.select(slot.alias("slot")).selectExpr("slot div 8 as byte", "shiftleft(1, cast(slot % 8 as int)) as bit")
+    rows = spread.groupBy("byte").agg(F.bit_or("bit").alias("bits")).toArrow()
+    table = np.zeros(bits // 8, dtype=np.uint8)
+    table[rows.column("byte").to_numpy()] = rows.column("bits").to_numpy()
+    return table
+
+
+def marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash may be among the keys of a bit table."""
+    slot = hashes & np.uint64(len(table) * 8 - 1)
+    return (table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1

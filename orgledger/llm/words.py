@@ -8,8 +8,10 @@ every executor and in every run.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 #: Upper-case ASCII to lower case, for bytes.translate.
@@ -24,6 +26,11 @@ _SLICE = 1 << 20
 _powers: list[np.ndarray] = []
 
 
+def as_bytes(column: pa.Array) -> list[bytes | None]:
+    """The texts of a column in UTF-8."""
+    return column.cast(pa.binary()).to_pylist()
+
+
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the hash's multiplier and of its inverse, modulo 2**64."""
     if not _powers or len(_powers[0]) < n:
@@ -67,11 +74,34 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(out)
 
 
-def blocks(texts: list[bytes | None], table: np.ndarray, size: int = 1 << 20) -> Iterator[tuple]:
-    """Yield ``(first, data, starts, ends, rows)`` for runs of texts of about ``size`` bytes.
+@dataclass
+class Block:
+    """The words of texts ``first`` to ``last`` (exclusive).
+
+    ``offsets`` gives each text's start in ``data``, ``rows`` each word's text.
+    """
+
+    first: int
+    last: int
+    data: np.ndarray
+    offsets: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    rows: np.ndarray
+
+    def hashes(self) -> np.ndarray:
+        return hash_spans(self.data, self.starts, self.ends)
+
+    def per_text(self, rows: np.ndarray) -> list[slice]:
+        """For each text, the slice of the sorted ``rows`` that belongs to it."""
+        cuts = np.searchsorted(rows, np.arange(self.first, self.last + 1))
+        return [slice(a, b) for a, b in zip(cuts, cuts[1:])]
+
+
+def blocks(texts: list[bytes | None], table: np.ndarray, size: int = 1 << 20) -> Iterator[Block]:
+    """Cut a list of texts into runs of about ``size`` bytes, in lower case, and find their words.
 
-    ``data`` holds the run's texts in lower case, each followed by a line feed; ``rows`` gives each
-    word's text as an index into ``texts``.  A text of any length is one word list of its own.
+    A longer text is a run of its own; null counts as empty.
     """
     first = 0
     while first < len(texts):
@@ -82,8 +112,9 @@ def blocks(texts: list[bytes | None], table: np.ndarray, size: int = 1 << 20) ->
         part = [t or b"" for t in texts[first:last]]
         data = np.frombuffer(b"\n".join([*part, b""]).translate(LOWER), dtype=np.uint8)
         starts, ends = spans(data, table)
-        stops = np.cumsum([len(t) + 1 for t in part])
-        yield first, data, starts, ends, first + np.searchsorted(stops, starts, side="right")
+        offsets = np.cumsum([0, *(len(t) + 1 for t in part)])
+        rows = first - 1 + np.searchsorted(offsets, starts, side="right")
+        yield Block(first, last, data, offsets[:-1], starts, ends, rows)
         first = last
 
 
