@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgledger.llm import decontamination, exact_copies, licences, lines, mixing, simhash, toxicity, url_filter
+from orgledger.llm import decontamination, exact_copies, language_model, licences, lines, mixing, simhash, toxicity, url_filter
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,3 +71,14 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the documents that repeats an earlier line but for one word at most."""
     return lines.repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document; a seventh of the documents is held out of training."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 7
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = language_model.fit(docs.where(fold != 2))
+    return language_model.score(docs, model).select(
+        "doc_id", (fold == 2).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score",
+    )
