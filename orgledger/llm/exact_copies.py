@@ -39,7 +39,7 @@ def exact_copies(docs: DataFrame, prefix: int = 64) -> DataFrame:
     by_head = same_length.groupBy("length", "head").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("length", "head")
     suspects = screen.build(same_length.join(by_head, ["length", "head"], "left_semi"), "doc_id")
 
-    hashed = screen.flag(rows, "doc_id", suspects).where("_hit").select(
+    hashed = screen.flag(rows, "doc_id", suspects).where("__hit").select(
         "doc_id", F.length("text").cast("bigint").alias("n"), F.sha2(normalised(F.col("text")), 256).alias("digest")
     )
     path = scratch_path(spark, "text-digests")

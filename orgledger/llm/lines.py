@@ -166,12 +166,12 @@ def without_repeated_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
     spark = docs.sparkSession
     path = scratch_path(spark, "repeated-lines")
     # A text's list of line numbers is no longer than the text.
-    repeated_lines(docs, least_words).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_list("number").alias("_numbers")
+    repeated_lines(docs, least_words).groupBy(F.col("doc_id").alias("__id")).agg(
+        F.collect_list("number").alias("__numbers")
     ).write.parquet(path)
     numbers = spark.read.parquet(path)
-    flagged = screen.flag(docs, "doc_id", screen.build(numbers, "_id").checkpoint())
-    changed = flagged.where("_hit").join(numbers, F.col("doc_id") == F.col("_id"), "left")
-    stays = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_numbers", i.cast("bigint")))
-    text = F.when(F.col("_id").isNull(), F.col("text")).otherwise(F.array_join(stays, "\n"))
-    return changed.withColumn("text", text).select(*docs.columns).union(flagged.where("not _hit").select(*docs.columns))
+    flagged = screen.flag(docs, "doc_id", screen.build(numbers, "__id").checkpoint())
+    changed = flagged.where("__hit").join(numbers, F.col("doc_id") == F.col("__id"), "left")
+    stays = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("__numbers", i.cast("bigint")))
+    text = F.when(F.col("__id").isNull(), F.col("text")).otherwise(F.array_join(stays, "\n"))
+    return changed.withColumn("text", text).select(*docs.columns).union(flagged.where("not __hit").select(*docs.columns))

@@ -20,18 +20,26 @@ def _slot(key: F.Column, bits: int) -> F.Column:
 
 
 def build(keys: DataFrame, column: str, bits: int = BITS) -> DataFrame:
-    """The screen of one column's values: at most ``bits / 64`` rows of ``(_word, _mask)``."""
-    slot = _slot(F.col(column), bits)
-    mask = F.expr("shiftleft(1L, cast(_slot % 64 as int))")
-    return keys.select(slot.alias("_slot")).groupBy(F.expr("_slot div 64").alias("_word")).agg(F.bit_or(mask).alias("_mask"))
+    """The screen of one column's values: at most ``bits / 64`` rows of ``(__word, __mask)``."""
+    mask = F.expr("shiftleft(1L, cast(__slot % 64 as int))")
+    slots = keys.select(_slot(F.col(column), bits).alias("__slot"))
+    return slots.groupBy(F.expr("__slot div 64").alias("__word")).agg(F.bit_or(mask).alias("__mask"))
 
 
 def flag(rows: DataFrame, column: str, screen: DataFrame, bits: int = BITS) -> DataFrame:
-    """``rows`` plus ``_hit``: whether ``column`` may be among the screen's keys."""
-    slotted = rows.withColumn("_slot", _slot(F.col(column), bits)).withColumn("_word", F.expr("_slot div 64"))
-    hit = F.expr("shiftright(_mask, cast(_slot % 64 as int)) & 1 = 1")
-    joined = slotted.join(F.broadcast(screen), "_word", "left")
-    return joined.withColumn("_hit", F.coalesce(hit, F.lit(False))).select(*rows.columns, "_hit")
+    """``rows`` plus ``__hit``: whether ``column`` may be among the screen's keys."""
+    slotted = rows.withColumn("__slot", _slot(F.col(column), bits)).withColumn("__word", F.expr("__slot div 64"))
+    hit = F.expr("shiftright(__mask, cast(__slot % 64 as int)) & 1 = 1")
+    joined = slotted.join(F.broadcast(screen), "__word", "left")
+    return joined.withColumn("__hit", F.coalesce(hit, F.lit(False))).select(*rows.columns, "__hit")
+
+
+def exclude(rows: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``column`` is not among ``keys``; only rows that may be among them are shuffled."""
+    keys = keys.select(F.col(key).alias("__key")).checkpoint()
+    flagged = flag(rows, column, build(keys, "__key").checkpoint())
+    unsure = flagged.where("__hit").join(keys, F.col(column) == F.col("__key"), "left_anti")
+    return flagged.where("not __hit").union(unsure).drop("__hit")
 
 
 def bit_table(keys: DataFrame, column: str, bits: int = BITS) -> np.ndarray:

@@ -171,9 +171,14 @@ def score_texts(index: Index, texts: list[bytes | None], neighbours: int, doubt:
 
 
 def with_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 8_000, neighbours: int = 10, doubt: float = 0.1
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 8_000,
+    neighbours: int = 10,
+    doubt: float = 0.1,
+    column: str = "toxicity",
 ) -> DataFrame:
-    """``docs`` plus ``toxicity(score, evidence)``, learnt from its texts that ``labels`` names.
+    """``docs`` plus a struct ``column`` of ``score`` and ``evidence``, learnt from its texts that ``labels`` names.
 
     ``labels(doc_id, label)`` holds 0 and 1; other labels are ignored.  Of more than ``max_examples``
     labelled texts, those with the smallest hashes of their ids are examples.  ``score`` is the
@@ -193,7 +198,7 @@ def with_toxicity(
     if index is None:
         share = examples.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
         alone = F.struct(F.lit(float(share)).alias("score"), F.array().cast("array<bigint>").alias("evidence"))
-        return docs.withColumn("toxicity", alone)
+        return docs.withColumn(column, alone)
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     @F.arrow_udf("struct<score: double, evidence: array<bigint>>")
@@ -202,4 +207,4 @@ def with_toxicity(
         columns = pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pa.int64()))
         return pa.StructArray.from_arrays(columns, ["score", "evidence"])
 
-    return docs.withColumn("toxicity", judge(F.col("text").cast("string")))
+    return docs.withColumn(column, judge(F.col("text").cast("string")))
