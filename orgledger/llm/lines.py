@@ -132,7 +132,9 @@ def repeated_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
     path = scratch_path(spark, "line-variants")
     line_variants(texts, halves, least_words).write.parquet(path)
     variants = spark.read.parquet(path)
-    members = variants.join(differ(variants, "key"), "key").distinct().join(first, "line").checkpoint()
+    shared = differ(variants, "key").checkpoint()
+    likely = screen.flag(variants, "key", screen.build(shared, "key")).where("__hit").drop("__hit")
+    members = likely.distinct().join(shared, "key").join(first, "line").checkpoint()
 
     # Equal lengths: the changed words stand in one place.  Else one line is the other less a word.
     changed = members.where("place >= 0").groupBy("key", "size", "place").agg(F.min("first").alias("near"))
