@@ -84,12 +84,18 @@ def licence_sentences(docs: DataFrame) -> DataFrame:
     numbers the pieces of a view.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    marked = docs.select("doc_id", text.alias("text")).where(F.lower("text").rlike(MARKERS))
+    texts = docs.select("doc_id", text.alias("text")).where(F.lower("text").rlike(MARKERS))
     views = F.array(F.split("text", _ENDS), F.split("text", rf"{_ENDS}|[\r\n]+"))
-    pieces = marked.select("doc_id", F.posexplode(views).alias("view", "pieces")).select(
+    pieces = texts.select("doc_id", F.posexplode(views).alias("view", "pieces")).select(
         "doc_id", "view", F.posexplode("pieces").alias("at", "piece")
     )
-    found = pieces.where(F.lower("piece").rlike(MARKERS)).withColumn("sentence", normal_form(F.col("piece")))
+    # A sentence may follow lines that end without a mark; it wraps into no more lines than it has words.
+    most = max(len(s.split()) for s in SENTENCES.values())
+    wrapped = F.split(F.trim("piece"), r"\s*[\r\n]\s*")
+    tail = F.slice(wrapped, F.greatest(F.size(wrapped) - most, F.lit(0)) + 1, most)
+    endings = F.transform(tail, lambda _, i: F.array_join(F.slice(tail, i + 1, most), " "))
+    marked = pieces.where(F.lower("piece").rlike(MARKERS)).select("doc_id", "view", "at", F.explode(endings).alias("piece"))
+    found = marked.withColumn("sentence", normal_form(F.col("piece")))
     # The known sentences are the constants above.
     return found.join(F.broadcast(known_sentences(docs.sparkSession)), "sentence").select("doc_id", "view", "at", "sentence_id")
 
