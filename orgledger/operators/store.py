@@ -58,9 +58,10 @@ _TYPES = {"TEXT": StringType(), "REAL": DoubleType(), "INTEGER": LongType()}
 class ConflictError(RuntimeError):
     """Raised after an abort-on-conflict write rejected one or more batches."""
 
-    def __init__(self, batches: list):
-        super().__init__(f"rejected batches with conflicting keys: {batches}")
-        self.batches = batches
+    def __init__(self, count: int, report_path: str):
+        super().__init__(f"{count} batches rejected for conflicting keys; every conflict is in {report_path}")
+        self.count = count
+        self.report_path = report_path
 
 
 def parse_specs(specs) -> tuple[StructType, str | None]:
@@ -147,7 +148,7 @@ class TableStore:
             return []
         fs_root = self._folders
         names = [st.getPath().getName() for st in fs_root._fs.listStatus(fs_root.path("")) if st.isDirectory()]
-        return sorted(n for n in names if self.exists(n))
+        return sorted(n for n in names if not n.startswith("_") and self.exists(n))
 
 
 def create_table(store: TableStore, table: str, specs=PROFILE_SPECS) -> DataFrame:
@@ -219,17 +220,16 @@ def insert_abort(
     key: str = "ein",
     batch: str = "batch_id",
     order: str = "seq",
-    max_rounds: int = 1000,
     checkpoint: bool = True,
 ) -> AbortResult:
     """Apply batches in order; a batch holding any conflicting key is rejected whole.
 
     A key conflicts when it is already stored (the original rows or an earlier accepted batch)
     or occurs twice in its batch.  Acceptance of a batch depends on earlier acceptances, so
-    batches are decided in rounds: a batch is decided once every earlier batch sharing one of its
-    keys is decided.  Each round is two grouped aggregations over distinct (batch, key) pairs, so
-    no pairs of batches are ever formed, and the number of rounds is the length of the longest
-    chain of batches linked by shared keys.
+    batches are decided in rounds: a batch is rejected as soon as an earlier accepted batch holds
+    one of its keys, and accepted once every earlier batch sharing one of its keys is decided.
+    Each round is two grouped aggregations over distinct (batch, key) pairs, so no pairs of batches
+    are ever formed.  The earliest undecided batch is always decided, so the rounds end.
     """
     check_columns(store_df, writes, (batch, order))
     spark = writes.sparkSession
@@ -249,9 +249,7 @@ def insert_abort(
     )
     if checkpoint:
         state = state.checkpoint()
-    for _ in range(max_rounds):
-        if state.where(F.col("ok").isNull()).limit(1).count() == 0:
-            break
+    while state.where(F.col("ok").isNull()).limit(1).count():
         p = pairs.join(state, batch)
         per_key = p.groupBy(key).agg(
             F.min(F.when(F.col("ok").isNull(), F.col(batch))).alias("first_open"),
@@ -264,7 +262,7 @@ def insert_abort(
         )
         state = (
             state.join(decide, batch, "left")
-            .select(batch, F.when(F.col("ok").isNotNull(), F.col("ok")).when(F.col("ready"), ~F.col("blocked")).alias("ok"))
+            .select(batch, F.when(F.col("ok").isNotNull(), F.col("ok")).when(F.col("blocked"), False).when(F.col("ready"), True).alias("ok"))
         )
         state = state.checkpoint() if checkpoint else state.cache()
     accepted = state.where(F.col("ok")).select(batch)
@@ -289,6 +287,12 @@ def insert_abort(
     return AbortResult(new_store, conflicts, accepted)
 
 
+def append_rows(store_df: DataFrame, writes: DataFrame, order: tuple[str, ...] = ("batch_id", "seq")) -> DataFrame:
+    """Add every written row to a table without a key, where nothing conflicts and copies stay."""
+    check_columns(store_df, writes, order)
+    return store_df.unionByName(_conform(writes, store_df.columns, store_df.schema))
+
+
 def delete_by_key(store_df: DataFrame, keys: DataFrame, key: str = "ein") -> DataFrame:
     """Remove rows whose key equals one of ``keys``; null keys delete nothing and stay."""
     ks = keys.where(F.col(key).isNotNull()).select(key).distinct()
