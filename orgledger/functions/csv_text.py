@@ -5,17 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field after the start of the line or a comma: quoted (with "" escapes) or bare.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after a comma: a quoted part (with "" escapes), if any, and the text up to the next comma.
+_CSV_FIELD = r',((?:"(?:[^"]++|"")*+")?+[^,]*+)'
+_QUOTED = r'(?s)\A"((?:[^"]++|"")*+)"(.*)\z'
 
 
 def csv_fields(line: Column) -> Column:
-    """Fields of one CSV line; quoted fields lose their quotes and undouble inner quotes."""
-    raw = F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
+    """Fields of one CSV line; quoted fields lose their quotes and undouble inner quotes.
+
+    Text after a closing quote stays part of the field; an unclosed quote is ordinary text.
+    """
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(
-            f.rlike(r'(?s)^".*"$') & (F.length(f) >= 2),
-            F.regexp_replace(F.substring(f, 2, 1 << 30).substr(F.lit(1), F.length(f) - 2), '""', '"'),
+            f.rlike(_QUOTED),
+            F.concat(F.replace(F.regexp_extract(f, _QUOTED, 1), F.lit('""'), F.lit('"')), F.regexp_extract(f, _QUOTED, 2)),
         ).otherwise(f),
     )

@@ -15,9 +15,11 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 # A comment or a whole script element; comments are matched so that scripts inside them are skipped.
-COMMENT_OR_SCRIPT = r"(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>"
-_OPEN_TAG_ATTRS = r"(?is)^<script\b([^>]*)>"
-_SCRIPT_BODY = r"(?is)^<script\b[^>]*>(.*)</script\s*>$"
+# A tag's attributes run to the first > outside quotes; with an unclosed quote, to the first >.
+_ATTRS = r"""(?:(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?=>)|[^>]*)"""
+COMMENT_OR_SCRIPT = rf"(?is)<!--.*?-->|<script\b{_ATTRS}>.*?</script\s*>"
+_OPEN_TAG_ATTRS = rf"(?is)^<script\b({_ATTRS})>"
+_SCRIPT_BODY = rf"(?is)^<script\b{_ATTRS}>(.*)</script\s*>$"
 _ATTR_VALUE = r"""(?is)(?:^|\s){name}\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
 _ATTR_PRESENT = r"(?is)(?:^|\s){name}\s*="
 
@@ -124,17 +126,17 @@ def heading_text(html: Column, tag: str = "h1", css_class: str = "charity_header
     Common references are decoded in the JVM; only text holding another kind of reference goes
     through the Python decoder.
     """
-    visible = F.regexp_replace(html, COMMENT_OR_SCRIPT, " ")
-    elements = F.regexp_extract_all(visible, F.lit(rf"(?is)<{tag}\b[^>]*>.*?</{tag}\s*>"), 0)
+    visible = F.regexp_replace(html, COMMENT_OR_SCRIPT, "")
+    elements = F.regexp_extract_all(visible, F.lit(rf"(?is)<{tag}\b{_ATTRS}>.*?</{tag}\s*>"), 0)
 
     def has_class(el: Column) -> Column:
-        attrs = F.regexp_extract(el, rf"(?is)^<{tag}\b([^>]*)>", 1)
+        attrs = F.regexp_extract(el, rf"(?is)^<{tag}\b({_ATTRS})>", 1)
         classes = F.split(strip_ws(F.coalesce(attribute_value(attrs, "class"), F.lit(""))), r"\s+")
         return F.array_contains(classes, css_class)
 
     first = F.get(F.filter(elements, has_class), 0)
-    inner = F.regexp_extract(first, rf"(?is)^<{tag}\b[^>]*>(.*)</{tag}\s*>$", 1)
-    text = F.regexp_replace(inner, r"(?s)<[^>]*>", "")
+    inner = F.regexp_extract(first, rf"(?is)^<{tag}\b{_ATTRS}>(.*)</{tag}\s*>$", 1)
+    text = F.regexp_replace(inner, rf"(?s)<{_ATTRS}>", "")
     has_ref = F.instr(text, "&") > 0
     jvm_text, covered = _decode_refs(text)
     python_text = _unescape_and_strip(F.when(has_ref & ~covered, text))

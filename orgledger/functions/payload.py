@@ -146,21 +146,22 @@ def jsonld_struct(body: Column) -> Column:
     without quotes or a number in its literal form.
     """
     valid = F.coalesce(is_single_json_object(body), F.lit(False))
-    v = F.when(valid, F.try_parse_json(body))
-    rating_path = "$.review.reviewRating.ratingValue"
-    rating_type = variant_type(v, rating_path)
+    # Read field by field, since a variant of the whole object would refuse repeated keys.
+    v = F.when(valid, F.from_json(body, "struct<name:variant,url:variant,nonprofitStatus:variant,review:variant>"))
+    rating_path = "$.reviewRating.ratingValue"
+    rating_type = variant_type(v["review"], rating_path)
     review = (
         F.when(
-            variant_type(v, "$.review").startswith("OBJECT") & variant_type(v, "$.review.reviewRating").startswith("OBJECT"),
-            F.when(rating_type == "STRING", F.variant_get(v, rating_path, "string"))
-            .when(rating_type.rlike("^(DECIMAL|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT)"), F.get_json_object(body, rating_path)),
+            variant_type(v["review"], "$").startswith("OBJECT") & variant_type(v["review"], "$.reviewRating").startswith("OBJECT"),
+            F.when(rating_type == "STRING", F.variant_get(v["review"], rating_path, "string"))
+            .when(rating_type.rlike("^(DECIMAL|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT)"), F.get_json_object(body, "$.review.reviewRating.ratingValue")),
         )
     )
     return F.struct(
         valid.alias("valid"),
-        variant_string(v, "$.name").alias("name"),
-        variant_string(v, "$.url").alias("url"),
-        variant_string(v, "$.nonprofitStatus").alias("nonprofitStatus"),
+        variant_string(v["name"], "$").alias("name"),
+        variant_string(v["url"], "$").alias("url"),
+        variant_string(v["nonprofitStatus"], "$").alias("nonprofitStatus"),
         review.alias("review"),
     )
 

@@ -21,8 +21,8 @@ from orgledger.sources.registry_files import (
     readable_rows,
 )
 
-INT_RE = r"^[+-]?[0-9]+$"
-DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INT_RE = r"^[+-]?[0-9]+\z"
+DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 BOOL_VALUES = ("True", "False", "TRUE", "FALSE", "true", "false")
 TEXT_COLUMNS = ("EIN", "STATE")
 
@@ -40,7 +40,7 @@ def normalised_ein(ein: Column) -> Column:
 
 
 def is_clean_ein(ein: Column) -> Column:
-    return ein.rlike("^[0-9]{9}$")
+    return ein.rlike(r"^[0-9]{9}\z")
 
 
 # --- CSV-folder jobs over the catalog ----------------------------------------------------------
@@ -130,7 +130,7 @@ def extract_file_report(extract_files: DataFrame, registry: DataFrame) -> DataFr
 
 
 def registry_state_summary(registry: DataFrame) -> DataFrame:
-    amt = F.when(F.col("ASSET_AMT").rlike("^[0-9]+$"), F.col("ASSET_AMT").cast("decimal(38,0)"))
+    amt = F.when(F.col("ASSET_AMT").rlike(r"^[0-9]+\z"), F.col("ASSET_AMT").cast("decimal(38,0)"))
     return registry.groupBy(state_group(F.col("STATE")).alias("state")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("EIN").alias("eins"),
@@ -170,9 +170,9 @@ def key_quarantine(registry: DataFrame) -> DataFrame:
     e = F.col("EIN")
     reason = (
         F.when(e.isNull(), "null")
-        .when(F.regexp_replace(e, r"^\s+|\s+$", "").rlike("^[0-9]{9}$"), "padded")
-        .when(F.regexp_replace(e, "-", "").rlike("^[0-9]{9}$"), "dash")
-        .when(e.rlike("^[0-9]{1,8}$"), "short")
+        .when(F.regexp_replace(e, r"^\s+|\s+$", "").rlike(r"^[0-9]{9}\z"), "padded")
+        .when(F.regexp_replace(e, "-", "").rlike(r"^[0-9]{9}\z"), "dash")
+        .when(e.rlike(r"^[0-9]{1,8}\z"), "short")
         .otherwise("other")
     )
     return registry.where(~F.coalesce(is_clean_ein(e), F.lit(False))).select("file_id", "line_no", "EIN", reason.alias("reason"))

@@ -41,7 +41,7 @@ def key_list_validation(key_lists: DataFrame) -> DataFrame:
     then joined back; a key that fills much of the lists is split by adaptive skew handling.
     """
     scanned = key_list_scan(key_lists).withColumn("key", strip_bom(F.col("key")))
-    valid_shape = F.col("key").rlike("^[0-9]{9}$")
+    valid_shape = F.col("key").rlike(r"^[0-9]{9}\z")
     base = (
         F.when(F.col("key") == HEADER_TOKEN, "header")
         .when(is_blank(F.col("key")), "blank")
@@ -119,7 +119,7 @@ def read_key_list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 _SCAN = """scanned AS (
   SELECT list_id, line_no,
-         array_to_string(list_transform(regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+         array_to_string(list_transform(regexp_extract_all(',' || text, ',("(?:[^"]|"")*"|[^,]*)', 1),
            lambda f: CASE WHEN length(f) >= 2 AND f[1] = '"' AND f[length(f)] = '"'
                      THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END), ', ') AS key
   FROM key_lists)"""
