@@ -50,22 +50,21 @@ def page_url(keys: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
 
 
 def slim_requests(archive: DataFrame) -> DataFrame:
-    """Requests without bodies: ``ein, requested_at, fetch_id, status, ok``."""
-    return archive.select("ein", "requested_at", "fetch_id", "status", PG.fetch_succeeded().alias("ok"))
+    """Requests without bodies: ``ein, requested_at, fetch_id, status``."""
+    return archive.select("ein", "requested_at", "fetch_id", "status")
 
 
 def latest_requests(archive: DataFrame) -> DataFrame:
-    """Per ein: the latest request (greatest requested_at, then fetch_id) and whether it succeeded.
+    """Per ein: the latest request (greatest requested_at, then fetch_id) and its status.
 
-    Content is reduced to a success flag before the aggregation, so no page body is shuffled.
+    Page bodies are not read.
     """
-    slim = archive if "content" not in archive.columns else slim_requests(archive)
-    latest = slim.groupBy("ein").agg(F.max(F.struct("requested_at", "fetch_id", "status", "ok")).alias("l"))
-    return latest.select("ein", F.col("l.fetch_id").alias("fetch_id"), F.col("l.status").alias("status"), F.col("l.ok").alias("ok"))
+    latest = slim_requests(archive).groupBy("ein").agg(F.max(F.struct("requested_at", "fetch_id", "status")).alias("l"))
+    return latest.select("ein", F.col("l.fetch_id").alias("fetch_id"), F.col("l.status").alias("status"))
 
 
 def latest_for_keys(keys: DataFrame, archive: DataFrame) -> DataFrame:
-    """``ein, fetch_id, status, ok`` of each key's latest request (nulls when it has none).
+    """``ein, fetch_id, status`` of each key's latest request (nulls when it has none).
 
     The archive is first narrowed to the keys' requests (a semi join, broadcast when the key set
     is measured small), so only those requests are shuffled for the per-key aggregation.
@@ -80,7 +79,7 @@ def page_replay(keys: DataFrame, archive: DataFrame) -> DataFrame:
     latest = latest_for_keys(keys, archive)
     bodies = archive.select("fetch_id", "content").join(latest.select("fetch_id"), "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
     return latest.join(bodies, "fetch_id", "left").select(
-        "ein", "fetch_id", "status", "content", F.coalesce(F.col("ok"), F.lit(False)).alias("fetched")
+        "ein", "fetch_id", "status", "content", F.coalesce(PG.fetch_succeeded(), F.lit(False)).alias("fetched")
     )
 
 
@@ -92,37 +91,26 @@ def _materialize(df: DataFrame, materialize: bool) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-# Largest id set broadcast to the archive scan (8-byte ids; a few hundred MB once hashed).
-BROADCAST_IDS_CAP = 10_000_000
-
-
-def records_for(archive: DataFrame, ids: DataFrame, *keep: str, cap: int = BROADCAST_IDS_CAP) -> DataFrame:
+def records_for(archive: DataFrame, ids: DataFrame, *keep: str) -> DataFrame:
     """Records of the archived requests whose ``fetch_id`` is in ``ids``, one per request.
 
-    Page bodies are never shuffled.  The id set is counted first: up to ``cap`` ids it is
-    broadcast to the archive scan, so only the chosen pages are extracted; beyond that, every
-    archived page is extracted where it is read and only the small records are joined (an inner
-    join, which the optimizer does not push below the extraction).
+    Only these pages are extracted; pages that failed or are empty give no record.
     """
-    ids = ids.select("fetch_id").distinct()
-    if ids.count() <= cap:
-        pages = archive.join(F.broadcast(ids), "fetch_id", "left_semi")
-        return PG.extract_records(pages, *keep).dropDuplicates(["fetch_id"])
-    return PG.extract_records(archive, *keep).dropDuplicates(["fetch_id"]).join(ids, "fetch_id")
+    pages = archive.join(ids.select("fetch_id").distinct(), "fetch_id", "left_semi")
+    return PG.extract_records(pages, *keep).dropDuplicates(["fetch_id"])
 
 
 def replayed_records(keys: DataFrame, archive: DataFrame, materialize: bool = True) -> DataFrame:
     """``ein, fetched, <record fields>`` for each key: the record of its latest successful page.
 
-    Only the chosen requests are extracted: the archive is semi-joined with their ids (a
-    broadcast when the measured id set is small) and extraction runs in the scan's tasks.
+    Requests are chosen without their bodies; then only the chosen pages are read and extracted.
     The per-key choice is materialised once, since both the extraction and the result use it.
     """
     latest = _materialize(latest_for_keys(keys, archive), materialize)
-    chosen = latest.where(F.col("ok")).select("fetch_id")
-    records = records_for(archive, chosen).drop("ein")
+    chosen = latest.where("status = 200").select("fetch_id")
+    records = records_for(archive, chosen).drop("ein").withColumn("extracted", F.lit(True))
     return latest.join(records, "fetch_id", "left").select(
-        "ein", F.coalesce(F.col("ok"), F.lit(False)).alias("fetched"), *RECORD_FIELDS
+        "ein", F.coalesce("extracted", F.lit(False)).alias("fetched"), *RECORD_FIELDS
     )
 
 
@@ -214,16 +202,20 @@ def saved_page_record(archive: DataFrame) -> dict | None:
 def ingest_changes(before: DataFrame, after: DataFrame, records: DataFrame) -> DataFrame:
     """Audit a run: which keyed rows it added, replaced, rewrote unchanged, or left alone."""
     fields = list(STORE_COLUMNS)
-    b = before.where(F.col("ein").isNotNull() & (F.col("ein") != "")).select(F.struct(*fields).alias("b"), F.col("ein").alias("k"))
-    a = after.where(F.col("ein").isNotNull() & (F.col("ein") != "")).select(F.struct(*fields).alias("a"), F.col("ein").alias("k"))
+
+    def one_per_key(table: DataFrame, name: str) -> DataFrame:
+        """Of rows that share a key, the first by value."""
+        keyed = table.where("ein is not null and ein != ''")
+        return keyed.groupBy(F.col("ein").alias("k")).agg(F.min(F.struct(*fields)).alias(name))
+
     touched = records.select(F.col("ein").alias("k")).distinct().withColumn("touched", F.lit(True))
-    j = b.join(a, "k", "full").join(touched, "k", "left")
+    j = one_per_key(before, "b").join(one_per_key(after, "a"), "k", "full").join(touched, "k", "left")
     diffs = F.filter(F.array(*[F.when(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")), F.lit(c)) for c in fields]), lambda x: x.isNotNull())
     change = (
         F.when(F.col("b").isNull(), "added")
+        .when(F.col("touched").isNull(), "kept")
         .when(F.col("a").isNotNull() & (F.size(diffs) > 0), "replaced")
-        .when(F.coalesce(F.col("touched"), F.lit(False)), "rewritten")
-        .otherwise("kept")
+        .otherwise("rewritten")
     )
     return j.select(
         F.col("k").alias("ein"),

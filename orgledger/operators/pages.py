@@ -8,7 +8,6 @@ after extraction, on the small records, instead of shuffling page bodies.
 
 from __future__ import annotations
 
-import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,44 +43,10 @@ def succeeded_filter():
     return (F.col("status") == 200) & F.col("content").isNotNull() & (F.octet_length("content") > 0)
 
 
-_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-
-
-def _bytes(conf_value: str) -> int:
-    m = re.fullmatch(r"\s*(\d+)\s*([a-zA-Z]*)\s*", conf_value)
-    return int(m.group(1)) * _UNITS.get(m.group(2).lower() or "b", 1) if m else 128 << 20
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the input files are too small to do so.
-
-    Extraction is CPU-bound regular-expression work; a small archive stored as one row group
-    would otherwise run in one task.  The decision uses only file metadata: with at least as many
-    input files as cores, or more input bytes than cores times the split size, the scan already
-    yields enough splits and no shuffle is added, which is always the case at scale.
-    """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if not files or len(files) >= cores:
-        return df
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    if total >= cores * _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes")):
-        return df
-    return df.repartition(cores)
-
-
 def successful_pages(fetched: DataFrame, *keep: str) -> DataFrame:
     """Successful requests as text: ``fetch_id``, the ``keep`` columns, and ``html``."""
     cols = ["fetch_id", *keep]
-    ok = spread(fetched.where(succeeded_filter()).select(*cols, "content"))
+    ok = fetched.where(succeeded_filter())
     return ok.select(*cols, H.decode_utf8(F.col("content")).alias("html"))
 
 

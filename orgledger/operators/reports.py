@@ -208,9 +208,9 @@ def first_success_runs(archive: DataFrame, store: DataFrame) -> DataFrame:
     """Per ein not in the store: the record it gets in the first run whose latest request for it
     succeeded with a named page.  Later runs skip the key once stored, so this is its final row.
     """
-    slim = archive.select("run_id", "ein", "requested_at", "fetch_id", PG.fetch_succeeded().alias("ok"))
-    latest_in_run = slim.groupBy("run_id", "ein").agg(F.max(F.struct("requested_at", "fetch_id", "ok")).alias("l"))
-    chosen = latest_in_run.where(F.col("l.ok")).select("run_id", "ein", F.col("l.fetch_id").alias("fetch_id"))
+    slim = archive.select("run_id", "ein", "requested_at", "fetch_id", "status")
+    latest_in_run = slim.groupBy("run_id", "ein").agg(F.max(F.struct("requested_at", "fetch_id", "status")).alias("l"))
+    chosen = latest_in_run.where("l.status = 200").select("run_id", "ein", F.col("l.fetch_id").alias("fetch_id"))
     work_dir(archive.sparkSession)
     chosen = chosen.join(stored_keys(store), "ein", "left_anti").checkpoint(eager=True)
     rec = PG.named(records_for(archive, chosen)).drop("ein")

@@ -16,7 +16,7 @@ from orgledger.operators.compat import compat_records
 from orgledger.session import scratch_path, work_dir
 from orgledger.sources import key_lists as KL
 from orgledger.sources import registry_files as RF
-from orgledger.sources.page_archive import PageArchive, fetch_pages, with_fetch_ids
+from orgledger.sources.page_archive import PageArchive, fetch_run
 from orgledger.sources.sinks import read_csv_text, write_csv, write_json_document, write_json_lines
 from orgledger.sources.tables import DATASET_TABLES, read_table, table_path
 from orgledger.streaming import jobs as SJ
@@ -39,12 +39,12 @@ def _store(spark: SparkSession, data_dir: str) -> ST.TableStore:
 
 
 def _report_skipped(skipped: DataFrame, job: str) -> DataFrame:
-    """Write the skipped-file report beside the job's output and log the first entries."""
+    """Write the skipped-file report beside the job's output and log how many there are and where."""
     path = scratch_path(skipped.sparkSession, f"{job}_skipped")
     skipped.write.mode("errorifexists").parquet(path)
     report = skipped.sparkSession.read.parquet(path)
-    for r in report.limit(100).collect():
-        log.warning("%s: skipped %s (%s)", job, r["file_name"], r["reason"])
+    if count := report.count():
+        log.warning("%s: skipped %d files; see %s", job, count, path)
     return report
 
 
@@ -101,7 +101,9 @@ def profile_extract(spark, data_dir):
 
 def required_field_gate(spark, data_dir):
     """Passing records; the rejects (fetch_id, ein) are written beside them."""
-    records = PG.profile_extract(_t(spark, data_dir, "fetched_pages"))
+    path = scratch_path(spark, "gate_records")
+    PG.profile_extract(_t(spark, data_dir, "fetched_pages")).write.mode("errorifexists").parquet(path)
+    records = spark.read.parquet(path)
     passing, rejects = PG.required_field_gate(records)
     rejects.write.mode("errorifexists").parquet(scratch_path(spark, "gate_rejects"))
     return passing
@@ -265,10 +267,9 @@ def apply_abort(store: ST.TableStore, writes: DataFrame, table: str = PROFILES)
     report_path = f"{store.root}/_conflicts/v{v}"
     res.conflicts.write.mode("errorifexists").parquet(report_path)
     report = store.spark.read.parquet(report_path)
-    # Only the first ids reach the driver, for the error message; the report holds them all.
-    rejected = [r[0] for r in report.select("batch_id").distinct().orderBy("batch_id").limit(1000).collect()]
+    rejected = report.select("batch_id").distinct().count()
     if rejected:
-        err = ST.ConflictError(rejected)
+        err = ST.ConflictError(rejected, report_path)
         err.report = report
         raise err
     return report
@@ -284,6 +285,15 @@ def insert_abort(spark, data_dir):
         return err.report
 
 
+def keyless_table_append(spark, data_dir):
+    """A table without a unique column after all stored profiles and all writes went in."""
+    store = ST.TableStore(spark, scratch_path(spark, "store"))
+    ST.create_table(store, "profile_log", [s.replace(" UNIQUE", "") for s in ST.PROFILE_SPECS])
+    rows = ST.append_rows(store.read("profile_log"), _t(spark, data_dir, "profiles"))
+    v = store.write("profile_log", ST.append_rows(rows, _t(spark, data_dir, "profile_writes")))
+    return store.read("profile_log", v)
+
+
 def delete_by_key(spark, data_dir):
     store = _store(spark, data_dir)
     v = store.write(PROFILES, ST.delete_by_key(store.read(PROFILES), _t(spark, data_dir, "ein_removals")))
@@ -482,23 +492,19 @@ def page_stream_ingest(spark, data_dir):
 
 
 def page_archive(spark, data_dir):
-    """Append each run's fetch results to a fresh archive, then append run 0 again (a restart)."""
+    """Append all fetch results to a fresh archive, then append them again (a restart)."""
     archive = PageArchive(spark, scratch_path(spark, "archive"))
     results = _t(spark, data_dir, "fetched_pages")
-    runs = [r[0] for r in results.select("run_id").distinct().orderBy("run_id").collect()]
-    for run in runs:
-        archive.append(results.where(F.col("run_id") == run), name=f"run-{run}")
-    if runs:
-        archive.append(results.where(F.col("run_id") == runs[0]), name="run-restart")
+    archive.append(results, name="fetched")
+    archive.append(results, name="restarted")
     return archive.read()
 
 
 def page_fetch(spark, data_dir, run_id: int = 0):
     """Fetch the pending keys' pages over HTTP and append the responses to a new archive."""
     keys = IG.pending_keys(_t(spark, data_dir, "key_lists"), _t(spark, data_dir, "profiles"))
-    fetched = with_fetch_ids(fetch_pages(IG.page_url(keys)), run_id)
     archive = PageArchive(spark, scratch_path(spark, "archive"))
-    archive.append(fetched, name=f"run-{run_id}")
+    fetch_run(IG.page_url(keys), archive, run_id)
     return archive.read()
 
 

@@ -18,7 +18,7 @@ from orgledger.operators import store as ST
 from orgledger.operators.registry import BOOL_VALUES, DECIMAL_RE, INT_RE
 from orgledger.session import work_dir
 from orgledger.sources.key_lists import read_key_list_files
-from orgledger.sources.page_archive import PageArchive, fetch_pages, with_fetch_ids
+from orgledger.sources.page_archive import PageArchive, fetch_run
 from orgledger.sources.registry_files import folder_headers, null_if_token, read_csv_folder
 from orgledger.sources.sinks import read_csv_text, write_csv, write_json_document, write_json_lines
 
@@ -122,9 +122,9 @@ def fetch_and_ingest(
 ) -> IG.IngestResult:
     """One ingest run: fetch the pending keys' pages, archive them, extract and upsert.
 
-    Stored keys are skipped before fetching.  The fetch results are appended to the archive
-    under ``run-<run_id>`` before anything reads them, so a restarted run does not fetch again
-    and a failure affects only its key.  The new store version and the per-key outcomes are
+    Stored keys are skipped before fetching.  The fetch results are appended to the archive part
+    by part before anything reads them, so a restarted run fetches only the missing parts and a
+    failure affects only its key.  The new store version and the per-key outcomes are
     written; a later run retries the keys whose fetch or name gate failed.
     """
     work_dir(spark)
@@ -133,9 +133,8 @@ def fetch_and_ingest(
     lines = read_key_list_files(spark, key_list_paths)
     current = store.read(table)
     pending = IG.pending_keys(lines, current)
-    if f"run-{run_id}" not in archive.batches():
-        fetched = with_fetch_ids(fetch_pages(IG.page_url(pending, base_url), transport_factory, delay, timeout, headers), run_id)
-        archive.append(fetched, name=f"run-{run_id}")
+    options = {"transport_factory": transport_factory, "delay": delay, "timeout": timeout, "headers": headers}
+    fetch_run(IG.page_url(pending, base_url), archive, run_id, **options)
     res = IG.incremental_ingest(lines, current, archive.read())
     v = store.write(table, res.store)
     res.outcomes.write.mode("errorifexists").parquet(f"{store.root}/_outcomes/{table}/v{v}")

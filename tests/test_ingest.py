@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from orgledger.operators import ingest as IG
 from orgledger.operators.pages import STORE_COLUMNS
 from orgledger.plans import jobs
 from orgledger.sources.tables import read_table
@@ -183,7 +184,6 @@ def test_replay_runs_in_order(spark, data):
 
 def test_rerun_adds_nothing(spark, data_root, tmp_path):
     """A second ingest over its own output changes nothing while the archive is unchanged."""
-    from orgledger.operators import ingest as IG
 
     d = os.path.join(data_root, "sf0.01")
     lists, archive = read_table(spark, d, "key_lists"), read_table(spark, d, "fetched_pages")
@@ -198,12 +198,29 @@ def test_rerun_adds_nothing(spark, data_root, tmp_path):
     assert retried == failed_first
 
 
-def test_records_for_both_strategies_agree(spark, data_root):
-    from orgledger.operators import ingest as IG
-
+def test_records_agree_with_and_without_broadcasts(spark, data_root):
     d = os.path.join(data_root, "odd")
     archive = read_table(spark, d, "fetched_pages")
     ids = archive.where("status = 200").select("fetch_id")
-    small = IG.records_for(archive, ids)
-    large = IG.records_for(archive, ids, cap=0)
-    assert sorted(map(repr, small.collect())) == sorted(map(repr, large.select(*small.columns).collect()))
+    found = []
+    for limit in ("10m", "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        found.append(sorted(map(repr, IG.records_for(archive, ids).collect())))
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert found[0] == found[1] and found[0]
+
+
+def test_choosing_requests_reads_no_page_bodies(spark, data_root):
+    archive = read_table(spark, os.path.join(data_root, "odd"), "fetched_pages")
+    plan = IG.latest_for_keys(archive.select("ein").distinct(), archive)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema" in plan and "content" not in plan
+
+
+def test_ingest_changes_has_one_row_per_ein(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    store = read_table(spark, d, "profiles")
+    res = IG.incremental_ingest(read_table(spark, d, "key_lists"), store, read_table(spark, d, "fetched_pages"))
+    changes = IG.ingest_changes(store, res.store, res.records).collect()
+    assert len(changes) == len({r.ein for r in changes})
+    written = {r.ein for r in res.records.collect()}
+    assert {r.ein for r in changes if r.change == "kept"} == {r.ein for r in changes} - written
