@@ -88,7 +88,10 @@ def near_links(prints: DataFrame, bits: int = 2) -> DataFrame:
     """
     if not 1 <= bits <= 2:
         raise ValueError("bits must be 1 or 2")
-    keyed = prints.select("fingerprint", F.explode(_one_bit_open(F.col("fingerprint"), bits)).alias("key")).select(
+    # Each value becomes 64 rows, so values are dealt to all tasks first, few to each.
+    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = prints.repartition(parts, "fingerprint")
+    keyed = spread.select("fingerprint", F.explode(_one_bit_open(F.col("fingerprint"), bits)).alias("key")).select(
         "fingerprint", "key.bit", "key.rest"
     )
     shared = (
