@@ -34,7 +34,7 @@ def item_grams(items: DataFrame, n: int) -> DataFrame:
                 rows = ids.take(pa.array(block.rows[at]))
                 yield pa.RecordBatch.from_arrays([rows, pa.array(found.view(np.int64))], ["item_id", "gram"])
 
-    plain = items.select(F.col("item_id").cast("bigint"), F.col("text").cast("string"))
+    plain = items.select(F.col("item_id").cast("bigint"), F.lower(F.col("text").cast("string")))
     return plain.mapInArrow(run, "item_id bigint, gram bigint").distinct()
 
 
@@ -52,7 +52,7 @@ def gram_texts(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
             words, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *seen]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["gram", "texts"])
 
-    counts = docs.select(F.col("text").cast("string")).mapInArrow(run, "gram bigint, texts bigint")
+    counts = docs.select(F.lower(F.col("text").cast("string"))).mapInArrow(run, "gram bigint, texts bigint")
     return counts.groupBy("gram").agg(F.sum("texts").alias("texts"))
 
 
@@ -87,7 +87,7 @@ def passages(docs: DataFrame, seeds: DataFrame, n: int, reach: int) -> DataFrame
             columns = [ids.take(pa.array(out[0], pa.int64())), pa.array(out[1], pa.int64()), pa.array(out[2], pa.string())]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(out[3], pa.list_(pa.int64()))], names)
 
-    plain = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    plain = docs.select(F.col("doc_id").cast("bigint"), F.lower(F.col("text").cast("string")))
     return plain.mapInArrow(run, "doc_id bigint, at bigint, passage string, grams array<bigint>")
 
 
@@ -119,7 +119,7 @@ def contaminated(docs: DataFrame, items: DataFrame, n: int = 3, least: float = 0
     """
     spark = docs.sparkSession
     work_dir(spark)
-    items = items.where("item_id is not null and text is not null").select("item_id", F.col("text").cast("string").alias("item"))
+    items = items.where("item_id is not null and text is not null").select("item_id", F.lower(F.col("text").cast("string")).alias("item"))
     known = item_grams(items.withColumnRenamed("item", "text"), n).checkpoint()
     counts = gram_texts(docs, known, n)
     counted = known.join(counts, "gram", "left").select("item_id", "gram", F.coalesce("texts", F.lit(0)).alias("texts"))

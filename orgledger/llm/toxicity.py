@@ -193,7 +193,7 @@ def with_toxicity(
     sample = present.orderBy(F.xxhash64("_id"), "_id").limit(max_examples).checkpoint()
     # The sample has at most max_examples rows of two numbers.
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("_id"))
-    examples = examples.select("doc_id", F.col("text").cast("string"), "label").checkpoint()
+    examples = examples.select("doc_id", F.lower(F.col("text").cast("string")).alias("text"), "label").checkpoint()
     index = build_index(examples)
     if index is None:
         share = examples.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
@@ -207,4 +207,4 @@ def with_toxicity(
         columns = pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pa.int64()))
         return pa.StructArray.from_arrays(columns, ["score", "evidence"])
 
-    return docs.withColumn(column, judge(F.col("text").cast("string")))
+    return docs.withColumn(column, judge(F.lower(F.col("text").cast("string"))))

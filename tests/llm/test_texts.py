@@ -54,7 +54,7 @@ def test_licences(table):
 
 
 def test_leaks_are_found_through_edits(spark, table):
-    item = prose(40)
+    item = prose(20) + " été " + prose(19)
     words = item.split()
     edited = " ".join(w for i, w in enumerate(words) if i % 11 != 5)
     texts = ODD | {10: f"{prose(50)} {item.upper()}! {prose(50)}", 11: f"{prose(60)} {edited} {prose(9)}", 12: prose(300)}
