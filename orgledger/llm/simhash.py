@@ -88,9 +88,10 @@ def near_links(prints: DataFrame, bits: int = 2) -> DataFrame:
     """
     if not 1 <= bits <= 2:
         raise ValueError("bits must be 1 or 2")
-    # Each value becomes 64 rows, so values are dealt to all tasks first, few to each.
+    # Each value becomes 64 rows, so values are dealt to all tasks first, few to each.  Dealing by
+    # fingerprint would be left out where the values are already grouped by it, in few tasks.
     parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = prints.repartition(parts, "fingerprint")
+    spread = prints.repartition(parts)
     keyed = spread.select("fingerprint", F.explode(_one_bit_open(F.col("fingerprint"), bits)).alias("key")).select(
         "fingerprint", "key.bit", "key.rest"
     )
@@ -104,6 +105,7 @@ def near_links(prints: DataFrame, bits: int = 2) -> DataFrame:
     if bits == 1:
         return pairs.distinct()
     crowded = keyed.join(shared.where("n > 2").select("bit", "rest"), ["bit", "rest"]).select("fingerprint").distinct()
+    crowded = crowded.repartition(parts)
     # At most 65 values lie within one bit of another, which bounds every list.
     around = (
         crowded.select("fingerprint", F.explode(_around(F.col("fingerprint"))).alias("near"))
