@@ -116,9 +116,10 @@ def address(texts: Column) -> Column:
 
 def join_cause_names(array_text: Column) -> Column:
     """``', '``-joined string ``name`` values of the object elements of a JSON array."""
-    elements = F.from_json(array_text, "array<variant>")
-    names = F.transform(elements, lambda e: variant_string(e, "$.name"))
-    return F.array_join(F.filter(names, lambda n: n.isNotNull()), ", ")
+    names = F.transform(F.from_json(array_text, "array<variant>"), lambda e: variant_string(e, "$.name"))
+    # Variants refuse repeated keys; reading only the names does not, and the last one counts.
+    named = F.transform(F.from_json(array_text, "array<struct<name:variant>>"), lambda e: variant_string(e["name"], "$"))
+    return F.array_join(F.filter(F.coalesce(names, named), lambda n: n.isNotNull()), ", ")
 
 
 def categories(texts: Column) -> Column:

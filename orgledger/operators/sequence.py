@@ -11,37 +11,67 @@ once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orgledger.session import work_dir
 
 
-def with_previous(df: DataFrame, key: str, order: list[str], carry: list[str], partitions: int | None = None) -> DataFrame:
-    """``df`` plus ``prev``: a struct of the ``carry`` columns of the previous row of the same key.
-
-    Rows are ordered by ``order`` within ``key``; ``prev`` is null for a key's first row.
-    """
+def numbered(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
+    """``df`` plus ``_seq``: consecutive numbers from 0 in the order of ``order``."""
     spark = df.sparkSession
     work_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, key, *order).sortWithinPartitions(key, *order)
-    numbered = ranged.select(
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    placed = ranged.select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mid"),
     ).checkpoint(eager=True)
-    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect()
+    counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect()
     offsets, total = [], 0
     for r in sorted(counts, key=lambda r: r["_part"]):
         offsets.append((r["_part"], total))
         total += r["_n"]
     # One row per partition: a bounded side, broadcast explicitly.
     off = spark.createDataFrame(offsets, "_part int, _off bigint")
-    seq = numbered.join(F.broadcast(off), "_part").withColumn(
-        "_seq", F.col("_off") + F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    )
+    seq = F.col("_off") + F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)
+    return placed.join(F.broadcast(off), "_part").withColumn("_seq", seq).drop("_part", "_mid", "_off")
+
+
+def with_previous(df: DataFrame, key: str, order: list[str], carry: list[str], partitions: int | None = None) -> DataFrame:
+    """``df`` plus ``prev``: a struct of the ``carry`` columns of the previous row of the same key.
+
+    Rows are ordered by ``order`` within ``key``; ``prev`` is null for a key's first row.
+    """
+    return beside_previous(numbered(df, [key, *order], partitions), key, carry).drop("_seq")
+
+
+def beside_previous(seq: DataFrame, key: str, carry: list[str]) -> DataFrame:
+    """``prev`` as in `with_previous`, for rows that `numbered` has put in order of their key."""
     prev = seq.select((F.col("_seq") + 1).alias("_seq"), F.col(key).alias("_pkey"), F.struct(*carry).alias("_prev"))
     joined = seq.join(prev, "_seq", "left")
     same = F.col("_pkey").eqNullSafe(F.col(key))
-    return joined.withColumn("prev", F.when(same, F.col("_prev"))).drop("_seq", "_part", "_mid", "_off", "_pkey", "_prev")
+    return joined.withColumn("prev", F.when(same, F.col("_prev"))).drop("_pkey", "_prev")
+
+
+def medians(rows: DataFrame, group: str, value: str, width: int = 1_000_000) -> DataFrame:
+    """Exact median of the integer column ``value`` per ``group``: ``group, median``; nulls are left out.
+
+    Values are counted in ranges of ``width`` first; only the ranges that hold a middle value are
+    then counted value by value, so no group is sorted whole.
+    """
+    known = rows.where(F.col(value).isNotNull()).select(group, value, F.floor(F.col(value) / width).alias("_range"))
+    ranges = known.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    ranges = ranges.select(
+        group, "_range", "_n",
+        F.sum("_n").over(Window.partitionBy(group).orderBy("_range")).alias("_until"),
+        F.sum("_n").over(Window.partitionBy(group)).alias("_all"),
+    )
+    # The middle ranks, from 1; they are equal for an odd number of values.
+    low, high = F.floor((F.col("_all") + 1) / 2), F.floor(F.col("_all") / 2) + 1
+    middle = (F.col("_until") >= low) & (F.col("_until") - F.col("_n") < high)
+    held = ranges.where(middle).select(group, "_range", "_all", (F.col("_until") - F.col("_n")).alias("_before"))
+    values = known.join(held, [group, "_range"]).groupBy(group, "_range", "_all", "_before", value).agg(F.count(F.lit(1)).alias("_n"))
+    until = F.col("_before") + F.sum("_n").over(Window.partitionBy(group, "_range").orderBy(value))
+    return values.withColumn("_until", until).where(middle).groupBy(group).agg(F.avg(value).alias("median"))

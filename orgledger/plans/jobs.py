@@ -7,6 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orgledger.operators import directory as DR
+from orgledger.operators import history as HI
 from orgledger.operators import ingest as IG
 from orgledger.operators import pages as PG
 from orgledger.operators import registry as RG
@@ -535,3 +537,33 @@ def registry_field_drift(spark, data_dir):
 def profile_registry_conflicts(spark, data_dir):
     files, reg = _reg(spark, data_dir)
     return RP.profile_registry_conflicts(_t(spark, data_dir, "profiles"), files, reg)
+
+
+# --- Directory and history -----------------------------------------------------------------------
+
+
+def organisation_families(spark, data_dir):
+    return DR.organisation_families(_t(spark, data_dir, "profiles"))
+
+
+def profile_search_index(spark, data_dir):
+    """The word index of the stored profiles, written as a table and read back."""
+    path = scratch_path(spark, "word_index")
+    DR.write_word_index(_t(spark, data_dir, "profiles"), path)
+    return DR.with_word_spread(spark.read.parquet(path))
+
+
+def rating_breakdown(spark, data_dir):
+    return DR.rating_breakdown(_t(spark, data_dir, "profiles"), *_reg(spark, data_dir))
+
+
+def extraction_drift_by_run(spark, data_dir):
+    return HI.extraction_drift(_t(spark, data_dir, "fetched_pages"))
+
+
+def fetch_latency_by_run(spark, data_dir):
+    return HI.fetch_latency(_t(spark, data_dir, "fetched_pages"), _t(spark, data_dir, "fetch_timings"))
+
+
+def profile_history(spark, data_dir):
+    return HI.profile_history(_t(spark, data_dir, "fetched_pages"))
