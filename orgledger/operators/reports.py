@@ -7,7 +7,7 @@ not land in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orgledger.operators import pages as PG
@@ -111,25 +111,13 @@ def top_k_values(df: DataFrame, group: str, value: str, k: int) -> DataFrame:
     """Per group, the distinct values ranked within the top ``k``: ``group, value, rank``.
 
     ``rank`` is 1 plus the number of rows with a strictly greater value, so ties share a rank.
-    Rows are first reduced to (group, value, count), combined map-side; then k rounds each take
-    the largest value below the previous one per group, so no group is gathered into one task
-    and the result holds at most k rows per group.
+    Rows are first reduced to (group, value, count), so a window holds a group's distinct values,
+    however many rows the group has.
     """
-    work_dir(df.sparkSession)
-    # Each round reads the counts and the previous round; checkpoints keep every round's plan short.
-    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
-    above = counts.select(group).distinct().select(group, F.lit(0).cast("bigint").alias("taken"), F.lit(None).cast(df.schema[value].dataType).alias("below"))
-    rounds = []
-    for _ in range(k):
-        cand = counts.join(above.where(F.col("taken") < k), group).where(F.col("below").isNull() | (F.col(value) < F.col("below")))
-        top = cand.groupBy(group).agg(F.max(F.struct(value, "_n", "taken")).alias("t"))
-        found = top.select(group, F.col(f"t.{value}").alias("mx"), F.col("t._n").alias("c"), F.col("t.taken").alias("taken")).checkpoint(eager=True)
-        rounds.append(found.select(group, F.col("mx").alias(value), (F.col("taken") + 1).alias("rank")))
-        above = found.select(group, (F.col("taken") + F.col("c")).alias("taken"), F.col("mx").alias("below"))
-    out = rounds[0]
-    for r in rounds[1:]:
-        out = out.unionByName(r)
-    return out.where(F.col("rank") <= k)
+    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    above = Window.partitionBy(group).orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
+    rank = F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1
+    return counts.select(group, value, rank.alias("rank")).where(F.col("rank") <= k)
 
 
 def top_rated_per_state(registry: DataFrame, store: DataFrame, k: int = 3) -> DataFrame:

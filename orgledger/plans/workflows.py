@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgledger.operators import ingest as IG
+from orgledger.operators import pages as PG
 from orgledger.operators import reports as RP
 from orgledger.operators import store as ST
 from orgledger.operators.registry import BOOL_VALUES, DECIMAL_RE, INT_RE
 from orgledger.session import work_dir
 from orgledger.sources.key_lists import read_key_list_files
 from orgledger.sources.page_archive import PageArchive, fetch_run
+from orgledger.sources.page_files import page_file_keys, read_page_files
 from orgledger.sources.registry_files import folder_headers, null_if_token, read_csv_folder
 from orgledger.sources.sinks import read_csv_text, write_csv, write_json_document, write_json_lines
 
@@ -141,6 +143,29 @@ def fetch_and_ingest(
     return IG.IngestResult(store.read(table, v), res.outcomes, res.records)
 
 
+def ingest_page_files(spark: SparkSession, folder: str, store: ST.TableStore, table: str = "profiles") -> DataFrame:
+    """Turn a folder of saved page files into stored profiles, without network or page archive.
+
+    Keys that are stored already are skipped, and so are pages without a name.  Writes a new store
+    version and returns ``ein, outcome`` for every file that is not empty: ``already_stored``,
+    ``stored``, ``missing_name`` or ``unreadable``.
+    """
+    work_dir(spark)
+    if not store.exists(table):
+        ST.create_table(store, table)
+    current = store.read(table)
+    known = IG.stored_keys(current)
+    pages = read_page_files(spark, folder).join(known, "ein", "left_anti")
+    records = PG.extract_records(pages).checkpoint()
+    v = store.write(table, current.unionByName(PG.named(records).select(*current.columns)))
+    seen = records.select("ein", F.when(PG.has_name(), "stored").otherwise("missing_name").alias("found"))
+    seen = seen.union(known.select("ein", F.lit("already_stored")))
+    outcomes = page_file_keys(spark, folder).join(seen, "ein", "left").select("ein", F.coalesce("found", F.lit("unreadable")).alias("outcome"))
+    path = f"{store.root}/_outcomes/{table}/v{v}"
+    outcomes.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- Store maintenance and export ----------------------------------------------------------------
 
 
