@@ -39,13 +39,16 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents with the words that the mix takes from each: ``size``, ``target``, ``taken``."""
-    taken = mixing.mix_sources(docs, weights=[3, 1, 2], share=1.5, passes=2).select(
-        F.col("doc_id").alias("__id"), "size", "target", "taken"
-    )
+    """All documents with the words that the mix takes from each: ``size``, ``target``, ``taken``.
+
+    Rows that share a ``doc_id`` show the figures of the one the mix takes least from.
+    """
     new = ["size", "target", "taken"]
+    mixed = mixing.mix_sources(docs, weights=[3, 1, 2], share=1.5, passes=2)
+    taken = mixed.groupBy(F.col("doc_id").alias("__id")).agg(F.min(F.struct("taken", "size", "target")).alias("__mix"))
     own = docs.drop(*new)
-    return own.join(taken, F.col("doc_id") == F.col("__id")).select(*own.columns, *new)
+    joined = own.join(taken, F.col("doc_id").eqNullSafe(F.col("__id")))
+    return joined.select(*own.columns, *(F.col(f"__mix.{c}") for c in new))
 
 
 STAGES = [

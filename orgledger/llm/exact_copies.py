@@ -23,7 +23,8 @@ def exact_copies(docs: DataFrame, prefix: int = 64) -> DataFrame:
     """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept``.
 
     Of equal texts, the row with the most code points before normalisation stays, then the smallest
-    ``doc_id``.  Empty and null texts equal each other.  An empty table gives no rows.
+    ``doc_id``; rows that share that ``doc_id`` stay together.  A row without ``doc_id`` stays only
+    where no copy has one.  Empty and null texts equal each other.  An empty table gives no rows.
     """
     spark = docs.sparkSession
     rows = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -37,7 +38,7 @@ def exact_copies(docs: DataFrame, prefix: int = 64) -> DataFrame:
     by_length = sizes.groupBy("length").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("length")
     same_length = sizes.join(by_length, "length", "left_semi")
     by_head = same_length.groupBy("length", "head").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("length", "head")
-    suspects = screen.build(same_length.join(by_head, ["length", "head"], "left_semi"), "doc_id")
+    suspects = screen.build(same_length.join(by_head, ["length", "head"], "left_semi"), "doc_id").checkpoint()
 
     hashed = screen.flag(rows, "doc_id", suspects).where("__hit").select(
         "doc_id", F.length("text").cast("bigint").alias("n"), F.sha2(normalised(F.col("text")), 256).alias("digest")
@@ -45,17 +46,12 @@ def exact_copies(docs: DataFrame, prefix: int = 64) -> DataFrame:
     path = scratch_path(spark, "text-digests")
     hashed.write.parquet(path)
     hashed = spark.read.parquet(path)
-    groups = (
-        hashed.groupBy("digest")
-        .agg(F.max(F.struct("n", (-F.col("doc_id")).alias("id"))).alias("best"), F.count(F.lit(1)).alias("group_size"))
-        .where("group_size > 1")
-        .select("digest", (-F.col("best.id")).alias("keep_id"), "group_size")
-    )
-    members = hashed.join(groups, "digest").select("doc_id", "keep_id", "group_size")
-    keep = F.coalesce("keep_id", "doc_id")
-    return sizes.select("doc_id").join(members, "doc_id", "left").select(
-        "doc_id",
-        keep.alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"),
-        (keep == F.col("doc_id")).alias("kept"),
+    order = F.struct(F.col("doc_id").isNotNull().alias("named"), "n", (-F.col("doc_id")).alias("id"))
+    groups = hashed.groupBy("digest").agg(F.max(order).alias("best"), F.count(F.lit(1)).alias("group_size"))
+    compared = hashed.join(groups.select("digest", (-F.col("best.id")).alias("keep_id"), "group_size"), "digest")
+    # A text that the screen holds back has no copy.
+    alone = screen.flag(sizes, "doc_id", suspects).where("not __hit")
+    found = compared.select("doc_id", "keep_id", "group_size").union(
+        alone.select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint"))
     )
+    return found.withColumn("kept", F.col("keep_id").eqNullSafe(F.col("doc_id")))

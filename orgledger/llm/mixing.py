@@ -88,7 +88,7 @@ def mix_sources(
 
     Columns: ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` (of its source),
     ``taken`` (words, repeats counted, at most ``passes`` times ``size``).  Null and empty texts have
-    size 0; a null source is a source of its own.  Equal input and seed give an equal mix.
+    size 0; a null source is a source of its own; rows that share a ``doc_id`` count each.  Equal input and seed give an equal mix.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "document-sizes")
@@ -118,7 +118,8 @@ def mix_sources(
     quotas = apportion(shards, ["source"], "_shard", "_words", "_source_quota").select(
         F.col("source").alias("_source"), F.col("_shard").alias("_of"), "_words", "quota"
     )
-    order = Window.partitionBy("source", "_shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id")
+    order = Window.partitionBy("source", "_shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
+    order = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ends = placed.withColumn("_end", F.sum("size").over(order))
     laid = ends.join(quotas, ends.source.eqNullSafe(F.col("_source")) & (F.col("_shard") == F.col("_of")))
 

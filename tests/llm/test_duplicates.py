@@ -4,6 +4,7 @@ import random
 import re
 
 import xxhash
+from pyspark.sql import functions as F
 
 from orgledger.llm import exact_copies, lines, simhash
 from orgledger.operators.components import connected_components
@@ -62,6 +63,13 @@ def test_exact_copies(table):
     assert exact_copies.exact_copies(table({})).count() == 0
 
 
+def test_copies_with_repeated_and_missing_ids(table):
+    rows = table({1: "a b", 2: "ab", 4: "alone"})
+    odd = rows.union(rows).union(rows.where("doc_id = 1").withColumn("doc_id", F.lit(None).cast("bigint")))
+    found = sorted((r.doc_id or 0, r.keep_id, r.group_size, r.kept) for r in exact_copies.exact_copies(odd).collect())
+    assert found == [(0, 1, 5, False), *[(1, 1, 5, True)] * 2, *[(2, 1, 5, False)] * 2, *[(4, 4, 2, True)] * 2]
+
+
 def test_repeated_lines(table):
     texts = {
         1: "the quick brown fox jumps\nshort line\nalone in this text here",

@@ -35,6 +35,13 @@ def test_mix_meets_targets(table):
     assert mix and mixing.mix_sources(table({}), [1]).count() == 0
 
 
+def test_mix_counts_repeated_rows_each(table):
+    rows = table({i: "a b c d" for i in range(1, 60)})
+    mix = mixing.mix_sources(rows.union(rows), [1], block=4).collect()
+    assert len(mix) == 118 and all(r.source_size == 4 * sum(o.source == r.source for o in mix) for r in mix)
+    assert abs(sum(r.taken for r in mix) - 1.5 * 4 * 118) <= 4 * 3
+
+
 def test_url_rules_and_templates(spark):
     rules = [("net", "/", "block"), ("a.net", "/en/", "allow")]
     urls = {1: "http://X.A.net/en/1?q", 2: "http://a.net/de/1", 3: "http://anet/en/1", 4: None, 5: "no scheme", 6: "http://a.net?x"}
