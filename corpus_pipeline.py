@@ -10,14 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgledger.llm import decontamination, lines, mixing, screen, simhash, toxicity
+from orgledger.llm.columns import set_aside
 from orgledger.session import scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score is under one half, learnt from the table ``labels``."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
-    scored = toxicity.with_toxicity(docs, labels, column="__toxicity")
-    return scored.where(F.col("__toxicity.score") < 0.5).select(*docs.columns)
+
+    def keep(rows: DataFrame) -> DataFrame:
+        return toxicity.with_toxicity(rows, labels).where(F.col("toxicity.score") < 0.5).drop("toxicity")
+
+    return set_aside(docs, ["doc_id", "text"], keep)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,9 +50,12 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     new = ["size", "target", "taken"]
     mixed = mixing.mix_sources(docs, weights=[3, 1, 2], share=1.5, passes=2)
     taken = mixed.groupBy(F.col("doc_id").alias("__id")).agg(F.min(F.struct("taken", "size", "target")).alias("__mix"))
-    own = docs.drop(*new)
-    joined = own.join(taken, F.col("doc_id").eqNullSafe(F.col("__id")))
-    return joined.select(*own.columns, *(F.col(f"__mix.{c}") for c in new))
+
+    def add(rows: DataFrame) -> DataFrame:
+        joined = rows.join(taken, F.col("doc_id").eqNullSafe(F.col("__id")))
+        return joined.select(*rows.columns, *(F.col(f"__mix.{c}") for c in new))
+
+    return set_aside(docs.drop(*new), ["doc_id"], add)
 
 
 STAGES = [

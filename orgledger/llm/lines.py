@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orgledger.llm import screen
+from orgledger.llm.columns import set_aside
 from orgledger.llm.words import SPACED, Block, as_bytes, blocks, mix, powers
 from orgledger.session import scratch_path
 
@@ -172,8 +173,13 @@ def without_repeated_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
         F.collect_list("number").alias("__numbers")
     ).write.parquet(path)
     numbers = spark.read.parquet(path)
-    flagged = screen.flag(docs, "doc_id", screen.build(numbers, "__id").checkpoint())
-    changed = flagged.where("__hit").join(numbers, F.col("doc_id") == F.col("__id"), "left")
-    stays = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("__numbers", i.cast("bigint")))
-    text = F.when(F.col("__id").isNull(), F.col("text")).otherwise(F.array_join(stays, "\n"))
-    return changed.withColumn("text", text).select(*docs.columns).union(flagged.where("not __hit").select(*docs.columns))
+
+    def shorten(rows: DataFrame) -> DataFrame:
+        flagged = screen.flag(rows, "doc_id", screen.build(numbers, "__id").checkpoint())
+        changed = flagged.where("__hit").join(numbers, F.col("doc_id") == F.col("__id"), "left")
+        stays = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("__numbers", i.cast("bigint")))
+        text = F.when(F.col("__id").isNull(), F.col("text")).otherwise(F.array_join(stays, "\n"))
+        same = flagged.where("not __hit").select(*rows.columns)
+        return changed.withColumn("text", text).select(*rows.columns).union(same)
+
+    return set_aside(docs, ["doc_id", "text"], shorten)

@@ -11,6 +11,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orgledger.llm.columns import set_aside
+
 #: A power of two.
 BITS = 1 << 23
 
@@ -37,9 +39,13 @@ def flag(rows: DataFrame, column: str, screen: DataFrame, bits: int = BITS) -> D
 def exclude(rows: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
     """``rows`` whose ``column`` is not among ``keys``; only rows that may be among them are shuffled."""
     keys = keys.select(F.col(key).alias("__key")).checkpoint()
-    flagged = flag(rows, column, build(keys, "__key").checkpoint())
-    unsure = flagged.where("__hit").join(keys, F.col(column) == F.col("__key"), "left_anti")
-    return flagged.where("not __hit").union(unsure).drop("__hit")
+
+    def without(rows: DataFrame) -> DataFrame:
+        flagged = flag(rows, column, build(keys, "__key").checkpoint())
+        unsure = flagged.where("__hit").join(keys, F.col(column) == F.col("__key"), "left_anti")
+        return flagged.where("not __hit").union(unsure).drop("__hit")
+
+    return set_aside(rows, [column], without)
 
 
 def bit_table(keys: DataFrame, column: str, bits: int = BITS) -> np.ndarray:
