@@ -1,10 +1,13 @@
 """Find passages of test items in training texts, exact, edited or paraphrased.
 
-Items and texts are compared by words, without case and punctuation.  Each item's rarer word
-sequences are its seeds.  A text that holds a seed gives the passage around it, as wide as the
-longest item; passages meet items over equal seeds, and a Smith-Waterman alignment of their words
-scores each pair.  Rarity is counted over all texts and relative to the item itself, so an item
-that leaked into many texts keeps seeds.
+Items and texts are compared by words, without case and punctuation.  Each item's rarer word pairs
+are its seeds.  A text that holds a seed gives the passage around it, as wide as a copy of the
+longest item can be; passages meet items over equal seeds, and a Smith-Waterman alignment of their
+words scores each pair.
+
+No accepted copy lacks a seed.  An alignment of ``m`` equal words and ``e`` edits scores ``m - e``
+and keeps at least ``m - e - 1`` of the item's word pairs whole, so an item can do without one pair
+less than that, and does without its most common ones.
 
 Tasks recognise seeds by a bit table of fixed size and send only the passages they find; a text is
 never shuffled.
@@ -12,30 +15,47 @@ never shuffled.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orgledger.llm import screen
 from orgledger.llm.words import LETTERS, as_bytes, blocks, grams
 from orgledger.session import scratch_path, work_dir
 
-def item_grams(items: DataFrame, n: int) -> DataFrame:
-    """Distinct hashed ``n``-word sequences of ``items(item_id, text)``: ``item_id``, ``gram``."""
+#: Words in a seed; a pair is the longest sequence that every accepted copy keeps.
+PAIR = 2
+
+
+def item_pairs(items: DataFrame, shortest: int) -> DataFrame:
+    """Distinct hashed word pairs of ``items(item_id, text)`` with at least ``shortest`` words.
+
+    Columns: ``item_id``, ``gram``, ``times`` (its places in the item) and ``words`` (the item's length).
+    """
+    names = ["item_id", "gram", "times", "words"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0)
             for block in blocks(as_bytes(batch.column(1)), LETTERS):
-                found, at = grams(block.hashes(), block.rows, n)
-                rows = ids.take(pa.array(block.rows[at]))
-                yield pa.RecordBatch.from_arrays([rows, pa.array(found.view(np.int64))], ["item_id", "gram"])
+                sizes = np.bincount(block.rows - block.first, minlength=block.last - block.first)
+                found, at = grams(block.hashes(), block.rows, PAIR)
+                (rows, found), times = np.unique(np.stack([block.rows[at].astype(np.uint64), found]), axis=1, return_counts=True)
+                rows = rows.astype(np.int64)
+                words = sizes[rows - block.first]
+                long = words >= shortest
+                columns = [ids.take(pa.array(rows[long])), pa.array(found[long].view(np.int64)), pa.array(times[long]), pa.array(words[long])]
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     plain = items.select(F.col("item_id").cast("bigint"), F.lower(F.col("text").cast("string")))
-    return plain.mapInArrow(run, "item_id bigint, gram bigint").distinct()
+    pairs = plain.mapInArrow(run, "item_id bigint, gram bigint, times bigint, words bigint")
+    # Rows that share an id are one item, as long as the shortest of them.
+    shared = pairs.groupBy("item_id", "gram").agg(F.sum("times").alias("times"), F.max("words").alias("longest"), F.min("words").alias("words"))
+    return shared.withColumn("words", F.min("words").over(Window.partitionBy("item_id")))
 
 
 def gram_texts(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
@@ -109,26 +129,37 @@ def alignment(item: np.ndarray, passage: np.ndarray) -> float:
     return float(best / len(item))
 
 
-def contaminated(docs: DataFrame, items: DataFrame, n: int = 3, least: float = 0.5) -> DataFrame:
+def choose_seeds(counted: DataFrame, least: float) -> DataFrame:
+    """The rarest pairs of each item, enough for any copy that scores ``least``: ``gram``, ``item_id``.
+
+    ``counted`` has the columns of ``item_pairs`` and ``texts``, the number of texts with the pair.
+    """
+    # An item's pairs are no more than its words.
+    common_first = Window.partitionBy("item_id").orderBy(F.desc("texts"), "gram").rowsBetween(Window.unboundedPreceding, 0)
+    spare = F.ceil(F.col("words") * least - 1e-9) - 2
+    return counted.withColumn("so_far", F.sum("times").over(common_first)).where(F.col("so_far") > spare).select("gram", "item_id")
+
+
+def contaminated(docs: DataFrame, items: DataFrame, shortest: int = 3, least: float = 0.5) -> DataFrame:
     """Pairs of ``docs(doc_id, text)`` and ``items(item_id, text)`` that share a passage.
 
     Columns: ``doc_id``, ``item_id``, ``score`` (aligned share of the item, ``least`` to 1) and
     ``at`` (the passage's first word in the text, counted without punctuation).  Equal items and
-    copies of texts each give their own rows.  Null and empty texts and items shorter than ``n``
-    words match nothing.
+    copies of texts each give their own rows.  Null and empty texts and items with fewer than
+    ``shortest`` words match nothing, nor does a copy without two of the item's words in sequence.
     """
     spark = docs.sparkSession
     work_dir(spark)
     items = items.where("item_id is not null and text is not null").select("item_id", F.lower(F.col("text").cast("string")).alias("item"))
-    known = item_grams(items.withColumnRenamed("item", "text"), n).checkpoint()
-    counts = gram_texts(docs, known, n)
-    counted = known.join(counts, "gram", "left").select("item_id", "gram", F.coalesce("texts", F.lit(0)).alias("texts"))
-    middle = counted.groupBy("item_id").agg(F.percentile("texts", F.lit(0.5)).alias("middle"))
-    seeds = counted.join(middle, "item_id").where("texts <= middle").select("gram", "item_id").checkpoint()
+    known = item_pairs(items.withColumnRenamed("item", "text"), shortest).checkpoint()
+    counts = gram_texts(docs, known, PAIR)
+    counted = known.join(counts, "gram", "left").withColumn("texts", F.coalesce("texts", F.lit(0)))
+    seeds = choose_seeds(counted, least).checkpoint()
 
-    longest = items.agg(F.max(F.regexp_count("item", F.lit(r"\S+")))).first()[0] or 0
+    # Words added to a copy cost as much as they widen it.
+    reach = math.ceil((known.agg(F.max("longest")).first()[0] or 0) * (2 - least))
     path = scratch_path(spark, "passages")
-    passages(docs, seeds, n, longest).write.parquet(path)
+    passages(docs, seeds, PAIR, reach).write.parquet(path)
     found = spark.read.parquet(path)
     pairs = found.select("doc_id", "at", F.explode("grams").alias("gram")).join(seeds, "gram")
     pairs = pairs.select("doc_id", "at", "item_id").distinct()

@@ -71,6 +71,24 @@ def test_leaks_are_found_through_edits(spark, table):
     assert decontamination.contaminated(table(texts), items.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("exact_copies", [0, 60])
+def test_every_copy_that_aligns_is_found(spark, table, exact_copies):
+    # Texts made up for the test; edited copies of an item with words replaced, added and left out.
+    item = [f"w{i}" for i in range(40)]
+    copies = {
+        1: [f"new{i}" if i % 5 == 4 else w for i, w in enumerate(item)],
+        2: [f"new{i}" if i % 4 == 3 and i < 39 else w for i, w in enumerate(item)],
+        3: [x for i, w in enumerate(item) for x in ([w, f"new{i}"] if i % 2 and i < 39 else [w])],
+        4: item[10:30],
+    }
+    texts = {i: f"{prose(30)} {' '.join(words)} {prose(30)}" for i, words in copies.items()}
+    texts |= {100 + i: f"{prose(30)} {' '.join(item)}" for i in range(exact_copies)} | {99: prose(200)}
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    found = {r.doc_id: r.score for r in decontamination.contaminated(table(texts), items).collect()}
+    assert set(found) == set(texts) - {99}
+    assert [round(found[i] * 40) for i in copies] == [25, 22, 21, 20]
+
+
 def test_toxicity_of_held_out_texts(spark, table):
     texts = ODD | {i: prose(30) + (" rotten fool " if i % 4 == 0 else " kind friend ") + prose(30) for i in range(10, 210)}
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(10, 150)], "doc_id bigint, label int")
