@@ -3,6 +3,7 @@
 Lines are compared by words, without case.  Every line gives the hash of itself and of itself
 without each one of its words; lines within the edit bound have such a hash in common, and the
 lengths and places of the missing words tell whether they really are.  The earliest line stays.
+Short lines are compared whole only, since one word more or less makes them different lines.
 
 Most lines resemble no other.  Two lines within the bound share their first or last half, so a
 first pass hashes only halves, and a bit table of fixed size tells the second pass which lines need
@@ -72,14 +73,19 @@ def _signed(x: np.ndarray) -> pa.Array:
 
 
 def line_table(docs: DataFrame, least_words: int) -> DataFrame:
-    """``doc_id``, ``number`` (from 0), ``line`` (hash of its words) and ``halves`` of every longer line."""
+    """``doc_id``, ``number`` (from 0), ``line`` (hash of its words) and ``halves`` of every line with words.
+
+    Lines under ``least_words`` words have no halves.
+    """
     names = ["doc_id", "number", "line", "halves"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(as_bytes(batch.column(1)), SPACED):
-                lines = Lines(block, least_words)
-                halves = pa.FixedSizeListArray.from_arrays(_signed(lines.halves().ravel()), 4).cast(pa.list_(pa.int64()))
+                lines = Lines(block, 1)
+                long = lines.size >= least_words
+                cuts = np.cumsum([0, *(4 * long)]).astype(np.int32)
+                halves = pa.ListArray.from_arrays(pa.array(cuts), _signed(lines.halves()[long].ravel()))
                 rows = batch.column(0).take(pa.array(lines.text))
                 yield pa.RecordBatch.from_arrays([rows, pa.array(lines.number), _signed(lines.hashes()), halves], names)
 
@@ -115,7 +121,7 @@ def repeated_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
     Columns: ``doc_id``, ``number`` (from 0), ``keep_doc_id``, ``keep_number`` (an earlier line
     within one word's edit) and ``exact``.  A line is repeated even where the earlier one is itself
     repeated, so of a chain of small edits the first stays.  Lines of fewer than ``least_words``
-    words, null texts and empty texts never repeat.
+    words repeat only exactly; lines without words, null texts and empty texts never repeat.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))

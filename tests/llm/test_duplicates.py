@@ -80,7 +80,13 @@ def test_repeated_lines(table):
         6: "",
     }
     found = {(r.doc_id, r.number): (r.keep_doc_id, r.keep_number, r.exact) for r in lines.repeated_lines(table(texts)).collect()}
-    assert found == {(2, 0): (1, 0, True), (3, 0): (1, 0, False), (3, 1): (3, 0, False)}
+    assert found == {(2, 0): (1, 0, True), (2, 1): (1, 1, True), (3, 0): (1, 0, False), (3, 1): (3, 0, False)}
     left = {r.doc_id: r.text for r in lines.without_repeated_lines(table(texts)).collect()}
-    assert left == texts | {2: "short line", 3: ""}
+    assert left == texts | {2: "", 3: ""}
     assert lines.without_repeated_lines(table({})).count() == 0
+
+
+def test_short_lines_repeat_only_exactly(table):
+    texts = {1: "Read more\nyes\n\none two three four", 2: "read more\nread it\n\nYes", 3: "one two three\nyes\none two three four five"}
+    found = {(r.doc_id, r.number): (r.keep_doc_id, r.keep_number, r.exact) for r in lines.repeated_lines(table(texts)).collect()}
+    assert found == {(2, 0): (1, 0, True), (2, 3): (1, 1, True), (3, 1): (1, 1, True)}
