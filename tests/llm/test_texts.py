@@ -60,6 +60,37 @@ def test_licences(table):
     assert found == {i: [] for i in texts} | {10: ["MIT"], 11: ["Apache-2.0"]}
 
 
+def test_standard_notices_of_common_licences(spark, table):
+    def gnu(name, end, what="program"):
+        return (
+            f"This {what} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {name} Public\n"
+            f"License as published by the Free Software Foundation{end}\n\nIt comes without any warranty."
+        )
+
+    later = " of the License, or\n(at your option) any later version."
+    bsd = "\n".join(f"{licences.SENTENCES[i]}." for i in ("bsd-grant", "bsd-source", "bsd-binary"))
+    work = "This work is licensed under a Creative Commons"
+    notices = [
+        ("GPL-2.0-or-later", gnu("General", f"; either version 2{later}")),
+        ("GPL-2.0-only", gnu("General", "; version 2 of the License.")),
+        ("GPL-3.0-or-later", gnu("General", f", either version 3{later}").replace("This program", "Frob")),
+        ("LGPL-2.1-or-later", gnu("Lesser General", f"; either\nversion 2.1{later}", "library")),
+        ("AGPL-3.0-or-later", gnu("Affero General", f", either version 3{later}")),
+        ("MPL-2.0", "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy of the MPL"),
+        ("ISC", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+         "granted, provided that the above\ncopyright notice and this permission notice appear in all copies."),
+        ("Unlicense", "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy"),
+        ("CC-BY-4.0", f"{work} Attribution 4.0 International License."),
+        ("CC-BY-NC-SA-3.0", f"{work} Attribution-NonCommercial-ShareAlike 3.0 Unported License."),
+        ("BSD-2-Clause", bsd),
+        ("BSD-3-Clause", f"{bsd}\n3. Neither the name of Example, Inc. nor the names of its\ncontributors may be used to endorse or promote "
+         "products derived from\nthis software without specific prior written permission."),
+    ]
+    found = {r.doc_id: r.licences for r in licences.scan_licences(table({i: t for i, (_, t) in enumerate(notices)})).collect()}
+    assert found == {i: [name] for i, (name, _) in enumerate(notices)}
+    assert licences.known_sentences(spark).groupBy("sentence").count().where("count > 1").count() == 0
+
+
 def test_leaks_are_found_through_edits(spark, table):
     item = prose(20) + " été " + prose(19)
     words = item.split()
