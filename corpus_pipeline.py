@@ -43,19 +43,22 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents with the words that the mix takes from each: ``size``, ``target``, ``taken``.
+    """All documents with what the mix takes from each: ``size``, ``target``, ``taken``, ``runs``.
 
-    Rows that share a ``doc_id`` show the figures of the one the mix takes least from.
+    The mix is the words of ``text`` that ``runs`` names, as often as it says; texts stay whole, so
+    that another mix can be made of them.
     """
-    new = ["size", "target", "taken"]
-    mixed = mixing.mix_sources(docs, weights=[3, 1, 2], share=1.5, passes=2)
-    taken = mixed.groupBy(F.col("doc_id").alias("__id")).agg(F.min(F.struct("taken", "size", "target")).alias("__mix"))
+    new = ["size", "target", "taken", "runs"]
 
     def add(rows: DataFrame) -> DataFrame:
-        joined = rows.join(taken, F.col("doc_id").eqNullSafe(F.col("__id")))
-        return joined.select(*rows.columns, *(F.col(f"__mix.{c}") for c in new))
-
-    return set_aside(docs.drop(*new), ["doc_id"], add)
+        # Rows may share an id, so each gets a number, which has to be stored to stay the same.
+        path = scratch_path(spark, "numbered-documents")
+        rows.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+        numbered = spark.read.parquet(path)
+        mixed = mixing.mix_sources(numbered, weights=[3, 1, 2], share=1.5, passes=2, keep=["row"])
+        return numbered.join(mixed.select("row", *new), "row").select(*rows.columns, *new)
+
+    return set_aside(docs.drop(*new), ["doc_id", "source", "text"], add)
 
 
 STAGES = [

@@ -9,6 +9,8 @@ so the words taken from a document follow by arithmetic and no block is ever a r
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,12 +85,16 @@ def mix_sources(
     block: int = 64,
     shard_docs: int = 20_000,
     seed: int = 7,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per document of ``docs(doc_id, source, text)``: what the mix takes from it.
 
     Columns: ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` (of its source),
-    ``taken`` (words, repeats counted, at most ``passes`` times ``size``).  Null and empty texts have
-    size 0; a null source is a source of its own; rows that share a ``doc_id`` count each.  Equal input and seed give an equal mix.
+    ``taken`` (words, repeats counted, at most ``passes`` times ``size``), ``runs`` and the columns
+    named in ``keep``.  ``runs`` states which words are taken: those from ``start`` (from 0) to
+    ``stop`` (exclusive), ``times`` times; words are what ASCII white space separates.  Null and
+    empty texts have size 0; a null source is a source of its own; rows that share a ``doc_id``
+    count each.  Equal input and seed give an equal mix.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "document-sizes")
@@ -96,6 +102,8 @@ def mix_sources(
         F.col("doc_id"),
         F.col("source").cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
+        F.xxhash64(F.col("text").cast("string")).alias("_text"),
+        *(F.col(c).alias(f"_keep{i}") for i, c in enumerate(keep)),
     ).write.parquet(path)
     sizes = spark.read.parquet(path)
 
@@ -109,16 +117,17 @@ def mix_sources(
         .checkpoint()
     )
 
+    kept = [f"_keep{i}" for i in range(len(keep))]
     same_source = sizes.source.eqNullSafe(plan.source)
     placed = sizes.join(plan, same_source).select(
-        "doc_id", sizes.source, "size", "source_size", "target", "_source_quota",
+        "doc_id", sizes.source, "size", "source_size", "target", "_source_quota", "_text", *kept,
         F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("_shards")).alias("_shard"),
     )
     shards = placed.groupBy("source", "_source_quota", "_shard").agg(F.sum("size").alias("_words"))
     quotas = apportion(shards, ["source"], "_shard", "_words", "_source_quota").select(
         F.col("source").alias("_source"), F.col("_shard").alias("_of"), "_words", "quota"
     )
-    order = Window.partitionBy("source", "_shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
+    order = Window.partitionBy("source", "_shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size", "_text")
     order = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ends = placed.withColumn("_end", F.sum("size").over(order))
     laid = ends.join(quotas, ends.source.eqNullSafe(F.col("_source")) & (F.col("_shard") == F.col("_of")))
@@ -128,10 +137,22 @@ def mix_sources(
     laid = laid.withColumn("_from", F.pmod(F.xxhash64("source", "_shard", F.lit(seed)), F.col("_n")) * block)
     laid = laid.withColumn("_to", F.col("_from") + F.pmod("_quota", "_n") * block)
 
-    def within(low: F.Column, high: F.Column) -> F.Column:
-        """Words of the document that stand between two places of its shard."""
-        return F.greatest(F.least("_end", high) - F.greatest(F.col("_end") - F.col("size"), low), F.lit(0))
+    first = F.col("_end") - F.col("size")
+
+    def run(low: F.Column, high: F.Column, times: F.Column) -> F.Column:
+        """The document's words that stand between two places of its shard."""
+        start, stop = F.greatest(low, first) - first, F.least(high, F.col("_end")) - first
+        return F.struct(start.cast("bigint").alias("start"), stop.cast("bigint").alias("stop"), times.cast("bigint").alias("times"))
 
-    again = within(F.lit(0), F.col("_to") - F.col("_n") * block)
-    taken = F.floor(F.col("_quota") / F.col("_n")) * F.col("size") + within(F.col("_from"), F.col("_to")) + again
-    return laid.select("doc_id", "source", "size", "source_size", "target", taken.cast("bigint").alias("taken"))
+    once = F.lit(1)
+    runs = F.array(
+        run(first, F.col("_end"), F.floor(F.col("_quota") / F.col("_n"))),
+        run(F.col("_from"), F.col("_to"), once),
+        run(F.lit(0), F.col("_to") - F.col("_n") * block, once),
+    )
+    laid = laid.withColumn("runs", F.filter(runs, lambda r: (r["stop"] > r["start"]) & (r["times"] > 0)))
+    taken = F.aggregate("runs", F.lit(0).cast("bigint"), lambda n, r: n + (r["stop"] - r["start"]) * r["times"])
+    return laid.select(
+        "doc_id", "source", "size", "source_size", "target", taken.alias("taken"), "runs",
+        *(F.col(k).alias(c) for k, c in zip(kept, keep)),
+    )

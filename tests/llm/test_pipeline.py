@@ -68,3 +68,12 @@ def test_stages_keep_the_columns_and_repeated_rows(spark, folder):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, path).columns == docs.columns
     assert corpus_pipeline.mix(spark, docs, path).count() == docs.count()
+
+
+def test_the_mix_of_rows_that_share_an_id_fits_each_text(spark, folder):
+    path = folder({})
+    docs = spark.createDataFrame([(i % 3, prose(i), f"s{i % 2}") for i in range(40)], "doc_id bigint, text string, source string")
+    rows = corpus_pipeline.mix(spark, docs, path).collect()
+    assert all(r.size == len(r.text.split()) for r in rows) and len(rows) == 40
+    assert all(r.taken == sum((run.stop - run.start) * run.times for run in r.runs) for r in rows)
+    assert all(run.stop <= r.size for r in rows for run in r.runs)

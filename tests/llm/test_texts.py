@@ -42,6 +42,15 @@ def test_mix_counts_repeated_rows_each(table):
     assert abs(sum(r.taken for r in mix) - 1.5 * 4 * 118) <= 4 * 3
 
 
+def test_mix_names_the_words_it_takes(table):
+    texts = ODD | {i: prose(i % 50) for i in range(10, 200)}
+    mix = mixing.mix_sources(table(texts), [3, 1, 2], block=8, shard_docs=50).collect()
+    for r in mix:
+        times = Counter(i for run in r.runs for _ in range(run.times) for i in range(run.start, run.stop))
+        assert sum(times.values()) == r.taken and set(times) <= set(range(r.size)) and max(times.values(), default=0) <= 2
+    assert any(0 < r.taken < r.size for r in mix) and any(r.taken > r.size for r in mix)
+
+
 def test_url_rules_and_templates(spark):
     rules = [("net", "/", "block"), ("a.net", "/en/", "allow")]
     urls = {1: "http://X.A.net/en/1?q", 2: "http://a.net/de/1", 3: "http://anet/en/1", 4: None, 5: "no scheme", 6: "http://a.net?x"}
