@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgledger.llm import decontamination, exact_copies, language_model, licences, lines, mixing, simhash, toxicity, url_filter
+from orgledger.llm import (
+    decontamination,
+    exact_copies,
+    language_model,
+    lexical_search,
+    licences,
+    lines,
+    mixing,
+    secret_scan,
+    simhash,
+    toxicity,
+    url_filter,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,3 +94,24 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (fold == 2).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score",
     )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: how many of each known form, and where all of them stand."""
+    found = secret_scan.scan_secrets(_table(spark, data_dir, "documents"))
+    known = F.filter("secrets", lambda s: s["kind"] != secret_scan.RANDOM)
+
+    def number(kind: str) -> F.Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *(number(kind) for kind, *_ in secret_scan.FORMS),
+        F.sha2(secret_scan.as_text(known), 256).alias("base_sha256"),
+        secret_scan.as_text(F.col("secrets")).alias("spans"),
+    )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best by their words."""
+    return lexical_search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
