@@ -81,8 +81,12 @@ def _checkpoints(crossings: list[list[int]]) -> list[Vector]:
     return found[::-1]
 
 
-def _walk(codes: str, after: Vector, state: int, last: bool) -> tuple[int, list[tuple[str, int, int]]]:
-    """The cheapest edits of a block from ``state``: the state it ends in, and letter, turn and state of each edit."""
+def _walk(codes: str, after: Vector, state: int, last: bool) -> tuple[int, list[dict]]:
+    """The cheapest edits of a block from ``state``: the state it ends in, and what each edit does."""
+
+    def insert() -> dict:
+        return {"edit": "I", "turn": -1, "state": state, "cost": INSERT}
+
     vectors = [after]
     for code in reversed(codes):
         vectors.append(_before(code, vectors[-1]))
@@ -91,17 +95,17 @@ def _walk(codes: str, after: Vector, state: int, last: bool) -> tuple[int, list[
     for i, code in enumerate(codes):
         while True:
             here, beyond = vectors[i], vectors[i + 1]
-            tight = [(letter, to) for letter, cost, to in _edits(code, state) if cost + beyond[to] == here[state]]
+            tight = [(letter, cost, to) for letter, cost, to in _edits(code, state) if cost + beyond[to] == here[state]]
             inserts = INSERT + here[_DUE[state]] == here[state]
             if not inserts or (tight and tight[0][0] < "I"):
                 break
             state = _DUE[state]
-            found.append(("I", -1, state))
-        letter, state = tight[0]
-        found.append((letter, i, state))
+            found.append(insert())
+        letter, cost, state = tight[0]
+        found.append({"edit": letter, "turn": i, "state": state, "cost": cost})
     while last and after[state]:
         state = _DUE[state]
-        found.append(("I", -1, state))
+        found.append(insert())
     return state, found
 
 
@@ -130,42 +134,46 @@ def _entry_column(exits: pa.Array) -> pa.Array:
 
 def _edit_column(codes: pa.Array, after: pa.Array, entry: pa.Array, last: pa.Array) -> pa.Array:
     rows = zip(codes.to_pylist(), after.to_pylist(), entry.to_pylist(), last.to_pylist())
-    found = [[{"edit": e, "turn": t, "state": s} for e, t, s in _walk(c, tuple(a), state, end)[1]] for c, a, state, end in rows]
-    return pa.array(found, pa.list_(pa.struct([("edit", pa.string()), ("turn", pa.int32()), ("state", pa.int32())])))
+    numbers = [(name, pa.int32()) for name in ("turn", "state", "cost")]
+    return pa.array([_walk(c, tuple(a), state, end)[1] for c, a, state, end in rows], pa.list_(pa.struct([("edit", pa.string()), *numbers])))
 
 
 def _last_mark(text: Column) -> Column:
     return F.regexp_extract(text, r"([^ \t\n\x0B\f\r])[ \t\n\x0B\f\r]*\z", 1)
 
 
-def find_faults(turns: DataFrame) -> DataFrame:
-    """Number the rows of ``turns(conv_id, turn, role, text)`` and name each one's first fault.
+def in_order(turns: DataFrame) -> DataFrame:
+    """Number the rows of ``turns(conv_id, turn, role, text)`` by conversation and turn, null turns first.
 
-    Columns: the four given ones, ``_seq`` (the place in the whole table, by conversation and turn,
-    null turns first; rows that share a turn follow role and text), ``fault`` (``blank``,
-    ``duplicate``, ``truncated`` or null) and ``illegal``, whether its role may not follow the one
-    before it.  Null roles and texts count as empty.
+    Adds ``_seq``, the place in the whole table, and ``_digest``, that of the text.  Rows that share a turn
+    follow role and digest.  Null roles and texts count as empty.
     """
     rows = turns.select("conv_id", "turn", *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")))
-    rows = rows.withColumn("_digest", F.sha2("text", 256))
-    placed = numbered(rows, ["conv_id", "turn", "role", "_digest"])
-    slim = placed.select("conv_id", "_seq", "role", "_digest", _last_mark(F.col("text")).alias("mark"))
+    return numbered(rows.withColumn("_digest", F.sha2("text", 256)), ["conv_id", "turn", "role", "_digest"])
+
+
+def find_faults(placed: DataFrame) -> DataFrame:
+    """Name the first fault of each row that `in_order` gives.
+
+    Columns: ``conv_id``, ``turn``, ``role``, ``_seq``; ``fault``, which is ``blank``, ``duplicate``,
+    ``truncated`` or null; and ``illegal``, whether the role may not follow the one before it.
+    """
+    slim = placed.select("conv_id", "turn", "_seq", "role", "_digest", _last_mark(F.col("text")).alias("mark"))
     first = slim.groupBy("conv_id", "role", "_digest").agg(F.min("_seq").alias("_seq")).select("_seq", F.lit(True).alias("first"))
     pair = F.concat(F.substring("prev.role", 1, 1), F.substring("role", 1, 1))
-    # Conversations may lack an id, so the previous row is compared null-safely by its own columns.
-    flagged = beside_previous(slim.withColumn("own", F.struct("conv_id")), "own", ["role"]).join(first, "_seq", "left").select(
-        "_seq",
+    flagged = beside_previous(slim, "conv_id", ["role"]).join(first, "_seq", "left").select(
+        "conv_id", "turn", "role", "_seq",
         F.when(F.col("mark") == "", "blank")
         .when(F.col("first").isNull(), "duplicate")
         .when(~F.col("mark").isin(".", "!", "?"), "truncated")
         .alias("fault"),
         F.coalesce(F.col("prev").isNotNull() & ~pair.isin("su", "ua", "au"), F.lit(False)).alias("illegal"),
     )
-    return placed.drop("_digest").join(flagged, "_seq").checkpoint()
+    return flagged.checkpoint()
 
 
-def repair(faults: DataFrame) -> DataFrame:
-    """The cheapest edits for the rows that `find_faults` gives, one row per edit.
+def repair(placed: DataFrame, faults: DataFrame) -> DataFrame:
+    """The cheapest edits for the rows that `in_order` and `find_faults` give, one row per edit.
 
     Columns: ``conv_id``; ``block`` and ``step``, which order a conversation's edits; ``edit`` (K
     keep, R give another role, D delete, I insert); ``role`` and ``text`` afterwards, null if deleted;
@@ -175,7 +183,7 @@ def repair(faults: DataFrame) -> DataFrame:
     checkpoints = F.arrow_udf(_checkpoint_column, "array<array<bigint>>")
     leave = F.arrow_udf(_exit_column, "array<int>")
     enter = F.arrow_udf(_entry_column, "array<int>")
-    edit = F.arrow_udf(_edit_column, "array<struct<edit:string,turn:int,state:int>>")
+    edit = F.arrow_udf(_edit_column, "array<struct<edit:string,turn:int,state:int,cost:int>>")
 
     side = max(2, math.isqrt(faults.count()))
     letter = F.when(F.substring("role", 1, 1).isin("s", "u", "a"), F.substring("role", 1, 1)).otherwise("x")
@@ -199,18 +207,17 @@ def repair(faults: DataFrame) -> DataFrame:
         "conv_id", "block", F.posexplode(edit("codes", "after", "entry", "last")).alias("step", "e")
     )
     edits = edits.select(
-        "conv_id", "block", "step", "e.edit", "e.state", F.when(F.col("e.turn") >= 0, F.col("block") + F.col("e.turn")).alias("_seq")
+        "conv_id", "block", "step", "e.edit", "e.state", F.col("e.cost").cast("bigint").alias("cost"),
+        F.when(F.col("e.turn") >= 0, F.col("block") + F.col("e.turn")).alias("_seq"),
     )
-    given = faults.select("_seq", F.col("role").alias("_role"), "text", "fault")
+    given = placed.select("_seq", F.col("role").alias("_role"), "text")
     due = F.when(F.col("state") == USER, NAMES[USER]).otherwise(NAMES[ASSISTANT])
     kept = F.col("edit") != "D"
-    unfinished = F.when(kept & (F.col("fault") == "truncated"), UNFINISHED).otherwise(0)
-    cost = F.when(F.col("edit") == "K", KEEP).when(F.col("edit") == "D", DELETE).otherwise(REROLE) + unfinished
     return edits.join(given, "_seq", "left").select(
         "conv_id", "block", "step", "edit",
         F.when(F.col("edit") == "K", F.col("_role")).when(kept, due).alias("role"),
         F.when(kept, F.coalesce("text", F.lit(""))).alias("text"),
-        cost.cast("bigint").alias("cost"),
+        "cost",
     )
 
 
@@ -255,7 +262,8 @@ def repair_reports(turns: DataFrame) -> DataFrame:
     letters of the cheapest edits; and ``repaired_sha256``, the digest of the repaired turns, a line of
     ``role:text`` each.  Null turn numbers come first and leave no gap; an empty table gives no rows.
     """
-    faults = find_faults(turns)
+    placed = in_order(turns)
+    faults = find_faults(placed)
 
     def number(name: str) -> Column:
         return F.count_if(F.col("fault") == name).alias(name)
@@ -266,5 +274,5 @@ def repair_reports(turns: DataFrame) -> DataFrame:
         *(number(name) for name in ("blank", "duplicate", "truncated")),
         F.count_if("illegal").alias("illegal"),
     )
-    repaired = _sum_up(repair(faults)).withColumnRenamed("conv_id", "_conv")
+    repaired = _sum_up(repair(placed, faults)).withColumnRenamed("conv_id", "_conv")
     return counts.join(repaired, F.col("conv_id").eqNullSafe(F.col("_conv"))).drop("_conv")
