@@ -20,8 +20,11 @@ _ATTRS = r"""(?:(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?=>)|[^>]*)"""
 COMMENT_OR_SCRIPT = rf"(?is)<!--.*?-->|<script\b{_ATTRS}>.*?</script\s*>"
 _OPEN_TAG_ATTRS = rf"(?is)^<script\b({_ATTRS})>"
 _SCRIPT_BODY = rf"(?is)^<script\b{_ATTRS}>(.*)</script\s*>$"
-_ATTR_VALUE = r"""(?is)(?:^|\s){name}\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
-_ATTR_PRESENT = r"(?is)(?:^|\s){name}\s*="
+# One attribute: its name, and its value with any quotes.  Matched one after another, so that text inside a
+# value is never taken for an attribute.
+_ATTR = r"""([^\s/>=][^\s/>=]*+)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+))?+"""
+# A tag begins with a letter, or with a mark that ends an element or opens a declaration.
+_TAG = rf"(?s)<(?=[A-Za-z/!?]){_ATTRS}>"
 
 
 def decode_utf8(content: Column) -> Column:
@@ -30,14 +33,13 @@ def decode_utf8(content: Column) -> Column:
 
 
 def attribute_value(attrs: Column, name: str) -> Column:
-    """Value of one attribute in a tag's attribute text, quotes removed; null if absent."""
-    pattern = _ATTR_VALUE.format(name=name)
-    value = F.concat(
-        F.regexp_extract(attrs, pattern, 1),
-        F.regexp_extract(attrs, pattern, 2),
-        F.regexp_extract(attrs, pattern, 3),
-    )
-    return F.when(attrs.rlike(_ATTR_PRESENT.format(name=name)), value)
+    """Value of one attribute in a tag's attribute text, quotes removed; null if absent.
+
+    Names are compared in lower case; of repeated attributes the first counts, and one without a value is empty.
+    """
+    names = F.transform(F.regexp_extract_all(attrs, F.lit(_ATTR), 1), F.lower)
+    value = F.get(F.regexp_extract_all(attrs, F.lit(_ATTR), 2), F.array_position(names, name).cast("int") - 1)
+    return F.regexp_replace(value, r"""(?s)^(["'])(.*)\1$""", "$2")
 
 
 def script_elements(html: Column) -> Column:
@@ -136,7 +138,7 @@ def heading_text(html: Column, tag: str = "h1", css_class: str = "charity_header
 
     first = F.get(F.filter(elements, has_class), 0)
     inner = F.regexp_extract(first, rf"(?is)^<{tag}\b{_ATTRS}>(.*)</{tag}\s*>$", 1)
-    text = F.regexp_replace(inner, rf"(?s)<{_ATTRS}>", "")
+    text = F.regexp_replace(inner, _TAG, "")
     has_ref = F.instr(text, "&") > 0
     jvm_text, covered = _decode_refs(text)
     python_text = _unescape_and_strip(F.when(has_ref & ~covered, text))

@@ -111,7 +111,9 @@ def compat_records(fetched: DataFrame) -> DataFrame:
     )
 
     ld_ok = F.coalesce(is_single_json_object(F.col("ld_body")), F.lit(False))
-    v = F.when(ld_ok, F.try_parse_json(F.col("ld_body")))
+    # Variants refuse repeated keys; reading known fields does not, and the last value counts.
+    fields = F.from_json("ld_body", "struct<name:variant,url:variant,nonprofitStatus:variant,review:variant>")
+    v = F.when(ld_ok, F.coalesce(F.try_parse_json(F.col("ld_body")), F.to_variant_object(fields)))
     name_t = variant_type(v, "$.name")
     ld_name = F.when(name_t == "STRING", F.variant_get(v, "$.name", "string")).when(name_t.rlike("^(BIGINT|INT|DECIMAL|DOUBLE)"), F.get_json_object("ld_body", "$.name"))
     ld_url = F.when(variant_type(v, "$.url") == "STRING", F.variant_get(v, "$.url", "string"))

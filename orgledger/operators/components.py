@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orgledger.operators.sequence import splittable
 from orgledger.session import work_dir
 
 
@@ -20,7 +21,7 @@ def _fold(links: DataFrame, larger: bool) -> DataFrame:
     if larger:
         side = side.union(links.select("a", "b"))
     least = side.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    near = side.join(least, "u")
+    near = side.join(splittable(least), "u")
     moved = near.where(F.col("v") > F.col("u")) if larger else near.where(F.col("v") != F.col("m"))
     out = moved.select(F.col("m").alias("a"), F.col("v").alias("b"))
     if not larger:

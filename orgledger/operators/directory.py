@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orgledger.operators.components import connected_components
 from orgledger.operators.registry import latest_per_ein, state_group
+from orgledger.operators.sequence import splittable
 
 WORD = r"[\p{L}\p{M}\p{Nd}]+"
 
@@ -33,11 +34,11 @@ def organisation_families(store: DataFrame) -> DataFrame:
     used = keyed.select("ein", F.inline(contacts)).where("value != ''").distinct()
     # Each contact links its organisations to the first one, so a contact shared by many stays cheap.
     first = used.groupBy("kind", "value").agg(F.min("ein").alias("a"))
-    links = used.join(first, ["kind", "value"]).select("a", F.col("ein").alias("b")).where("a != b")
+    links = used.join(splittable(first), ["kind", "value"]).select("a", F.col("ein").alias("b")).where("a != b")
     groups = connected_components(links)
     all_eins = keyed.select("ein").distinct()
     members = all_eins.join(groups, F.col("ein") == F.col("node"), "left").select("ein", F.coalesce("component", "ein").alias("family"))
-    return members.join(members.groupBy("family").agg(F.count(F.lit(1)).alias("members")), "family").select("ein", "family", "members")
+    return members.join(splittable(members.groupBy("family").agg(F.count(F.lit(1)).alias("members"))), "family").select("ein", "family", "members")
 
 
 def word_index(store: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def write_word_index(store: DataFrame, path: str) -> None:
 
 def with_word_spread(index: DataFrame) -> DataFrame:
     """The index plus ``orgs``, the number of organisations that use the word, to rank rare words higher."""
-    return index.join(index.groupBy("word").agg(F.count(F.lit(1)).alias("orgs")), "word").select(
+    return index.join(splittable(index.groupBy("word").agg(F.count(F.lit(1)).alias("orgs"))), "word").select(
         "word", "ein", "in_name", "in_mission", "orgs"
     )
 

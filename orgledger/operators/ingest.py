@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from orgledger.operators import pages as PG
 from orgledger.operators.pages import RECORD_FIELDS, STORE_COLUMNS
+from orgledger.operators.store import conform
 from orgledger.session import work_dir
 from orgledger.sources.key_lists import header_key_filter, key_list_scan
 
@@ -148,8 +149,8 @@ def ingest_keys(keys: DataFrame, store: DataFrame | None, archive: DataFrame, ma
     rec = _materialize(replayed_records(pending, archive, materialize), materialize)
     named = rec.where(_has_name()).select(*STORE_COLUMNS)
     if store is not None:
-        kept = store.join(named.select("ein"), "ein", "left_anti").select(*store.columns)
-        new_store = kept.unionByName(named.select(*store.columns))
+        kept = store.join(named.select("ein"), "ein", "left_anti")
+        new_store = conform(kept, store).unionByName(conform(named, store))
     else:
         new_store = named
     missing = F.filter(

@@ -15,6 +15,7 @@ from orgledger.operators.pages import STORE_COLUMNS
 from orgledger.operators.registry import latest_per_ein, normalised_ein, state_group
 from orgledger.operators.ingest import records_for, stored_keys
 from orgledger.operators.sequence import with_previous
+from orgledger.operators.store import conform
 from orgledger.session import work_dir
 from orgledger.sources.registry_files import REGISTRY_COLUMNS
 
@@ -211,8 +212,8 @@ def first_success_runs(archive: DataFrame, store: DataFrame) -> DataFrame:
 def store_after_run(store: DataFrame, firsts: DataFrame, run_id) -> DataFrame:
     """The store as it stands after ``run_id``: original rows plus keys first stored by then."""
     added = firsts.where(F.col("run_id") <= F.lit(run_id)).select(*STORE_COLUMNS)
-    kept = store.join(added.select("ein"), "ein", "left_anti").select(*store.columns)
-    return kept.unionByName(added.select(*store.columns))
+    kept = store.join(added.select("ein"), "ein", "left_anti")
+    return conform(kept, store).unionByName(conform(added, store))
 
 
 def profile_changes_over_time(archive: DataFrame) -> DataFrame:

@@ -17,6 +17,15 @@ from pyspark.sql import functions as F
 from orgledger.session import work_dir
 
 
+def splittable(grouped: DataFrame) -> DataFrame:
+    """A table of one row per key, dealt out anew so that a join with its key's many rows can be split.
+
+    Adaptive execution splits a hot key only where both sides of the join come straight from a
+    shuffle; a table that was just grouped by the key does not.
+    """
+    return grouped.repartition(int(grouped.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def numbered(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
     """``df`` plus ``_seq``: consecutive numbers from 0 in the order of ``order``."""
     spark = df.sparkSession

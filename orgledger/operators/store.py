@@ -13,11 +13,13 @@ import json
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from orgledger.operators.pages import STORE_COLUMNS
+from orgledger.operators.sequence import splittable
+from orgledger.session import work_dir
 from orgledger.sources.folders import WriteOnceFolders
 
 # The columns a standardised profile table carries, in the order they are added.
@@ -172,9 +174,20 @@ def check_columns(store_df: DataFrame, writes: DataFrame, extra: tuple[str, ...]
         raise ValueError(f"columns not in the store: {unknown}")
 
 
-def _conform(df: DataFrame, columns: list[str], schema: StructType) -> DataFrame:
-    types = {f.name: f.dataType for f in schema.fields}
-    return df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast(types[c]).alias(c) for c in columns])
+def _conformed(df: DataFrame, like: DataFrame) -> list[Column]:
+    return [(F.col(f"`{f.name}`") if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in like.schema.fields]
+
+
+def conform(df: DataFrame, like: DataFrame) -> DataFrame:
+    """``df`` with exactly the columns and types of ``like``; columns that it lacks become null."""
+    return df.select(*_conformed(df, like))
+
+
+def _one_per_key(store_df: DataFrame, writes: DataFrame, key: str, order: tuple[str, ...], pick) -> DataFrame:
+    """The write that ``pick`` (``F.max`` or ``F.min``) chooses by ``order`` for each non-null key, in the store's columns."""
+    row = F.struct(*order, *[c.alias(f"_{i}") for i, c in enumerate(_conformed(writes, store_df))]).alias("w")
+    chosen = writes.where(F.col(key).isNotNull()).select(F.col(key).alias("k"), row).groupBy("k").agg(pick("w").alias("w"))
+    return chosen.select(*[F.col(f"w._{i}").alias(c) for i, c in enumerate(store_df.columns)])
 
 
 def upsert_replace(store_df: DataFrame, writes: DataFrame, key: str = "ein", order: tuple[str, ...] = ("batch_id", "seq")) -> DataFrame:
@@ -184,27 +197,20 @@ def upsert_replace(store_df: DataFrame, writes: DataFrame, key: str = "ein", ord
     added; stored rows whose key is never written stay.
     """
     check_columns(store_df, writes, order)
-    cols = store_df.columns
-    payload = [c for c in cols]
-    keyed = writes.where(F.col(key).isNotNull())
-    last = keyed.groupBy(key).agg(F.max(F.struct(*order, *[F.col(c).alias(f"_{i}") for i, c in enumerate(payload)])).alias("w"))
-    new_rows = last.select(*[F.col(f"w._{i}").alias(c) for i, c in enumerate(payload)])
-    null_rows = _conform(writes.where(F.col(key).isNull()), cols, store_df.schema)
-    kept = store_df.join(new_rows.select(key), key, "left_anti").select(*cols)
-    return kept.unionByName(_conform(new_rows, cols, store_df.schema)).unionByName(null_rows)
+    new_rows = _one_per_key(store_df, writes, key, order, F.max)
+    null_rows = conform(writes.where(F.col(key).isNull()), store_df)
+    kept = store_df.join(new_rows.select(key), key, "left_anti")
+    return conform(kept, store_df).unionByName(new_rows).unionByName(null_rows)
 
 
 def insert_ignore(store_df: DataFrame, writes: DataFrame, key: str = "ein", order: tuple[str, ...] = ("batch_id", "seq")) -> DataFrame:
     """Stored rows win; among new keys the first write (by ``order``) wins."""
     check_columns(store_df, writes, order)
-    cols = store_df.columns
-    keyed = writes.where(F.col(key).isNotNull())
-    first = keyed.groupBy(key).agg(F.min(F.struct(*order, *[F.col(c).alias(f"_{i}") for i, c in enumerate(cols)])).alias("w"))
-    new_rows = first.select(*[F.col(f"w._{i}").alias(c) for i, c in enumerate(cols)])
+    new_rows = _one_per_key(store_df, writes, key, order, F.min)
     stored_keys = store_df.where(F.col(key).isNotNull()).select(key)
     added = new_rows.join(stored_keys, key, "left_anti")
-    null_rows = _conform(writes.where(F.col(key).isNull()), cols, store_df.schema)
-    return store_df.unionByName(_conform(added, cols, store_df.schema)).unionByName(null_rows)
+    null_rows = conform(writes.where(F.col(key).isNull()), store_df)
+    return store_df.unionByName(conform(added, store_df)).unionByName(null_rows)
 
 
 @dataclass
@@ -214,13 +220,56 @@ class AbortResult:
     accepted: DataFrame
 
 
+def _decide(pairs: DataFrame, state: DataFrame, key: str, batch: str) -> DataFrame:
+    """Decide every batch of ``state(batch, ok)`` that the decisions so far settle."""
+    p = pairs.select(batch, key).join(splittable(state), batch)
+    per_key = p.groupBy(key).agg(
+        F.min(F.when(F.col("ok").isNull(), F.col(batch))).alias("first_open"),
+        F.min(F.when(F.col("ok"), F.col(batch))).alias("first_accepted"),
+    )
+    view = p.where(F.col("ok").isNull()).select(batch, key).join(splittable(per_key), key)
+    second = view.where(F.col(batch) > F.col("first_open")).groupBy(key).agg(F.min(batch).alias("second_open"))
+    waits = F.when(F.col("first_open") != F.col(batch), F.col("first_open"))
+    found = view.join(splittable(second), key, "left").groupBy(batch).agg(
+        F.bool_or(F.coalesce(F.col("first_accepted") < F.col(batch), F.lit(False))).alias("blocked"),
+        F.min(waits).alias("before"),
+        # Whether one open batch alone comes before this one, over all keys.
+        (F.bool_and(waits.isNull() | F.col("second_open").eqNullSafe(F.col(batch))) & F.min(waits).eqNullSafe(F.max(waits))).alias("alone"),
+    )
+    decided = F.when(F.col("ok").isNotNull(), F.col("ok")).when(F.col("blocked"), False).when(F.col("before").isNull(), True)
+    state = state.join(found, batch, "left").select(batch, decided.alias("ok"), F.when(F.col("alone"), F.col("before")).alias("before")).checkpoint()
+    return _follow_chains(state, batch)
+
+
+def _follow_chains(state: DataFrame, batch: str) -> DataFrame:
+    """Decide open batches that depend on the one ``before`` them alone, directly or through others.
+
+    Such a batch is accepted exactly when the one before is rejected.  Each step replaces a batch's
+    link by the link of the batch it leads to, so a chain of n batches takes log2(n) steps.
+    """
+    links = state.where("ok is null and before is not null").select(batch, F.col("before").alias("to"), F.lit(True).alias("flip")).checkpoint()
+    while links.limit(1).count():
+        onward = links.select(F.col(batch).alias("to"), F.col("to").alias("next"), F.col("flip").alias("again"))
+        longer = links.join(onward, "to", "left").select(
+            batch,
+            F.coalesce("next", "to").alias("to"),
+            (F.col("flip") != F.coalesce("again", F.lit(False))).alias("flip"),
+            F.col("next").isNotNull().alias("moved"),
+        ).checkpoint()
+        if not longer.where("moved").limit(1).count():
+            break
+        links = longer.drop("moved")
+    ends = state.select(F.col(batch).alias("to"), F.col("ok").alias("end"))
+    followed = links.join(ends, "to").select(batch, (F.col("end") != F.col("flip")).alias("then"))
+    return state.join(followed, batch, "left").select(batch, F.coalesce("ok", "then").alias("ok")).checkpoint()
+
+
 def insert_abort(
     store_df: DataFrame,
     writes: DataFrame,
     key: str = "ein",
     batch: str = "batch_id",
     order: str = "seq",
-    checkpoint: bool = True,
 ) -> AbortResult:
     """Apply batches in order; a batch holding any conflicting key is rejected whole.
 
@@ -228,43 +277,26 @@ def insert_abort(
     or occurs twice in its batch.  Acceptance of a batch depends on earlier acceptances, so
     batches are decided in rounds: a batch is rejected as soon as an earlier accepted batch holds
     one of its keys, and accepted once every earlier batch sharing one of its keys is decided.
-    Each round is two grouped aggregations over distinct (batch, key) pairs, so no pairs of batches
-    are ever formed.  The earliest undecided batch is always decided, so the rounds end.
+    Where a single open batch stands in the way, its decision settles the later one's, and chains of
+    such batches are followed in steps that double in length (see `_follow_chains`).
+    Each round groups distinct (batch, key) pairs, so no pairs of batches are ever formed.  The
+    earliest undecided batch is always decided, so the rounds end.
     """
     check_columns(store_df, writes, (batch, order))
-    spark = writes.sparkSession
+    work_dir(writes.sparkSession)
     keyed = writes.where(F.col(key).isNotNull())
     pairs = keyed.groupBy(batch, key).agg(F.count(F.lit(1)).alias("n"))
     stored0 = store_df.where(F.col(key).isNotNull()).select(key).distinct().withColumn("in_store", F.lit(True))
-    pairs = pairs.join(stored0, key, "left").select(batch, key, (F.col("n") > 1).alias("repeated"), F.coalesce("in_store", F.lit(False)).alias("in_store"))
-    if checkpoint:
-        pairs = pairs.checkpoint()
-    batches = writes.select(batch).distinct()
-    base = pairs.groupBy(batch).agg(F.bool_or(F.col("repeated") | F.col("in_store")).alias("base_reject"))
-    # decision: True accepted, False rejected, null undecided
-    state = batches.join(base, batch, "left").select(batch, F.when(F.col("base_reject"), F.lit(False)).alias("ok"))
-    # Batches without any non-null key cannot conflict.
-    state = state.join(pairs.select(batch).distinct().withColumn("has_keys", F.lit(True)), batch, "left").select(
-        batch, F.when(F.col("has_keys").isNull(), F.lit(True)).otherwise(F.col("ok")).alias("ok")
+    pairs = pairs.join(splittable(stored0), key, "left").select(
+        batch, key, (F.col("n") > 1).alias("repeated"), F.coalesce("in_store", F.lit(False)).alias("in_store")
     )
-    if checkpoint:
-        state = state.checkpoint()
+    pairs = pairs.checkpoint()
+    own = pairs.groupBy(batch).agg(F.bool_or(F.col("repeated") | F.col("in_store")).alias("reject"))
+    # decision: True accepted, False rejected, null undecided; a batch without keys cannot conflict.
+    decision = F.when(F.col("reject").isNull(), True).when(F.col("reject"), False)
+    state = writes.select(batch).distinct().join(own, batch, "left").select(batch, decision.alias("ok")).checkpoint()
     while state.where(F.col("ok").isNull()).limit(1).count():
-        p = pairs.join(state, batch)
-        per_key = p.groupBy(key).agg(
-            F.min(F.when(F.col("ok").isNull(), F.col(batch))).alias("first_open"),
-            F.min(F.when(F.col("ok"), F.col(batch))).alias("first_accepted"),
-        )
-        view = p.where(F.col("ok").isNull()).join(per_key, key)
-        decide = view.groupBy(batch).agg(
-            F.bool_and(F.col("first_open") == F.col(batch)).alias("ready"),
-            F.bool_or(F.coalesce(F.col("first_accepted") < F.col(batch), F.lit(False))).alias("blocked"),
-        )
-        state = (
-            state.join(decide, batch, "left")
-            .select(batch, F.when(F.col("ok").isNotNull(), F.col("ok")).when(F.col("blocked"), False).when(F.col("ready"), True).alias("ok"))
-        )
-        state = state.checkpoint() if checkpoint else state.cache()
+        state = _decide(pairs, state, key, batch)
     accepted = state.where(F.col("ok")).select(batch)
     rejected = state.where(~F.col("ok")).select(batch)
     # Keys already stored before each batch: original rows or the earliest accepted batch.
@@ -282,15 +314,14 @@ def insert_abort(
         .where(F.col("conflict").isNotNull())
     )
     acc_writes = writes.join(accepted, batch, "left_semi")
-    cols = store_df.columns
-    new_store = store_df.unionByName(_conform(acc_writes, cols, store_df.schema))
+    new_store = store_df.unionByName(conform(acc_writes, store_df))
     return AbortResult(new_store, conflicts, accepted)
 
 
 def append_rows(store_df: DataFrame, writes: DataFrame, order: tuple[str, ...] = ("batch_id", "seq")) -> DataFrame:
     """Add every written row to a table without a key, where nothing conflicts and copies stay."""
     check_columns(store_df, writes, order)
-    return store_df.unionByName(_conform(writes, store_df.columns, store_df.schema))
+    return store_df.unionByName(conform(writes, store_df))
 
 
 def delete_by_key(store_df: DataFrame, keys: DataFrame, key: str = "ein") -> DataFrame:

@@ -157,7 +157,7 @@ def ingest_page_files(spark: SparkSession, folder: str, store: ST.TableStore, ta
     known = IG.stored_keys(current)
     pages = read_page_files(spark, folder).join(known, "ein", "left_anti")
     records = PG.extract_records(pages).checkpoint()
-    v = store.write(table, current.unionByName(PG.named(records).select(*current.columns)))
+    v = store.write(table, current.unionByName(ST.conform(PG.named(records), current)))
     seen = records.select("ein", F.when(PG.has_name(), "stored").otherwise("missing_name").alias("found"))
     seen = seen.union(known.select("ein", F.lit("already_stored")))
     outcomes = page_file_keys(spark, folder).join(seen, "ein", "left").select("ein", F.coalesce("found", F.lit("unreadable")).alias("outcome"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from orgledger.functions.csv_text import csv_fields
+from orgledger.operators.sequence import splittable
 from orgledger.session import work_dir
 from orgledger.sources.registry_files import BOM
 
@@ -53,7 +54,7 @@ def key_list_validation(key_lists: DataFrame) -> DataFrame:
         .groupBy("key")
         .agg(F.min(F.struct("list_id", "line_no")).alias("first"))
     )
-    joined = staged.join(firsts, "key", "left")
+    joined = staged.join(splittable(firsts), "key", "left")
     is_first = (F.col("first.list_id") == F.col("list_id")) & (F.col("first.line_no") == F.col("line_no"))
     status = F.coalesce(F.col("base"), F.when(is_first, "valid").otherwise("repeated"))
     return joined.select("list_id", "line_no", "key", status.alias("status"))

@@ -35,6 +35,8 @@ def test_legacy_results(spark):
         "a cause without a name loses the page": (page(causes=[{"id": 1}]), None),
         "a quote inside a text loses the page": (page(mission='Feed "all" people'), None),
     }
+    twice = page().replace(b'"name": "Food Bank"', b'"name": "Old", "name": "Food Bank"', 1)
+    cases["the last of repeated keys counts"] = (twice, {})
     rows = [(i, name, 200, html) for i, (name, (html, _)) in enumerate(cases.items())]
     found = {r.ein: r.asDict() for r in compat_records(spark.createDataFrame(rows, "fetch_id long, ein string, status int, content binary")).collect()}
     for name, (_, changed) in cases.items():

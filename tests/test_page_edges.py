@@ -117,3 +117,31 @@ def test_heading_references_match_the_python_decoder(spark):
     pages = [(f'<h1 class="charity_header__name">{t}</h1>',) for t in samples]
     got = [r[0] for r in spark.createDataFrame(pages, "html string").select(heading_text(F.col("html"))).collect()]
     assert got == [stdlib_html.unescape(t).strip() for t in samples]
+
+
+def test_attributes_are_read_from_left_to_right(spark):
+    from pyspark.sql import functions as F
+
+    from orgledger.functions.html import heading_text, script_elements
+
+    # Made-up tags: attribute names inside other values, repeated and bare attributes, text that looks like a tag.
+    scripts = {
+        '<script data-note="set type=json now" type="application/ld+json">{}</script>': "application/ld+json",
+        "<script data-note='a type=\"x\"'>{}</script>": None,
+        "<script async TYPE=module src=/a/type=b.js>{}</script>": "module",
+        '<script type = "a>b" async>{}</script>': "a>b",
+        "<script type>{}</script>": "",
+        "<script>{}</script>": None,
+    }
+    found = spark.createDataFrame([(s,) for s in scripts], "html string").select(script_elements(F.col("html"))).collect()
+    assert [(r[0][0]["type"], r[0][0]["body"]) for r in found] == [(t, "{}") for t in scripts.values()]
+    assert [M.scripts(s)[0][0] or "" for s in scripts] == [t or "" for t in scripts.values()]
+
+    headings = {
+        '<h1 title="x class=y" class="charity_header__name">One</h1>': "One",
+        '<h1 title="class=charity_header__name">No</h1><h1 class=charity_header__name>Two</h1>': "Two",
+        '<h1 class="charity_header__name">Cats < Dogs <b title="a>b">Inc</b><br/></h1>': "Cats < Dogs Inc",
+        '<h1 class="charity_header__name">5 <6 &amp; <!x>7</h1>': "5 <6 & 7",
+    }
+    found = spark.createDataFrame([(s,) for s in headings], "html string").select(heading_text(F.col("html"))).collect()
+    assert [r[0] for r in found] == list(headings.values())

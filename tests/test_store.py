@@ -4,15 +4,18 @@ The hand-made rows below are made up for the tests.
 """
 
 import os
+import time
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from orgledger.operators import ingest, reports
 from orgledger.operators import store as ST
 from orgledger.operators.pages import STORE_COLUMNS
-from orgledger.plans import jobs
+from orgledger.plans import jobs, workflows
 from orgledger.sources.tables import read_table
+from orgledger.streaming import jobs as streams
 
 SCHEMA = "name string, rating double, ein string, categories string, website string, address string, phone string, mission string, review string, nonprofitStatus string"
 WSCHEMA = "batch_id bigint, seq bigint, " + SCHEMA
@@ -74,6 +77,55 @@ def test_insert_abort_chain_of_batches(spark):
     assert res.store.count() == 1 + 1 + 2 + 1
 
 
+def test_insert_abort_follows_long_chains(spark):
+    # Each batch shares a key with the next one, so every second batch is accepted.
+    n = 2000
+    rows = [(b, 2 * b + i, *_row(f"K{b + i}")) for b in range(n) for i in range(2)]
+    # A batch that depends on two open ones, and a chain behind it.
+    rows += [(n, 9001, *_row("K500")), (n, 9002, *_row("K900")), (n, 9003, *_row("X")), (n + 1, 9004, *_row("X")), (n + 1, 9005, *_row("Y")), (n + 2, 9006, *_row("Y"))]
+    writes = spark.createDataFrame(rows, WSCHEMA)
+    profiles = spark.createDataFrame([], SCHEMA)
+    start = time.monotonic()
+    found = {tuple(r) for r in ST.insert_abort(profiles, writes).conflicts.select("batch_id", "ein", "conflict").collect()}
+    assert found == abort_model([], [r.asDict() for r in writes.collect()])
+    # One round per batch would take many minutes.
+    assert time.monotonic() - start < 120
+
+
+def test_a_standardised_store_takes_every_kind_of_write(spark, data_root, tmp_path):
+    d = os.path.join(data_root, "sf0.01")
+    store = ST.TableStore(spark, str(tmp_path / "store"))
+    store.adopt("profiles", f"{d}/profiles.parquet", key="ein")
+    workflows.standardize_table(store)
+    wide, plain = store.read("profiles"), read_table(spark, d, "profiles")
+    writes, lists, archive = (read_table(spark, d, t) for t in ("profile_writes", "key_lists", "fetched_pages"))
+
+    def replay(table):
+        return reports.store_after_run(table, reports.first_success_runs(archive, table), 3)
+
+    def stream(table):
+        root = tmp_path / f"stream{len(table.columns)}"
+        rows = streams.file_stream(spark, d, "fetched_pages.parquet", archive.schema)
+        return streams.page_stream_ingest(spark, rows, table, str(root / "sink"), str(root / "checkpoint"))
+
+    actions = [
+        lambda t: ST.upsert_replace(t, writes.drop("mission")),
+        lambda t: ST.insert_ignore(t, writes.drop("mission")),
+        lambda t: ST.insert_abort(t, writes).store,
+        lambda t: ingest.incremental_ingest(lists, t, archive).store,
+        replay,
+        stream,
+    ]
+    known = {r.ein: r.id for r in wide.collect()}
+    for act in actions:
+        after = act(wide)
+        assert after.columns == wide.columns
+        rows, narrow = after.collect(), act(plain).collect()
+        key = str
+        assert sorted((tuple(r[c] for c in STORE_COLUMNS) for r in rows), key=key) == sorted((tuple(r[c] for c in STORE_COLUMNS) for r in narrow), key=key)
+        assert all(r.id in (None, known.get(r.ein)) for r in rows)
+
+
 def test_upsert_replace_whole_row_and_null_keys(spark):
     profiles = spark.createDataFrame([_row("A", "old", 1.0), _row(None, "nullkey"), _row("B", "keep", 2.0)], SCHEMA)
     writes = spark.createDataFrame(
