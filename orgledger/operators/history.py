@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from orgledger.operators import pages as PG
 from orgledger.operators.pages import RECORD_FIELDS
-from orgledger.operators.sequence import beside_previous, medians, numbered, with_previous
+from orgledger.operators.registry import normalised_ein
+from orgledger.operators.sequence import as_of, beside_previous, medians, numbered, with_previous
 
 
 def extraction_drift(archive: DataFrame) -> DataFrame:
@@ -80,3 +81,17 @@ def profile_history(archive: DataFrame) -> DataFrame:
         (F.when(goes_on, F.col("_row")).otherwise(F.col("last") + 1) - F.col("row")).alias("pages"),
         *RECORD_FIELDS,
     )
+
+
+def profile_at_filing(extract_files: DataFrame, registry: DataFrame, archive: DataFrame) -> DataFrame:
+    """Every registry filing with the profile its organisation had when it was published.
+
+    A profile counts from its fetch until the next named one; filings before the first have none.
+    Filings without a usable EIN are left out.
+    """
+    filings = registry.select("file_id", "line_no", normalised_ein(F.col("EIN")).alias("ein"), "ASSET_AMT").where("ein is not null")
+    filings = filings.join(extract_files.select("file_id", "published_at"), "file_id", "left")
+    profiles = PG.named(PG.extract_records(archive, "requested_at").dropDuplicates(["fetch_id"]))
+    carry = ["fetch_id", "requested_at", "name", "rating"]
+    found = as_of(filings, profiles.select("ein", *carry), "ein", "published_at", "requested_at", "fetch_id", carry)
+    return found.select("file_id", "line_no", "ein", "published_at", "ASSET_AMT", "latest.*")

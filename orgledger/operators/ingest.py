@@ -9,6 +9,7 @@ in the archive scan's own tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -55,13 +56,13 @@ def slim_requests(archive: DataFrame) -> DataFrame:
     return archive.select("ein", "requested_at", "fetch_id", "status")
 
 
-def latest_requests(archive: DataFrame) -> DataFrame:
+def latest_requests(archive: DataFrame, *keep: str) -> DataFrame:
     """Per ein: the latest request (greatest requested_at, then fetch_id) and its status.
 
-    Page bodies are not read.
+    ``keep`` may name ``requested_at``.  Page bodies are not read.
     """
     latest = slim_requests(archive).groupBy("ein").agg(F.max(F.struct("requested_at", "fetch_id", "status")).alias("l"))
-    return latest.select("ein", F.col("l.fetch_id").alias("fetch_id"), F.col("l.status").alias("status"))
+    return latest.select("ein", F.col("l.fetch_id").alias("fetch_id"), F.col("l.status").alias("status"), *[F.col(f"l.{c}").alias(c) for c in keep])
 
 
 def latest_for_keys(keys: DataFrame, archive: DataFrame) -> DataFrame:
@@ -143,10 +144,17 @@ def ingest_keys(keys: DataFrame, store: DataFrame | None, archive: DataFrame, ma
     working folder (``spark.checkpoint.dir``), so the store, the outcomes and the records are
     all read from that one result.
     """
+    return ingest_records(keys, store, lambda pending: replayed_records(pending, archive, materialize), materialize)
+
+
+def ingest_records(
+    keys: DataFrame, store: DataFrame | None, replay: Callable[[DataFrame], DataFrame], materialize: bool = True
+) -> IngestResult:
+    """The ingest with any source of records: ``replay`` gives ``ein, fetched`` and the record fields of pending keys."""
     keys = keys.select("ein")
     known = stored_keys(store) if store is not None else None
     pending = keys.join(known, "ein", "left_anti") if known is not None else keys
-    rec = _materialize(replayed_records(pending, archive, materialize), materialize)
+    rec = _materialize(replay(pending), materialize)
     named = rec.where(_has_name()).select(*STORE_COLUMNS)
     if store is not None:
         kept = store.join(named.select("ein"), "ein", "left_anti")

@@ -64,6 +64,34 @@ def beside_previous(seq: DataFrame, key: str, carry: list[str]) -> DataFrame:
     return joined.withColumn("prev", F.when(same, F.col("_prev"))).drop("_pkey", "_prev")
 
 
+def as_of(
+    rows: DataFrame, events: DataFrame, key: str, at: str, since: str, tie: str, carry: list[str], chunk: int = 1 << 16
+) -> DataFrame:
+    """``rows`` plus ``latest``: the ``carry`` columns of the key's last event by then, null if there was none.
+
+    An event counts from its time ``since`` on, for rows with the same or a later time ``at``; of events at
+    one time the highest ``tie`` counts.  Rows without a key or time get none.
+
+    Rows and events are numbered together in order of key and time.  The last event is looked up among
+    ``chunk`` neighbours at most, then among the chunks before, so a key's rows never meet in one task.
+    """
+    mine = rows.select(F.col(key).alias("_key"), F.col(at).alias("_at"), F.lit(1).alias("_kind"), F.lit(None).alias("_tie"), F.struct(*rows.columns).alias("_row"))
+    other = events.where(F.col(key).isNotNull() & F.col(since).isNotNull()).select(
+        F.col(key).alias("_key"), F.col(since).alias("_at"), F.lit(0).alias("_kind"), F.col(tie).alias("_tie"), F.struct(*carry).alias("_event")
+    )
+    both = numbered(mine.unionByName(other, allowMissingColumns=True), ["_key", "_at", "_kind", "_tie"])
+    both = both.withColumn("_chunk", F.floor(F.col("_seq") / chunk))
+    near = Window.partitionBy("_key", "_chunk").orderBy("_seq")
+    within = both.withColumn("_near", F.last("_event", ignorenulls=True).over(near))
+    ends = both.where("_event is not null").groupBy("_key", "_chunk").agg(F.max_by("_event", "_seq").alias("_last"))
+    # A chunk without events needs those before it too, and a key has few chunks.
+    chunks = both.where("_kind = 1").select("_key", "_chunk").distinct().join(ends, ["_key", "_chunk"], "full")
+    before = Window.partitionBy("_key").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    far = chunks.select("_key", "_chunk", F.last("_last", ignorenulls=True).over(before).alias("_far"))
+    found = within.where("_kind = 1").join(splittable(far), ["_key", "_chunk"], "left")
+    return found.select("_row.*", F.when(F.col("_at").isNotNull(), F.coalesce("_near", "_far")).alias("latest"))
+
+
 def medians(rows: DataFrame, group: str, value: str, width: int = 1_000_000) -> DataFrame:
     """Exact median of the integer column ``value`` per ``group``: ``group, median``; nulls are left out.
 

@@ -393,6 +393,8 @@ UNION ALL SELECT {_STORE_COLS} FROM last
 UNION ALL SELECT {_STORE_COLS} FROM profile_writes WHERE ein IS NULL
 """
 
+UPSERT_LATEST_BATCH_SQL = UPSERT_REPLACE_SQL.replace("profile_writes", "(SELECT * FROM profile_writes WHERE batch_id = (SELECT max(batch_id) FROM profile_writes))")
+
 INSERT_IGNORE_SQL = f"""
 WITH first AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ein ORDER BY batch_id, seq) AS rn

@@ -15,10 +15,12 @@ from orgledger.operators import registry as RG
 from orgledger.operators import reports as RP
 from orgledger.operators import store as ST
 from orgledger.operators.compat import compat_records
+from orgledger.operators.latest_records import LatestRecords
 from orgledger.session import scratch_path, work_dir
 from orgledger.sources import key_lists as KL
 from orgledger.sources import registry_files as RF
 from orgledger.sources.page_archive import PageArchive, fetch_run
+from orgledger.sources.parted_table import PartedTable
 from orgledger.sources.sinks import read_csv_text, write_csv, write_json_document, write_json_lines
 from orgledger.sources.tables import DATASET_TABLES, read_table, table_path
 from orgledger.streaming import jobs as SJ
@@ -177,6 +179,19 @@ def incremental_ingest(spark, data_dir):
     return store.read(PROFILES, v)
 
 
+def ingest_new_pages(spark, data_dir):
+    """Ingest twice, before and after the latest crawl; the second time only that crawl's pages are read."""
+    crawls, lists = _t(spark, data_dir, "fetched_pages"), _t(spark, data_dir, "key_lists")
+    store, archive = _store(spark, data_dir), PageArchive(spark, scratch_path(spark, "archive"))
+    latest, keys = crawls.agg(F.max("run_id").alias("run_id")), IG.distinct_keys(lists)
+    index = LatestRecords(archive, parts=8)
+    for name, how in (("earlier", "left_anti"), ("latest", "left_semi")):
+        archive.append(crawls.join(latest, "run_id", how), name=name)
+        index.update()
+        store.write(PROFILES, IG.ingest_records(keys, store.read(PROFILES), index.replay).store)
+    return store.read(PROFILES)
+
+
 def ingest_dry_run(spark, data_dir):
     return IG.ingest_dry_run(_t(spark, data_dir, "key_lists"), _t(spark, data_dir, "fetched_pages"))
 
@@ -256,6 +271,17 @@ def upsert_replace(spark, data_dir):
     return store.read(PROFILES, v)
 
 
+def upsert_latest_batch(spark, data_dir):
+    """The newest write batch in a store kept in parts, of which only those with its keys are rewritten."""
+    work_dir(spark)
+    writes = _t(spark, data_dir, "profile_writes")
+    newest = writes.join(writes.agg(F.max("batch_id").alias("batch_id")), "batch_id", "left_semi")
+    table = PartedTable(spark, scratch_path(spark, "parted-store"))
+    table.create(_t(spark, data_dir, "profiles"))
+    table.change(newest, ST.upsert_replace)
+    return table.read()
+
+
 def insert_ignore(spark, data_dir):
     store = _store(spark, data_dir)
     v = store.write(PROFILES, ST.insert_ignore(store.read(PROFILES), _t(spark, data_dir, "profile_writes")))
@@ -567,3 +593,7 @@ def fetch_latency_by_run(spark, data_dir):
 
 def profile_history(spark, data_dir):
     return HI.profile_history(_t(spark, data_dir, "fetched_pages"))
+
+
+def profile_at_filing(spark, data_dir):
+    return HI.profile_at_filing(*_reg(spark, data_dir), _t(spark, data_dir, "fetched_pages"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,13 +44,17 @@ class WriteOnceFolders:
                 out.setdefault(name, f"{self.root}/{folder}")
         return out
 
-    def write(self, df: DataFrame, name: str, fmt: str = "parquet") -> str:
+    def names(self, folder: str) -> list[str]:
+        """The names of what lies in a folder; none if it does not exist."""
+        return [s.getPath().getName() for s in self._fs.listStatus(self.path(folder))] if self.exists(folder) else []
+
+    def write(self, df: DataFrame, name: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> str:
         """Write ``df`` as folder ``name`` unless a complete one exists; return its path."""
         done = self.complete(re.escape(name))
         if name in done:
             return done[name]
         folder = name if not self.exists(name) else f"{name}.attempt-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").format(fmt).save(f"{self.root}/{folder}")
+        df.write.mode("errorifexists").format(fmt).partitionBy(*partition_by).save(f"{self.root}/{folder}")
         return f"{self.root}/{folder}"
 
     def write_text(self, rel: str, text: str) -> None:
