@@ -39,7 +39,14 @@ _ESCAPED_PAIR = r'\\(["\\])'
 ADDRESS_PATTERN = r'"addressPhysical":\s*+(' + FLAT_STRING_OBJECT + ")"
 # A cause array up to its end or to the first nested array; group 2 tells which.
 CAUSES_PATTERN = r'"causes":\s*+(\[(?:[^"\[\]]++|' + JSON_STRING + r")*+)([\[\]])"
-SCORE_PATTERN = r'"score":\s*+(\d++(?:\.\d++)?)'
+
+
+def number_field_pattern(key: str) -> str:
+    """``"key":`` then optional white space and an unquoted, non-negative number."""
+    return '"' + key + r'":\s*+(\d++(?:\.\d++)?)'
+
+
+SCORE_PATTERN = number_field_pattern("score")
 
 STRING_FIELDS = ("name", "url", "phone", "mission")
 ADDRESS_PARTS = ("street", "street2", "city", "state", "zip")
@@ -128,9 +135,9 @@ def categories(texts: Column) -> Column:
     return F.when(m["end"] == "]", join_cause_names(F.concat(m["m"], F.lit("]"))))
 
 
-def rating(texts: Column) -> Column:
+def rating(texts: Column, key: str = "score") -> Column:
     """First unquoted non-negative score in the earliest payload text with rating details."""
-    m = first_match(texts, SCORE_PATTERN, only_with=RATING_MARKER)
+    m = first_match(texts, number_field_pattern(key), only_with=RATING_MARKER)
     return m["m"].try_cast("double")
 
 
