@@ -6,6 +6,7 @@ read again as the next one's ``docs``, so a failed run can go on from the last f
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +43,19 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return screen.exclude(docs, "doc_id", leaks.select("doc_id").distinct(), "doc_id")
 
 
+def with_places(docs: DataFrame) -> DataFrame:
+    """``docs`` plus ``file`` and ``row``, which tell rows apart by where they are stored.
+
+    Rows that are not read straight from Parquet files are stored first.
+    """
+    try:
+        return docs.select("*", F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    except AnalysisException:
+        path = scratch_path(docs.sparkSession, "placed-documents")
+        docs.write.parquet(path)
+        return with_places(docs.sparkSession.read.parquet(path))
+
+
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents with what the mix takes from each: ``size``, ``target``, ``taken``, ``runs``.
 
@@ -51,12 +65,12 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     new = ["size", "target", "taken", "runs"]
 
     def add(rows: DataFrame) -> DataFrame:
-        # Rows may share an id, so each gets a number, which has to be stored to stay the same.
-        path = scratch_path(spark, "numbered-documents")
-        rows.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
-        numbered = spark.read.parquet(path)
-        mixed = mixing.mix_sources(numbered, weights=[3, 1, 2], share=1.5, passes=2, keep=["row"])
-        return numbered.join(mixed.select("row", *new), "row").select(*rows.columns, *new)
+        # Rows may share an id, so each is known by its place.
+        placed = with_places(rows)
+        mixed = mixing.mix_sources(placed, weights=[3, 1, 2], share=1.5, passes=2, keep=["file", "row"])
+        # Texts are dealt out once and not sorted, at every size of the input.
+        found = mixed.select("file", "row", *new).hint("shuffle_hash")
+        return placed.join(found, ["file", "row"]).select(*rows.columns, *new)
 
     return set_aside(docs.drop(*new), ["doc_id", "source", "text"], add)
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from orgledger.operators.sequence import splittable
 from orgledger.session import scratch_path
 
 START, BODY, STOP = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
@@ -115,7 +116,7 @@ def token_trees(turns: DataFrame, tokenizer: str) -> DataFrame:
     # Equal beginnings stand together, and the first conversation that has a turn adds it.
     steps = rows.select("place", F.posexplode("nodes").alias("depth", "node"))
     owners = steps.groupBy("node").agg(F.min("place").alias("owner"))
-    runs = steps.join(owners, "node").where("owner != place").groupBy("place", "owner").agg((F.max("depth") + 1).alias("until"))
+    runs = steps.join(splittable(owners), "node").where("owner != place").groupBy("place", "owner").agg((F.max("depth") + 1).alias("until"))
     known = runs.groupBy("place").agg(F.max("until").alias("shared"))
     path = scratch_path(spark, "conversation-tokens")
     fresh = rows.join(known, "place", "left").withColumn("shared", F.coalesce("shared", F.lit(0)))

@@ -32,8 +32,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy that stays, and the digest of its text without white space."""
     docs = _table(spark, data_dir, "documents")
-    digests = docs.select("doc_id", F.sha2(exact_copies.normalised(F.col("text")), 256).alias("text_sha256"))
-    return exact_copies.exact_copies(docs).join(digests, "doc_id")
+    digest = F.sha2(exact_copies.normalised(F.col("text")), 256)
+    return exact_copies.exact_copies(docs.withColumn("text_sha256", digest), keep=["text_sha256"])
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

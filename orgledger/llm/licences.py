@@ -7,11 +7,14 @@ single licence lines among other lines are found alike.
 
 Covered are the standard notices of MIT, BSD-2-Clause, BSD-3-Clause, ISC, Apache-2.0, MPL-2.0, the
 Unlicense and CC0-1.0; GPL 2 and 3, LGPL 2, 2.1 and 3 and AGPL 3, each alone or with later versions;
-and the six Creative Commons licences from CC-BY to CC-BY-NC-ND in versions 3.0 and 4.0.
+and the six Creative Commons licences from CC-BY to CC-BY-NC-ND in versions 3.0 and 4.0.  SPDX tags and
+sentences or titles that name a licence are recognised for all of these and for those in `NAMES`.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,10 +141,51 @@ def _add_creative_commons_notices() -> None:
 _add_gnu_notices()
 _add_creative_commons_notices()
 
+#: Titles and names by which texts refer to a licence, by its SPDX identifier.
+NAMES = {
+    "MIT": ["MIT License", "MIT License (MIT)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "BSD 2-Clause \"Simplified\" License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "BSD 3-Clause \"New\" or \"Revised\" License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License Version 2.0, January 2004"],
+    "ISC": ["ISC License", "ISC License (ISC)"],
+    "Zlib": ["zlib License"],
+    "Unlicense": ["Unlicense"],
+    "BSL-1.0": ["Boost Software License 1.0", "Boost Software License - Version 1.0 - August 17th, 2003"],
+    "Artistic-2.0": ["Artistic License 2.0"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License Version 2.0"],
+    "EPL-1.0": ["Eclipse Public License 1.0", "Eclipse Public License - v 1.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License - v 2.0"],
+    "EUPL-1.2": ["European Union Public Licence v. 1.2", "European Union Public License 1.2"],
+    "CC0-1.0": ["CC0 1.0 Universal License", "Creative Commons Zero v1.0 Universal License"],
+    "GPL-2.0-only": ["GNU General Public License v2.0", "GNU General Public License Version 2, June 1991"],
+    "GPL-3.0-only": ["GNU General Public License v3.0", "GNU General Public License Version 3, 29 June 2007"],
+    "LGPL-2.1-only": ["GNU Lesser General Public License v2.1", "GNU Lesser General Public License Version 2.1, February 1999"],
+    "LGPL-3.0-only": ["GNU Lesser General Public License v3.0", "GNU Lesser General Public License Version 3, 29 June 2007"],
+    "AGPL-3.0-only": ["GNU Affero General Public License v3.0", "GNU Affero General Public License Version 3, 19 November 2007"],
+}
+_REFERENCES = ["", "The", *(
+    f"{start} under {the}".strip()
+    for start in ("Licensed", "Released", "Distributed", "This project is licensed", "This software is licensed", "This work is licensed")
+    for the in ("", "the", "the terms of the")
+)]
+#: Begins the identifier of a sentence that names a licence by itself.
+IS = "is:"
+
+
+def _naming_sentences() -> list[tuple[str, str]]:
+    """Sentences that name a licence, and SPDX tags, of every licence in `NAMES` and `RULES`."""
+    licences = dict.fromkeys([*NAMES, *(licence for licence, _ in RULES)])
+    tags = [(IS + licence, f"SPDX-License-Identifier: {licence}") for licence in licences]
+    # Older tags leave out "only" and write "or later" as a plus sign, which the normal form drops.
+    tags += [(IS + x, f"SPDX-License-Identifier: {x.removesuffix('-only')}") for x in licences if x.endswith("-only")]
+    return tags + [(IS + x, f"{start} {name}".strip()) for x, names in NAMES.items() for name in names for start in _REFERENCES]
+
+
 #: Every known sentence holds one of these, so others need no normalising.
 MARKERS = "licen[sc]e|permission|redistribut|free software|licensed|unencumbered|cc0"
 
-_ENDS = r"(?:[.;:!?]+(?=\s|\z))"
+# The colon of an SPDX tag belongs to its sentence; an empty line ends a title.
+_ENDS = r"(?:(?<!(?i:identifier))[.;:!?]+(?=\s|\z)|\r?\n[ \t]*\r?\n)"
 
 
 def normal_form(sentence: F.Column) -> F.Column:
@@ -156,8 +200,10 @@ def normal_form(sentence: F.Column) -> F.Column:
 
 
 def wordings() -> list[tuple[str, str]]:
-    """Every known sentence with its identifier."""
-    return [*SENTENCES.items(), *((i, text) for i, texts in WORDINGS.items() for text in texts)]
+    """Every known sentence with its identifier; a wording that rules know already keeps theirs."""
+    ruled = [*SENTENCES.items(), *((i, text) for i, texts in WORDINGS.items() for text in texts)]
+    known = {" ".join(re.findall(r"\w+", text.lower())): (i, text) for i, text in reversed([*ruled, *_naming_sentences()])}
+    return list(known.values())
 
 
 def known_sentences(spark: SparkSession) -> DataFrame:
@@ -209,9 +255,10 @@ def scan_licences(docs: DataFrame) -> DataFrame:
         rule = F.lit(f" {'  '.join(ids)} ")
         hits.append(F.when(F.contains(rest, rule), F.lit(licence)))
         rest = F.replace(rest, rule, F.lit(" - "))
+    named = F.transform(F.filter("ids", lambda i: i.startswith(IS)), lambda i: F.substring(i, len(IS) + 1, 100))
     found = sequences.select(
         "doc_id",
-        F.array_sort(F.array_distinct(F.array_compact(F.array(*hits)))).alias("licences"),
+        F.array_sort(F.array_distinct(F.concat(F.array_compact(F.array(*hits)), named))).alias("licences"),
         F.array_sort(F.array_distinct("ids")).alias("sentence_ids"),
     )
     none = F.array().cast("array<string>")

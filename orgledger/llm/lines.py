@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from orgledger.llm import screen
 from orgledger.llm.columns import set_aside
 from orgledger.llm.words import SPACED, Block, as_bytes, blocks, mix, powers
+from orgledger.operators.sequence import splittable
 from orgledger.session import scratch_path
 
 
@@ -128,7 +129,7 @@ def repeated_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
     path = scratch_path(spark, "lines")
     line_table(texts, least_words).write.parquet(path)
     lines = spark.read.parquet(path)
-    first = lines.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"))
+    first = lines.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count(F.lit(1)).alias("times"))
 
     def differ(table: DataFrame, key: str) -> DataFrame:
         """Keys that different lines have in common."""
@@ -141,20 +142,22 @@ def repeated_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
     variants = spark.read.parquet(path)
     shared = differ(variants, "key").checkpoint()
     likely = screen.flag(variants, "key", screen.build(shared, "key")).where("__hit").drop("__hit")
-    members = likely.distinct().join(shared, "key").join(first, "line").checkpoint()
+    members = likely.distinct().join(shared, "key").join(first.select("line", "first"), "line").checkpoint()
 
     # Equal lengths: the changed words stand in one place.  Else one line is the other less a word.
     changed = members.where("place >= 0").groupBy("key", "size", "place").agg(F.min("first").alias("near"))
     whole = members.where("place < 0").groupBy("key").agg(F.min("first").alias("near"))
     short = members.where("place >= 0").groupBy("key").agg(F.min("first").alias("near"))
     near = (
-        members.join(changed, ["key", "size", "place"]).select("line", "near")
-        .union(members.where("place >= 0").join(whole, "key").select("line", "near"))
-        .union(members.where("place < 0").join(short, "key").select("line", "near"))
+        members.join(splittable(changed), ["key", "size", "place"]).select("line", "near")
+        .union(members.where("place >= 0").join(splittable(whole), "key").select("line", "near"))
+        .union(members.where("place < 0").join(splittable(short), "key").select("line", "near"))
         .groupBy("line")
         .agg(F.min("near").alias("near"))
     )
-    kept = first.join(near, "line", "left").select("line", "first", F.least("first", "near").alias("keep"))
+    # A line that stands once and is near no earlier one repeats nothing.
+    kept = first.join(near, "line", "left").where((F.col("times") > 1) | (F.col("near") < F.col("first")))
+    kept = splittable(kept.select("line", "first", F.least("first", "near").alias("keep")))
     here = F.struct("doc_id", "number")
     return (
         lines.select("doc_id", "number", "line")

@@ -4,7 +4,8 @@ Rules name a host and a path beginning; the longest that fits decides.  The page
 labelled examples for the rest.  Per host, path segments that vary from page to page become
 wildcards, which turns paths into a tree of templates.  Sibling branches with the same ending whose
 shares of blocked pages do not differ beyond chance are merged and judged together.  A template
-is rejected when its smoothed share of blocked pages is high.
+is rejected when its smoothed share of blocked pages is high; what the same template has on other
+hosts, and what else its host has, stand in for labels that it lacks.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orgledger.operators.sequence import splittable
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -91,10 +94,11 @@ def judge_urls(
 
     ``rules`` is a short list of ``(host, path beginning, 'allow' or 'block')``.  Without a fitting
     rule, ``verdict`` is ``block`` where ``blocked_share`` of the page's template reaches
-    ``reject_at``.  The share counts pages that rules decide, plus ``prior_pages`` pages at the
-    share of the whole table.  Branches within ``similar`` standard errors of their family's share
-    take the family's counts.  Templates without decided pages keep the overall share's doubt and
-    are allowed unless that alone reaches ``reject_at``.  Null and odd addresses have empty parts.
+    ``reject_at``.  The share counts pages that rules decide, plus ``prior_pages`` pages at the share
+    to expect from the same template on other hosts and from the rest of the host, whose odds are
+    multiplied.  A template without decided pages thus gets the share of its neighbours.  Branches
+    within ``similar`` standard errors of their family's share take the family's counts.  If no rule
+    fits any page, all are allowed.  Null and odd addresses have empty parts.
     """
     host, path = url_parts(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
@@ -103,20 +107,30 @@ def judge_urls(
 
     blocked = F.sum(F.when(F.col("_rule.verdict") == "block", 1).otherwise(0)).cast("double")
     branches = rows.groupBy("host", "family", "template").agg(F.count("_rule").alias("n"), blocked.alias("b"))
-    families = branches.groupBy("host", "family").agg(F.sum("n").alias("all_n"), F.sum("b").alias("all_b"))
-    overall = branches.agg(F.try_divide(F.sum("b"), F.sum("n")).alias("overall"))
+
+    def summed(*by: str, name: str) -> DataFrame:
+        return branches.groupBy(*by).agg(F.sum("n").alias(f"{name}_n"), F.sum("b").alias(f"{name}_b"))
+
     share = F.try_divide("all_b", "all_n")
     error = F.sqrt(F.try_divide(share * (1 - share), F.col("n")))
     alike = F.coalesce(F.abs(F.try_divide("b", "n") - share) <= similar * error, F.lit(False))
     n, b = (F.when(alike, F.col(f"all_{c}")).otherwise(F.col(c)) for c in ("n", "b"))
-    # `overall` is one row.
+    overall = (F.coalesce("any_b", F.lit(0.0)) + 0.5) / (F.coalesce("any_n", F.lit(0)) + 1)
+
+    def odds(name: str) -> F.Column:
+        return (F.col(f"{name}_b") + prior_pages * overall) / (F.col(f"{name}_n") - F.col(f"{name}_b") + prior_pages * (1 - overall))
+
+    both = odds("template") * odds("host") * (1 - overall) / overall
+    # The sums over all branches are one row.
     judged = (
-        branches.join(families, ["host", "family"])
-        .join(F.broadcast(overall))
-        .select("host", "template", ((b + prior_pages * F.coalesce("overall", F.lit(0.0))) / (n + prior_pages)).alias("blocked_share"))
+        branches.join(splittable(summed("host", "family", name="all")), ["host", "family"])
+        .join(splittable(summed("template", name="template")), "template")
+        .join(splittable(summed("host", name="host")), "host")
+        .join(F.broadcast(summed(name="any")))
+        .select("host", "template", ((b + prior_pages * both / (1 + both)) / (n + prior_pages)).alias("blocked_share"))
     )
     learned = F.when(F.col("blocked_share") >= reject_at, "block").otherwise("allow")
-    return rows.join(judged, ["host", "template"]).select(
+    return rows.join(splittable(judged), ["host", "template"]).select(
         "page_id", "host", "path", F.col("_rule.rule").alias("rule"),
         F.coalesce("_rule.verdict", learned).alias("verdict"), "template", "blocked_share",
     )

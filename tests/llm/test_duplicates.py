@@ -6,7 +6,7 @@ import re
 import xxhash
 from pyspark.sql import functions as F
 
-from orgledger.llm import exact_copies, lines, simhash
+from orgledger.llm import exact_copies, jobs, lines, simhash
 from orgledger.operators.components import connected_components
 
 random.seed(3)
@@ -90,3 +90,14 @@ def test_short_lines_repeat_only_exactly(table):
     texts = {1: "Read more\nyes\n\none two three four", 2: "read more\nread it\n\nYes", 3: "one two three\nyes\none two three four five"}
     found = {(r.doc_id, r.number): (r.keep_doc_id, r.keep_number, r.exact) for r in lines.repeated_lines(table(texts)).collect()}
     assert found == {(2, 0): (1, 0, True), (2, 3): (1, 1, True), (3, 1): (1, 1, True)}
+
+
+def test_digests_come_with_every_row(spark, tmp_path):
+    import hashlib
+
+    rows = [(1, "a b"), (1, "ab"), (None, "a\tb"), (2, None), (3, "other"), (3, "other")]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.exact_duplicate_documents(spark, str(tmp_path)).collect()
+    want = [(i, hashlib.sha256("".join((t or "").split()).encode()).hexdigest()) for i, t in rows]
+    assert sorted(((r.doc_id, r.text_sha256) for r in found), key=str) == sorted(want, key=str)
+    assert sorted(r.group_size for r in found) == [1, 2, 2, 3, 3, 3]

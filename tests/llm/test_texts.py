@@ -62,6 +62,18 @@ def test_url_rules_and_templates(spark):
     assert {r.page_id: r.verdict for r in found if r.rule} == {1: "allow", 2: "block"}
 
 
+def test_url_templates_without_labels_learn_from_their_neighbours(spark):
+    rules = [("bad.org", "/shop/", "block"), ("good.org", "/news/", "allow"), ("mixed.org", "/shop/", "block"), ("mixed.org", "/news/", "allow")]
+    hosts = {"a.bad.org": ["shop", "news"], "a.good.org": ["shop", "news"], "a.mixed.org": ["shop", "news"], "new.com": ["shop", "news"]}
+    urls = [f"http://{h}/{part}/{i}" for h, parts in hosts.items() for part in parts for i in range(40)]
+    table = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    found = {(r.host, r.template): (r.verdict, r.blocked_share) for r in url_filter.judge_urls(table.union(table), rules).collect()}
+    assert {k for k, (verdict, _) in found.items() if verdict == "block"} == {(h, "/shop/{n}") for h in hosts if h != "a.good.org"}
+    # A host's own pages count as well as the same template elsewhere.
+    assert found["new.com", "/news/{n}"][1] < found["a.bad.org", "/news/{n}"][1] < 0.8
+    assert {r.verdict for r in url_filter.judge_urls(table, [("else.net", "/", "block")]).collect()} == {"allow"}
+
+
 def test_licences(table):
     wrapped = licences.SENTENCES["mit-grant"].replace(" to deal", "\nto deal") + ":\n\n" + licences.SENTENCES["mit-notice"] + "."
     texts = ODD | {10: f"intro\n{wrapped}", 11: "code\nLicensed under the Apache License, Version 2.0.\nmore", 12: "a licence fee"}
@@ -100,6 +112,20 @@ def test_standard_notices_of_common_licences(spark, table):
     assert licences.known_sentences(spark).groupBy("sentence").count().where("count > 1").count() == 0
 
 
+def test_licences_named_by_tag_or_title(table):
+    texts = {
+        "MIT": ["# SPDX-License-Identifier: MIT\nimport os", "The MIT License (MIT)\n\nCopyright (c) Example"],
+        "GPL-3.0-only": ["GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nEveryone may copy.", "SPDX-License-Identifier: GPL-3.0"],
+        "GPL-2.0-or-later": ["/* SPDX-License-Identifier: GPL-2.0-or-later */"],
+        "BSD-3-Clause": ["It works. Licensed under the BSD 3-Clause License."],
+        "EPL-2.0": ["Eclipse Public License - v 2.0\n\nTHE ACCOMPANYING PROGRAM"],
+        None: ["The identifier: MIT", "a driving license"],
+    }
+    rows = [(licence, text) for licence, group in texts.items() for text in group]
+    found = {r.doc_id: r.licences for r in licences.scan_licences(table({i: t for i, (_, t) in enumerate(rows)})).collect()}
+    assert found == {i: [x] if x else [] for i, (x, _) in enumerate(rows)}
+
+
 def test_leaks_are_found_through_edits(spark, table):
     item = prose(20) + " été " + prose(19)
     words = item.split()
