@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from orgledger.operators import directory as DR
 from orgledger.operators import history as HI
 from orgledger.operators import ingest as IG
+from orgledger.operators import lifecycle as LC
 from orgledger.operators import pages as PG
 from orgledger.operators import registry as RG
+from orgledger.operators import registry_timeline as RT
 from orgledger.operators import reports as RP
 from orgledger.operators import store as ST
 from orgledger.operators.compat import compat_records
@@ -597,3 +599,38 @@ def profile_history(spark, data_dir):
 
 def profile_at_filing(spark, data_dir):
     return HI.profile_at_filing(*_reg(spark, data_dir), _t(spark, data_dir, "fetched_pages"))
+
+
+def registry_last_known(spark, data_dir):
+    return RT.last_known(*_reg(spark, data_dir))
+
+
+def registry_growth(spark, data_dir):
+    work_dir(spark)
+    return RT.growth(*_reg(spark, data_dir))
+
+
+# --- Changes and erasure --------------------------------------------------------------------------
+
+
+def store_change_feed(spark, data_dir):
+    """The changes that the write batches make to the store, written as a table."""
+    path = scratch_path(spark, "change-feed")
+    LC.change_feed(_t(spark, data_dir, "profiles"), _t(spark, data_dir, "profile_writes")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def erase_organisations(spark, data_dir):
+    """Write all tables that hold keys without those that asked for removal; the report names every key."""
+    tables = {
+        "store_rows": _t(spark, data_dir, "profiles"),
+        "fetches": _t(spark, data_dir, "fetched_pages").dropDuplicates(["fetch_id"]),
+        "writes": _t(spark, data_dir, "profile_writes"),
+        "key_lines": LC.line_keys(_t(spark, data_dir, "key_lists")),
+    }
+    root = scratch_path(spark, "erasure")
+    kept, report = LC.erase(tables, _t(spark, data_dir, "ein_removals"))
+    for name, table in kept.items():
+        (table.drop("ein") if name == "key_lines" else table).write.parquet(f"{root}/{name}")
+    report.write.parquet(f"{root}/erased")
+    return spark.read.parquet(f"{root}/erased")
