@@ -63,3 +63,34 @@ def test_name_gate_stays_above_the_extraction(tables):
     scan_filters = [line for line in p.splitlines() if line.startswith("Condition") and "status#" in line]
     assert scan_filters
     assert not any("SchemaOfVariant" in line or "regexp_extract_all" in line for line in scan_filters)
+
+
+def test_joins_with_a_hot_key_are_split(spark):
+    from pyspark.sql import functions as F
+
+    from orgledger.operators.directory import with_word_spread
+    from orgledger.sources.key_lists import key_list_validation
+
+    # Made-up tables in which one key has most rows.
+    n = F.col("id")
+    hot = F.when(n % 10 == 0, n.cast("string")).otherwise("123456789")
+    lines = spark.range(200_000).select(F.lit(1).cast("bigint").alias("list_id"), n.alias("line_no"), hot.alias("text"))
+    words = spark.range(200_000).select(hot.alias("word"), n.cast("string").alias("ein"), F.lit(1).alias("in_name"), F.lit(0).alias("in_mission"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for found in (key_list_validation(lines.repartition(16)), with_word_spread(words.repartition(16))):
+            found.write.format("noop").mode("overwrite").save()
+            found.collect()
+            assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
