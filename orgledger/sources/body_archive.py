@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orgledger.session import work_dir
 from orgledger.sources.folders import WriteOnceFolders
-from orgledger.sources.page_archive import ARCHIVE_SCHEMA
+from orgledger.sources.page_archive import ARCHIVE_SCHEMA, archive_rows
 
 _COLUMNS = [c.split()[0] for c in ARCHIVE_SCHEMA.split(", ")]
 REQUEST_SCHEMA = ARCHIVE_SCHEMA.replace("content binary", "sha256 string, bytes bigint")
@@ -52,7 +52,7 @@ class BodyArchive:
             return
         work_dir(self.spark)
         digest = F.when(F.col("content").isNotNull(), F.sha2("content", 256)).alias("sha256")
-        rows = results.select(*_COLUMNS, digest)
+        rows = archive_rows(results).select(*_COLUMNS, digest)
         slim = rows.select(*_COLUMNS[:-1], "sha256", F.octet_length("content").cast("bigint").alias("bytes")).dropDuplicates(["fetch_id"])
         fresh = slim.join(self.requests().select("fetch_id"), "fetch_id", "left_anti").checkpoint()
         first = fresh.where("sha256 is not null").groupBy("sha256").agg(F.min("fetch_id").alias("fetch_id"))
