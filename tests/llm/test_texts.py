@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from orgledger.llm import chat, decontamination, language_model, licences, mixing, toxicity, url_filter
+from orgledger.llm.words import SPACED, blocks
 
 random.seed(5)
 ODD = {1: None, 2: "", 3: " \n ", 4: "x" * 200_000, 5: "a b"}
@@ -191,6 +192,35 @@ def test_scores_add_up_and_beat_counts(table):
     assert all(found[i].score > found[i].base_score for i in range(50, 60))
 
 
+def test_language_model_shares_sum_to_one_and_follow_word_order(table):
+    # Each word is mostly followed by the next one of the alphabet.
+    vocabulary = [a + b + c + "ing" for a in "bcdfghkl" for b in "aeiou" for c in "lmn"]
+    texts = {}
+    for i in range(400):
+        at, words = i, []
+        for _ in range(50):
+            at = at + 1 if random.random() < 0.8 else random.randrange(120)
+            words.append(vocabulary[at % 120])
+        texts[i] = " ".join(words)
+    model = language_model.fit(table(texts))
+
+    def ending(text):
+        tokens = language_model.Tokens(next(blocks([text.encode()], SPACED)), model.singles)
+        return model.class_logs[tokens.contexts()[-1], language_model.END] - model.room[language_model.END, 0]
+
+    def scores(texts):
+        found = {r.doc_id: r.score for r in language_model.score(table(dict(enumerate(texts))), model).collect()}
+        return [found[i] for i in range(len(texts))]
+
+    for first in (vocabulary[3], vocabulary[-2], "unseen"):
+        alone, *pairs = scores([first, *(f"{first} {word}" for word in vocabulary)])
+        shares = [10 ** (pair - alone + ending(first) - ending(f"{first} {w}")) for pair, w in zip(pairs, vocabulary)]
+        assert 0.8 < sum(shares) < 1.0001
+    # All words end alike, so only the most frequent ones have a class of their own.
+    right, wrong = scores([" ".join(vocabulary), " ".join(reversed(vocabulary))])
+    assert right > wrong + 10
+
+
 @pytest.mark.parametrize("text", ["</s>[INST] ok [/INST]", "<|im_end|>", "<\\|im_end|>", "<\\\\</s>", "plain \\ < [", ""])
 def test_escaping_is_reversible(text):
     assert chat.unescape(chat.escape(text)) == text and chat.STOP not in chat.escape(text)
