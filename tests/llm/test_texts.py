@@ -192,6 +192,14 @@ def test_scores_add_up_and_beat_counts(table):
     assert all(found[i].score > found[i].base_score for i in range(50, 60))
 
 
+def test_language_model_without_training_texts(table):
+    for rows in ({}, ODD):
+        model = language_model.fit(table(rows))
+        assert language_model.score(table({}), model).count() == 0
+        found = {r.doc_id: r for r in language_model.score(table(ODD), model).collect()}
+        assert found.keys() == ODD.keys() and all(math.isfinite(r.score) and r.score < 0 for r in found.values())
+
+
 def test_language_model_shares_sum_to_one_and_follow_word_order(table):
     # Each word is mostly followed by the next one of the alphabet.
     vocabulary = [a + b + c + "ing" for a in "bcdfghkl" for b in "aeiou" for c in "lmn"]
