@@ -3,8 +3,8 @@
 A token's probability is that of its class after the two tokens before it, times that of its word
 group within the class, times the word's share of the group.
 
-* The class factor is a softmax over hashed features: the previous token's class, the class before
-  it alone (a skip), and both together.  All it can learn from a corpus is how often each class
+* The class factor is a softmax over the previous token's class, the class before it alone (a skip),
+  and both together, each with weights of its own.  All it can learn from a corpus is how often each class
   follows each pair of classes, so that table is counted over every training text, and the gradient
   updates run over it on the executors.
 * The group factor is a softmax over hashed features of the words themselves: the previous word, the
@@ -38,7 +38,6 @@ ENDINGS, SINGLES = 32, 31
 CLASSES = ENDINGS + SINGLES + 1
 END = CLASSES - 1
 END_WORD = np.uint64(1)
-PAIR_BUCKETS = 1024
 FREQUENT = 1 << 16
 #: Tasks that share a gradient step.
 PARTS = 4
@@ -131,7 +130,7 @@ class WordFeatures:
 
         A training token's ``own`` group tells the model to leave that token out of the counts.
         """
-        values, seen = self.values[rows], self.seen[rows]
+        values, seen = self.values.take(rows, axis=0), self.seen.take(rows)
         if own is not None:
             places = np.arange(len(kind))
             others = np.expm1(values[:, places, own]) - 1 / self.usual[kind, own]
@@ -142,7 +141,8 @@ class WordFeatures:
         scores = np.log(self.usual)[kind]
         for weight, value in zip(scale, values):
             scores += weight[:, None] * value
-        scores -= scores.max(axis=1, keepdims=True)
+        # A maximum along the long axis takes a fraction of the time.
+        scores -= scores.T.copy().max(axis=0)[:, None]
         return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True)), values, level
 
 
@@ -196,8 +196,7 @@ def count_contexts(docs: DataFrame, singles: np.ndarray) -> DataFrame:
 def features(contexts: np.ndarray) -> np.ndarray:
     """Rows of the weight table that are active in each context."""
     before, skipped = contexts // CLASSES, contexts % CLASSES
-    pair = (mix(contexts.astype(np.uint64)) % np.uint64(PAIR_BUCKETS)).astype(np.int64)
-    return np.stack([np.zeros_like(before), 1 + before, 1 + CLASSES + skipped, 1 + 2 * CLASSES + pair], axis=1)
+    return np.stack([np.zeros_like(before), 1 + before, 1 + CLASSES + skipped, 1 + 2 * CLASSES + contexts], axis=1)
 
 
 def class_log_shares(weights: np.ndarray, contexts: np.ndarray) -> np.ndarray:
@@ -209,7 +208,7 @@ def class_log_shares(weights: np.ndarray, contexts: np.ndarray) -> np.ndarray:
 
 def train(counts: DataFrame, tokens: int, steps: int) -> np.ndarray:
     """Fit the class weights by gradient steps summed over the executors' shares of ``counts``."""
-    weights = np.zeros((1 + 2 * CLASSES + PAIR_BUCKETS, CLASSES))
+    weights = np.zeros((1 + 2 * CLASSES + CLASSES**2, CLASSES))
     shares = np.ones(CLASSES)
     for r in counts.groupBy("kind").agg(F.sum("n").alias("n")).collect():
         shares[r.kind] += r.n
@@ -259,7 +258,8 @@ def count_followers(docs: DataFrame, singles: np.ndarray, size: int) -> np.ndarr
         for batch in batches:
             for block in blocks(as_bytes(batch.column(0)), SPACED):
                 _, _, group, rows = Tokens(block, singles).grouped(size)
-                np.add.at(table.reshape(-1), (rows * GROUPS + group).ravel(), 1)
+                cells, times = np.unique(rows * GROUPS + group, return_counts=True)
+                table.reshape(-1)[cells] += times
         yield from as_rows(table)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

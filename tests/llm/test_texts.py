@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from orgledger.llm import chat, decontamination, language_model, licences, mixing, toxicity, url_filter
@@ -200,6 +201,17 @@ def test_language_model_without_training_texts(table):
         assert found.keys() == ODD.keys() and all(math.isfinite(r.score) and r.score < 0 for r in found.values())
 
 
+def test_every_pair_of_classes_has_weights_of_its_own(spark):
+    # After each pair of classes another class always follows.
+    size = language_model.CLASSES
+    follows = {c: (7 * c + c // size) % size for c in range(size**2)}
+    counts = spark.createDataFrame([(c, k, 10) for c, k in follows.items()], "context int, kind int, n bigint")
+    weights = language_model.train(counts, 10 * size**2, 24)
+    contexts = list(follows)
+    shares = language_model.class_log_shares(weights, np.array(contexts))
+    assert (shares.argmax(axis=1) == list(follows.values())).all()
+
+
 def test_language_model_shares_sum_to_one_and_follow_word_order(table):
     # Each word is mostly followed by the next one of the alphabet.
     vocabulary = [a + b + c + "ing" for a in "bcdfghkl" for b in "aeiou" for c in "lmn"]
